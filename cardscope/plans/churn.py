@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cardscope.churn.bundle import ChurnBundle, load_bundle, load_current_bundle
 from cardscope.churn.evaluation import auc_value, classification_report as report_from_predictions, roc_auc as auc_table
 from cardscope.churn.scaling import apply_scaler, fit_scaler
 from cardscope.churn.split import LABEL, stratified_split as split_rows
-from cardscope.churn.training import MODEL_NAMES, cross_validate as cv_models, fit
+from cardscope.churn.training import MODEL_NAMES, cross_validate as cv_models, fit, fit_many
 from cardscope.operators import dashboard as dash
 from cardscope.plans.processing import customers_enhanced
 from cardscope.session import output_root
@@ -157,9 +158,11 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of: date = config
         train = split.where(~F.col("is_test")).drop("is_test")
         test = split.where(F.col("is_test")).drop("is_test")
         models, metrics, reports = {}, [], []
-        cv = {name: (mean, std) for name, mean, std in cv_models(train, features, MODEL_NAMES, folds, seed)}
-        for name in MODEL_NAMES:
-            model = fit(name, train, features)
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            cv_future = pool.submit(cv_models, train, features, MODEL_NAMES, folds, seed)
+            final = fit_many([(name, train, features, None) for name in MODEL_NAMES])
+            cv = {name: (mean, std) for name, mean, std in cv_future.result()}
+        for name, model in zip(MODEL_NAMES, final):
             scored = model.score(test).persist()
             auc = auc_value(scored.withColumnRenamed("probability", "score"))
             for r in report_from_predictions(scored).collect():
