@@ -21,4 +21,4 @@ Layout:
   rows arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -21,6 +21,9 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("row_count", T.LongType()),
+        # Set by streaming merges: the micro-batch and the stream checkpoint that produced the version.
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("stream", T.StringType()),
     ]
 )
 
@@ -55,9 +58,10 @@ def new_version_path(root: str, name: str) -> tuple[int, str]:
     return version, f"{table_path(root, name)}/v{version}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(spark: SparkSession, root: str, name: str, version: int, path: str, row_count: int) -> None:
+def publish(spark: SparkSession, root: str, name: str, version: int, path: str, row_count: int,
+            batch_id: int | None = None, stream: str | None = None) -> None:
     """Make a fully written version folder the current one by appending its log entry."""
-    entry = spark.createDataFrame([(version, path, int(row_count))], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, path, int(row_count), batch_id, stream)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_log_path(root, name))
 
 
@@ -73,6 +77,8 @@ def write_table(
     name: str,
     partition_by: list[str] | None = None,
     row_count: int | None = None,
+    batch_id: int | None = None,
+    stream: str | None = None,
 ) -> int:
     """Write ``df`` as a new version of table ``name`` and publish it.
 
@@ -87,7 +93,7 @@ def write_table(
     writer.parquet(path)
     if row_count is None:
         row_count = spark.read.parquet(path).count()
-    publish(spark, root, name, version, path, row_count)
+    publish(spark, root, name, version, path, row_count, batch_id, stream)
     return int(row_count)
 
 
