@@ -79,7 +79,7 @@ def utilization_category(customers_enhanced: DataFrame) -> DataFrame:
     )
 
 
-def _clv_label(bin_col: Column) -> Column:
+def clv_label(bin_col: Column) -> Column:
     # element_at on a literal array returns the last element for a NULL index, so NULL is checked first.
     return F.when(bin_col.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in CLV_LABELS]), bin_col))
 
@@ -87,7 +87,7 @@ def _clv_label(bin_col: Column) -> Column:
 def with_clv_segment(customers_enhanced: DataFrame) -> DataFrame:
     """Add clv_segment: global spend quintile, ties together; NULL spend gives NULL."""
     binned = with_quantile_bins(customers_enhanced, "total_spend", len(CLV_LABELS), "_clv_bin")
-    return binned.withColumn("clv_segment", _clv_label(F.col("_clv_bin"))).drop("_clv_bin")
+    return binned.withColumn("clv_segment", clv_label(F.col("_clv_bin"))).drop("_clv_bin")
 
 
 def clv_quintiles(customers_enhanced: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.churn.features import churn_label_column, with_clv_segment
+from cardscope.churn.features import clv_label, churn_label_column
 from cardscope.functions.bands import utilization_category
 from cardscope.operators.rfm import rfm_category, rfm_scores
 
@@ -20,13 +20,15 @@ def customer_360(customers_enhanced: DataFrame) -> DataFrame:
         "customer_id", "customer_segment", "geographic_region", "total_spend", "avg_monthly_spend",
         "recency_days", "credit_utilization", "transaction_frequency",
     )
-    with_bands = with_clv_segment(base).withColumns(
+    with_bands = base.withColumns(
         {
             "is_churned": churn_label_column(),
             "utilization_category": utilization_category("credit_utilization"),
         }
     )
     scores = rfm_category_scores(customers_enhanced)
+    # The spend quintile is the monetary score: the same global bins of total_spend.
+    scores = scores.withColumn("clv_segment", clv_label(F.col("monetary_score")))
     return with_bands.join(scores, "customer_id", "left").select(
         "customer_id", "customer_segment", "geographic_region", "total_spend", "avg_monthly_spend",
         "recency_days", "credit_utilization", "is_churned", "utilization_category", "clv_segment",

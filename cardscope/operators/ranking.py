@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.operators.joins import join_null_safe, small_side
+from cardscope.operators.joins import join_null_safe
 from cardscope.session import checkpoint_dir
 
 _ROW = "_row_id"
@@ -27,41 +27,45 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def prefix_sum(df: DataFrame, order_by: Sequence[str], weight: str | None = None, out: str = "before") -> DataFrame:
-    """Add ``out``: the sum of ``weight`` (1 per row by default) over all rows
-    strictly before each row in the order ``order_by``.
+def prefix_sum(df: DataFrame, order_by: Sequence[str], weight: str | None = None, out: str = "before",
+               group_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out``: the sum of ``weight`` (1 per row by default) over the rows strictly
+    before each row in the order ``order_by``, counted within each ``group_by`` group.
 
-    ``order_by`` must order the rows totally (a unique key), as ties would be
-    broken arbitrarily. Runs as a range-partitioned sort, one small aggregate
-    and a broadcast of one offset per range.
+    ``group_by + order_by`` must order the rows totally (a unique key), as
+    ties would be broken arbitrarily. Runs as one range-partitioned sort, an
+    aggregate with one row per (range, group) piece, and a join of those
+    offsets. Groups are contiguous in the sort order, so the pieces number at
+    most ranges + groups; without groups they are one row per range and are
+    broadcast.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    keys = [*group_by, *order_by]
     w = F.col(weight) if weight else F.lit(1).cast("long")
     numbered = (
         df.withColumn("_w", w.cast("long"))
-        .repartitionByRange(*_cols(order_by))
-        .sortWithinPartitions(*_cols(order_by))
+        .repartitionByRange(*_cols(keys))
+        .sortWithinPartitions(*_cols(keys))
         .withColumn(_ROW, F.monotonically_increasing_id())
     ).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition index in the upper 31 bits.
     numbered = numbered.withColumn(_PART, F.shiftright(F.col(_ROW), 33))
-    totals = numbered.groupBy(_PART).agg(F.sum("_w").alias("_range_total"))
-    offsets = totals.select(
-        _PART,
-        F.coalesce(
-            F.sum("_range_total").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
+    pieces = [_PART, *group_by]
+    totals = numbered.groupBy(*pieces).agg(F.sum("_w").alias("_piece_total"))
+    earlier = Window.partitionBy(*group_by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*pieces, F.coalesce(F.sum("_piece_total").over(earlier), F.lit(0)).alias("_offset"))
     inside = F.coalesce(
-        F.sum("_w").over(Window.partitionBy(_PART).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)),
+        F.sum("_w").over(Window.partitionBy(*pieces).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0),
     )
+    with_inside = numbered.withColumn("_inside", inside)
+    if group_by:
+        joined = join_null_safe(with_inside, offsets, pieces)
+    else:
+        joined = with_inside.join(F.broadcast(offsets), _PART)
     return (
-        numbered.withColumn("_inside", inside)
-        .join(F.broadcast(offsets), _PART)
-        .withColumn(out, (F.col("_offset") + F.col("_inside")).cast("long"))
+        joined.withColumn(out, (F.col("_offset") + F.col("_inside")).cast("long"))
         .drop("_w", _ROW, _PART, "_offset", "_inside")
     )
 
@@ -74,11 +78,7 @@ def min_rank_values(df: DataFrame, value: str, group_by: Sequence[str] = ()) ->
     that value) and ``rank``.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("n_equal"))
-    ranked = prefix_sum(counts, [*group_by, value], weight="n_equal", out="_before")
-    if group_by:
-        starts = ranked.groupBy(*group_by).agg(F.min("_before").alias("_start"))
-        ranked = join_null_safe(ranked, small_side(starts), group_by)
-        ranked = ranked.withColumn("_before", F.col("_before") - F.col("_start")).drop("_start")
+    ranked = prefix_sum(counts, [value], weight="n_equal", out="_before", group_by=group_by)
     return ranked.withColumn("rank", F.col("_before") + 1).drop("_before")
 
 
@@ -108,6 +108,52 @@ def with_quantile_bins(df: DataFrame, value: str, q: int, out: str) -> DataFrame
     return df.join(binned, value, "left")
 
 
+def with_quantile_bins_many(df: DataFrame, key: str, specs: Sequence[tuple[str, int, str, bool]]) -> DataFrame:
+    """Add several quantile bins in one ranking pass.
+
+    ``specs`` holds ``(value, q, out, split_ties)``: with ``split_ties`` the
+    bin is that of the row's distinct position ordered by (value, ``key``),
+    otherwise of the tie-aware rank. ``key`` must be unique. All measures are
+    stacked into one table, ranked by a single range-partitioned sort with a
+    group per measure, and pivoted back with one join on (measure, value,
+    tie). NULL values give NULL bins.
+    """
+    stacked = None
+    for i, (value, _, _, split) in enumerate(specs):
+        present = df.where(F.col(value).isNotNull())
+        if split:
+            part = present.select(F.lit(i).alias("_m"), F.col(value).cast("double").alias("_v"),
+                                  F.col(key).cast("long").alias("_t"), F.lit(1).cast("long").alias("_c"))
+        else:
+            part = present.groupBy(F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")).select(
+                F.lit(i).alias("_m"), "_v", F.lit(0).cast("long").alias("_t"), "_c")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    ranked = prefix_sum(stacked, ["_v", "_t"], weight="_c", out="_before", group_by=["_m"])
+    sizes = stacked.groupBy("_m").agg(F.sum("_c").alias("_n"))
+    qs = F.element_at(F.array(*[F.lit(q) for _, q, _, _ in specs]), F.col("_m") + 1)
+    binned = ranked.join(F.broadcast(sizes), "_m").select(
+        "_m", "_v", "_t", _bin_by_q(F.col("_before") + 1, F.col("_n"), qs).alias("_b"))
+    long = None
+    for i, (value, _, _, split) in enumerate(specs):
+        part = df.where(F.col(value).isNotNull()).select(
+            F.col(key).alias("_k"), F.lit(i).alias("_m"), F.col(value).cast("double").alias("_v"),
+            (F.col(key).cast("long") if split else F.lit(0).cast("long")).alias("_t"))
+        long = part if long is None else long.unionByName(part)
+    matched = long.join(binned, ["_m", "_v", "_t"])
+    wide = matched.groupBy("_k").agg(
+        *[F.max(F.when(F.col("_m") == i, F.col("_b"))).alias(out) for i, (_, _, out, _) in enumerate(specs)])
+    return df.join(wide.withColumnRenamed("_k", key), key, "left")
+
+
+def _bin_by_q(rank: Column, n: Column, q: Column) -> Column:
+    """quantile_bin with the bin count as a column."""
+    a = (rank - 1) * q
+    b = n - 1
+    ceil_div = F.floor((a + b - 1) / b).cast("long")
+    binned = F.when(n == 1, F.lit(1)).otherwise(F.greatest(F.lit(1).cast("long"), ceil_div)).cast("int")
+    return F.when(rank.isNotNull() & n.isNotNull(), binned)
+
+
 def with_position_bins(df: DataFrame, value: str, tie_break: str, q: int, out: str) -> DataFrame:
     """Add ``out``: quantile bin of each row's position 1..n when ordered by (value, tie_break).
 
@@ -125,39 +171,28 @@ def with_position_bins(df: DataFrame, value: str, tie_break: str, q: int, out: s
 
 def exact_percentiles(df: DataFrame, value: str, group_by: Sequence[str], probs: Sequence[float],
                       names: Sequence[str]) -> DataFrame:
-    """Per group, linearly interpolated percentiles of non-null ``value``.
+    """Per group, linearly interpolated percentiles of non-null ``value``, with the group size ``n``.
 
     Position ``p * (n - 1)`` in the sorted values (0-based); the result lies
     between the values at its floor and ceiling. Values are ranked once with
-    :func:`min_rank_values`; each wanted position is then found by a range
-    match against the few target rows of its group.
+    :func:`min_rank_values`; a distinct value with rank r covering c rows
+    holds positions r - 1 .. r + c - 2, so one conditional aggregate per
+    group picks the values at the wanted positions.
     """
     ranks = min_rank_values(df, value, group_by)
     sizes = ranks.groupBy(*group_by).agg(F.sum("n_equal").alias("n"))
-    targets = sizes.select(
-        *group_by,
-        "n",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("pi"), (F.lit(p) * (F.col("n") - 1)).alias("pos")) for i, p in enumerate(probs)])
-        ).alias("t"),
-    ).select(*group_by, "n", "t.pi", "t.pos")
-    ends = targets.select(
-        *group_by, "n", "pi", "pos", F.explode(F.array(F.floor("pos").cast("long"), F.ceil("pos").cast("long"))).alias("k")
-    ).dropDuplicates([*group_by, "pi", "k"])
-    # Row r covers 0-based positions rank-1 .. rank-1+n_equal-1.
-    cond = [ends[g].eqNullSafe(ranks[g]) for g in group_by] + [
-        ends["k"] >= ranks["rank"] - 1,
-        ends["k"] < ranks["rank"] - 1 + ranks["n_equal"],
-    ]
-    hits = small_side(ends).join(ranks, cond).select(*[ends[g] for g in group_by], "pi", "pos", "k", F.col(value).alias("v"))
-    per_target = hits.groupBy(*group_by, "pi").agg(
-        F.first("pos").alias("pos"),
-        F.min_by("v", "k").alias("lo_v"),
-        F.max_by("v", "k").alias("hi_v"),
-    )
-    frac = F.col("pos") - F.floor("pos")
-    per_target = per_target.withColumn("q", F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * frac)
-    pivoted = per_target.groupBy(*group_by).agg(
-        *[F.max(F.when(F.col("pi") == i, F.col("q"))).alias(name) for i, name in enumerate(names)]
-    )
-    return join_null_safe(sizes, pivoted, group_by)
+    sized = join_null_safe(ranks, sizes, list(group_by))
+    first = F.col("rank") - 1
+    last = first + F.col("n_equal") - 1
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        for tag, k in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((first <= k) & (k <= last), F.col(value))).alias(f"_{tag}{i}"))
+    per_group = sized.groupBy(*group_by).agg(F.first("n").alias("n"), *aggs)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        frac = pos - F.floor(pos)
+        out.append((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * frac).alias(name))
+    return per_group.select(*group_by, "n", *out)
