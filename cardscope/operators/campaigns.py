@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope import schemas
+from cardscope import config, schemas
 from cardscope.functions.numeric import round_half_even, safe_divide
 from cardscope.sources.extract import extract_campaigns
 
@@ -106,3 +106,99 @@ def top_campaigns(summary: DataFrame, k: int = 10) -> DataFrame:
     return summary.orderBy(*order).limit(k).select(
         *CAMPAIGN_KEYS, "response_rate", "conversion_rate", "roi"
     )
+
+
+# Days after a campaign's start (its start day included) over which spend is compared.
+LIFT_WINDOW_DAYS = 90
+
+
+def _campaign_windows(contacts: DataFrame, as_of: date) -> DataFrame:
+    """One row per campaign started by ``as_of``: start, type and the last day of its spend window."""
+    started = contacts.where(F.col("campaign_id").isNotNull() & (F.col("start_date") <= F.lit(as_of)))
+    return (
+        started.groupBy("campaign_id")
+        .agg(F.min("start_date").alias("start_date"), F.min("campaign_type").alias("campaign_type"))
+        .withColumn("window_end", F.least(F.date_add("start_date", LIFT_WINDOW_DAYS - 1), F.lit(as_of)))
+    )
+
+
+def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactions: DataFrame,
+                           as_of: date) -> DataFrame:
+    """Approved spend of contacted versus other active customers in the 90 days after each campaign start.
+
+    Both groups are drawn from the active customers; a customer contacted
+    twice by a campaign counts once, and a customer without spend in the
+    window counts with zero. Spend is first summed per customer and day, so
+    an account with a large share of all rows costs at most one row per day.
+    Contacted spend joins contacts to those daily sums on ``customer_id``
+    with the window as a join condition. Spend of all active customers
+    comes from one total per day, equi-joined to each campaign's window days
+    (at most 90 per campaign), so no side of any join is a product of the
+    campaigns with the customers. Other customers' spend is the difference.
+    """
+    population = customers.where(F.col("status") == F.lit(config.ACTIVE)).select("customer_id")
+    windows = _campaign_windows(contacts, as_of)
+
+    contacted = (
+        contacts.where(F.col("campaign_id").isNotNull() & F.col("customer_id").isNotNull())
+        .select("campaign_id", "customer_id")
+        .join(population, "customer_id", "left_semi")
+        .dropDuplicates(["campaign_id", "customer_id"])
+        .join(windows.select("campaign_id", "start_date", "window_end"), "campaign_id")
+    )
+    daily = (
+        transactions.where(
+            (F.col("transaction_status") == F.lit(config.APPROVED))
+            & (F.col("transaction_date") <= F.lit(as_of))
+        )
+        .join(population, "customer_id", "left_semi")
+        .groupBy("customer_id", "transaction_date")
+        .agg(F.sum("transaction_amount").alias("day_sum"))
+    )
+
+    contacted_counts = contacted.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("contacted_customers"))
+    in_window = (F.col("transaction_date") >= F.col("start_date")) & (F.col("transaction_date") <= F.col("window_end"))
+    contacted_spend = (
+        contacted.join(daily, "customer_id").where(in_window)
+        .groupBy("campaign_id").agg(F.sum("day_sum").alias("_contacted_sum"))
+    )
+
+    day_totals = daily.groupBy("transaction_date").agg(F.sum("day_sum").alias("day_total"))
+    campaign_days = windows.select(
+        "campaign_id", F.explode(F.sequence("start_date", "window_end")).alias("transaction_date")
+    )
+    population_spend = (
+        campaign_days.join(day_totals, "transaction_date")
+        .groupBy("campaign_id").agg(F.sum("day_total").alias("_population_sum"))
+    )
+
+    population_count = population.count()
+    zero = F.lit(0).cast("decimal(38,2)")
+    joined = (
+        windows.join(contacted_counts, "campaign_id", "left")
+        .join(contacted_spend, "campaign_id", "left")
+        .join(population_spend, "campaign_id", "left")
+        .withColumns({
+            "contacted_customers": F.coalesce(F.col("contacted_customers"), F.lit(0)).cast("long"),
+            "_contacted_sum": F.coalesce(F.col("_contacted_sum"), zero),
+            "_population_sum": F.coalesce(F.col("_population_sum"), zero),
+        })
+        .withColumn("other_customers", F.lit(population_count).cast("long") - F.col("contacted_customers"))
+        .withColumn("_other_sum", F.col("_population_sum") - F.col("_contacted_sum"))
+        .withColumn("contacted_spend_per_customer", safe_divide("_contacted_sum", "contacted_customers"))
+        .withColumn("other_spend_per_customer", safe_divide("_other_sum", "other_customers"))
+    )
+    lift = safe_divide("contacted_spend_per_customer", "other_spend_per_customer") * F.lit(100.0) - F.lit(100.0)
+    return joined.select(
+        "campaign_id",
+        "campaign_type",
+        "start_date",
+        "window_end",
+        "contacted_customers",
+        F.col("_contacted_sum").cast("double").alias("contacted_spend"),
+        "contacted_spend_per_customer",
+        "other_customers",
+        F.col("_other_sum").cast("double").alias("other_spend"),
+        "other_spend_per_customer",
+        lift.alias("spend_lift_pct"),
+    ).orderBy(F.col("start_date").desc(), F.col("campaign_id"))

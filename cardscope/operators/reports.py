@@ -292,3 +292,29 @@ def approx_monthly_spend_growth(transactions: DataFrame, as_of: date) -> DataFra
     )
     fixed = _with_exact_small(rows, approx, "month", ["customer_id"])
     return with_spend_growth(fixed.withColumnRenamed("_approx_customer_id", "active_customers"))
+
+
+def monthly_category_spend(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Per calendar month and merchant category of the last 12 months: volume, spend and customers.
+
+    Each row also carries the category's share of that month's spend. The
+    share window partitions the aggregated (month, category) rows by month,
+    so it never sees individual transactions.
+    """
+    rows = approved_since(transactions, as_of, config.REPORT_WINDOW_MONTHS)
+    grouped = rows.groupBy(month_start("transaction_date").alias("month"), "merchant_category").agg(
+        F.count(F.lit(1)).alias("transaction_count"),
+        _money_sum().alias("_sum"),
+        F.count("transaction_amount").alias("_n"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    month_total = F.sum("_sum").over(Window.partitionBy("month"))
+    return grouped.select(
+        "month",
+        "merchant_category",
+        "transaction_count",
+        F.col("_sum").cast("double").alias("total_spend"),
+        _exact_mean(F.col("_sum"), F.col("_n")).alias("avg_transaction_amount"),
+        F.col("unique_customers").cast("long").alias("unique_customers"),
+        safe_divide(F.col("_sum") * F.lit(100), month_total).alias("spend_share_pct"),
+    ).orderBy(F.col("month").desc(), F.col("total_spend").desc_nulls_last(), F.col("merchant_category").asc_nulls_last())

@@ -313,6 +313,73 @@ WITH {_RISK_CUSTOMERS_CTE}
 SELECT customer_id, last_transaction_date, days_since, churn_risk_category FROM t
 """
 
+MONTHLY_CATEGORY_SPEND = f"""
+WITH g AS (
+    SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, merchant_category, COUNT(*) AS transaction_count,
+        SUM(transaction_amount) AS s, COUNT(transaction_amount) AS n, COUNT(DISTINCT customer_id) AS unique_customers
+    FROM card_transactions
+    WHERE {APPROVED} AND {SINCE_12M}
+    GROUP BY 1, 2
+)
+SELECT month, merchant_category, transaction_count, CAST(s AS DOUBLE) AS total_spend,
+    {_div("s", "n")} AS avg_transaction_amount, unique_customers,
+    CAST(s * 100 AS DOUBLE) / NULLIF(CAST(SUM(s) OVER (PARTITION BY month) AS DOUBLE), 0) AS spend_share_pct
+FROM g
+ORDER BY month DESC, total_spend DESC NULLS LAST, merchant_category
+"""
+
+CAMPAIGN_CUSTOMER_LIFT = f"""
+WITH pop AS (
+    SELECT customer_id FROM customer_master WHERE status = 'ACTIVE'
+), k AS (
+    SELECT campaign_id, MIN(start_date) AS start_date, MIN(campaign_type) AS campaign_type
+    FROM marketing_campaigns
+    WHERE campaign_id IS NOT NULL AND start_date <= {AS_OF}
+    GROUP BY campaign_id
+), w AS (
+    SELECT *, LEAST(start_date + 89, {AS_OF}) AS window_end FROM k
+), contacted AS (
+    SELECT DISTINCT m.campaign_id, m.customer_id
+    FROM marketing_campaigns m JOIN pop ON m.customer_id = pop.customer_id
+    WHERE m.campaign_id IS NOT NULL
+), daily AS (
+    SELECT customer_id, transaction_date, SUM(transaction_amount) AS day_sum
+    FROM card_transactions
+    WHERE {APPROVED} AND transaction_date <= {AS_OF} AND customer_id IN (SELECT customer_id FROM pop)
+    GROUP BY 1, 2
+), cc AS (
+    SELECT campaign_id, COUNT(*) AS contacted_customers FROM contacted GROUP BY 1
+), cs AS (
+    SELECT c.campaign_id, SUM(d.day_sum) AS contacted_sum
+    FROM contacted c JOIN w ON c.campaign_id = w.campaign_id
+    JOIN daily d ON d.customer_id = c.customer_id AND d.transaction_date BETWEEN w.start_date AND w.window_end
+    GROUP BY 1
+), ps AS (
+    SELECT w.campaign_id, SUM(d.day_sum) AS population_sum
+    FROM w JOIN daily d ON d.transaction_date BETWEEN w.start_date AND w.window_end
+    GROUP BY 1
+), j AS (
+    SELECT w.campaign_id, w.campaign_type, w.start_date, w.window_end,
+        COALESCE(cc.contacted_customers, 0) AS contacted_customers,
+        COALESCE(cs.contacted_sum, 0) AS contacted_sum,
+        (SELECT COUNT(*) FROM pop) - COALESCE(cc.contacted_customers, 0) AS other_customers,
+        COALESCE(ps.population_sum, 0) - COALESCE(cs.contacted_sum, 0) AS other_sum
+    FROM w LEFT JOIN cc ON cc.campaign_id = w.campaign_id
+    LEFT JOIN cs ON cs.campaign_id = w.campaign_id
+    LEFT JOIN ps ON ps.campaign_id = w.campaign_id
+), r AS (
+    SELECT *, {_div("contacted_sum", "contacted_customers")} AS contacted_spend_per_customer,
+        {_div("other_sum", "other_customers")} AS other_spend_per_customer
+    FROM j
+)
+SELECT campaign_id, campaign_type, start_date, window_end, contacted_customers,
+    CAST(contacted_sum AS DOUBLE) AS contacted_spend, contacted_spend_per_customer, other_customers,
+    CAST(other_sum AS DOUBLE) AS other_spend, other_spend_per_customer,
+    {_div("contacted_spend_per_customer", "other_spend_per_customer")} * 100.0 - 100.0 AS spend_lift_pct
+FROM r
+ORDER BY start_date DESC, campaign_id
+"""
+
 DUPLICATE_TRANSACTIONS = """
 WITH d AS (
     SELECT transaction_id, COUNT(*) AS copies,

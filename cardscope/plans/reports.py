@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscope import config
+from cardscope.operators import campaigns as camp
 from cardscope.operators import reports as rep
 from cardscope.sources.tables import read_source
 
@@ -59,3 +60,22 @@ def approx_monthly_spend_growth(spark: SparkSession, source_dir: str,
                                 as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Monthly growth report with an approximate active-customer count."""
     return rep.approx_monthly_spend_growth(_tx(spark, source_dir), as_of)
+
+
+def churn_risk_customers(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Per active customer who transacted in the last 12 months: latest date, days since and risk tier."""
+    return rep.churn_risk_customers(_cust(spark, source_dir), _tx(spark, source_dir), as_of).select(
+        "customer_id", "last_transaction_date", "days_since", "churn_risk_category"
+    )
+
+
+def monthly_category_spend(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Monthly spend, volume and customers per merchant category over the last 12 months."""
+    return rep.monthly_category_spend(_tx(spark, source_dir), as_of)
+
+
+def campaign_customer_lift(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Spend of contacted versus other active customers in the 90 days after each campaign start."""
+    return camp.campaign_customer_lift(
+        read_source(spark, source_dir, "marketing_campaigns"), _cust(spark, source_dir), _tx(spark, source_dir), as_of
+    )

@@ -257,3 +257,68 @@ def test_kpis_keep_null_recency_in_denominator(spark):
     row = dash.portfolio_kpis(ce).collect()[0]
     assert (row["total_customers"], row["total_spend"], row["avg_customer_value"], row["active_rate_30d"]) == (
         4, 60.0, 20.0, 50.0)
+
+
+def test_campaign_lift_windows_duplicates_and_population(spark):
+    start = date(2025, 3, 1)
+    late = date(2025, 6, 20)
+    cmp = campaigns(spark, [
+        {"campaign_id": 1, "customer_id": 1, "start_date": start},
+        {"campaign_id": 1, "customer_id": 1, "start_date": start},  # contacted twice: counts once
+        {"campaign_id": 1, "customer_id": 2, "start_date": start},  # contacted, no spend in the window
+        {"campaign_id": 1, "customer_id": 9, "start_date": start},  # inactive: outside both groups
+        {"campaign_id": 1, "customer_id": None, "start_date": start},
+        {"campaign_id": 2, "customer_id": 3, "start_date": late},  # window cut at the report date
+        {"campaign_id": 3, "customer_id": 1, "start_date": date(2025, 7, 1)},  # starts after the report date
+    ])
+    cust_df = customers(spark, [{"customer_id": i} for i in (1, 2, 3, 4)] + [{"customer_id": 9, "status": "CLOSED"}])
+    d89 = start + timedelta(days=89)
+    tx_df = transactions(spark, [
+        {"transaction_id": 1, "customer_id": 1, "transaction_date": start, "transaction_amount": money(100)},
+        {"transaction_id": 2, "customer_id": 1, "transaction_date": d89, "transaction_amount": money(50)},
+        {"transaction_id": 3, "customer_id": 1, "transaction_date": d89 + timedelta(days=1), "transaction_amount": money(999)},
+        {"transaction_id": 4, "customer_id": 1, "transaction_date": start, "transaction_amount": money(7),
+         "transaction_status": "DECLINED"},
+        {"transaction_id": 5, "customer_id": 3, "transaction_date": start, "transaction_amount": money(30)},
+        {"transaction_id": 6, "customer_id": 3, "transaction_date": AS_OF, "transaction_amount": money(20)},
+        {"transaction_id": 7, "customer_id": 4, "transaction_date": start, "transaction_amount": None},
+        {"transaction_id": 8, "customer_id": 4, "transaction_date": late, "transaction_amount": money(-10)},
+        {"transaction_id": 9, "customer_id": 9, "transaction_date": start, "transaction_amount": money(500)},
+        {"transaction_id": 10, "customer_id": None, "transaction_date": start, "transaction_amount": money(40)},
+    ])
+    rows = {r["campaign_id"]: r for r in camp.campaign_customer_lift(cmp, cust_df, tx_df, AS_OF).collect()}
+    assert sorted(rows) == [1, 2]
+
+    one = rows[1]
+    assert (one["window_end"], one["contacted_customers"], one["other_customers"]) == (d89, 2, 2)
+    assert one["contacted_spend"] == 150.0 and one["contacted_spend_per_customer"] == 75.0
+    # only customer 3's 30 on the start day lies in the window; 4's NULL amount adds nothing
+    assert one["other_spend"] == 30.0 and one["other_spend_per_customer"] == 15.0
+    assert one["spend_lift_pct"] == pytest.approx(400.0)
+
+    two = rows[2]
+    assert (two["window_end"], two["contacted_customers"], two["other_customers"]) == (AS_OF, 1, 3)
+    assert two["contacted_spend"] == 20.0
+    assert two["other_spend"] == pytest.approx(-10.0)
+    assert two["spend_lift_pct"] == pytest.approx(20.0 / (-10.0 / 3) * 100 - 100)
+
+
+def test_monthly_category_spend_shares_sum_to_100_per_month(spark):
+    tx_df = transactions(spark, [
+        {"transaction_id": 1, "customer_id": 1, "transaction_date": date(2025, 6, 1), "merchant_category": "A",
+         "transaction_amount": money(30)},
+        {"transaction_id": 2, "customer_id": 1, "transaction_date": date(2025, 6, 2), "merchant_category": "A",
+         "transaction_amount": money(10)},
+        {"transaction_id": 3, "customer_id": 2, "transaction_date": date(2025, 6, 3), "merchant_category": None,
+         "transaction_amount": money(60)},
+        {"transaction_id": 4, "customer_id": 2, "transaction_date": date(2025, 5, 31), "merchant_category": "A",
+         "transaction_amount": money(5)},
+        {"transaction_id": 5, "customer_id": 3, "transaction_date": date(2024, 6, 29), "merchant_category": "A",
+         "transaction_amount": money(5)},
+    ])
+    rows = [r.asDict() for r in rep.monthly_category_spend(tx_df, AS_OF).collect()]
+    assert [(r["month"], r["merchant_category"]) for r in rows] == [
+        (date(2025, 6, 1), None), (date(2025, 6, 1), "A"), (date(2025, 5, 1), "A")]
+    assert [r["spend_share_pct"] for r in rows] == [60.0, 40.0, 100.0]
+    assert [r["unique_customers"] for r in rows] == [1, 1, 1]
+    assert rows[1]["transaction_count"] == 2 and rows[1]["avg_transaction_amount"] == 20.0

@@ -27,6 +27,9 @@ CASES = {
     "merchant_category_share": (reports.merchant_category_share, sql.MERCHANT_CATEGORY_SHARE),
     "clv_tiers": (reports.clv_tiers, sql.CLV_TIERS),
     "churn_risk_tiers": (reports.churn_risk_tiers, sql.CHURN_RISK_TIERS),
+    "churn_risk_customers": (reports.churn_risk_customers, sql.CHURN_RISK_CUSTOMERS),
+    "monthly_category_spend": (reports.monthly_category_spend, sql.MONTHLY_CATEGORY_SPEND),
+    "campaign_customer_lift": (reports.campaign_customer_lift, sql.CAMPAIGN_CUSTOMER_LIFT),
     "table_counts": (portfolio.table_counts, sql.TABLE_COUNTS),
     "monthly_performance": (portfolio.monthly_performance, sql.MONTHLY_PERFORMANCE),
     "segment_profile": (portfolio.segment_profile, sql.SEGMENT_PROFILE),
@@ -82,7 +85,8 @@ ODD_CASES = ["transactions_processed", "customers_enhanced", "campaigns_summary"
              "monthly_spend_growth", "segment_performance", "geographic_performance", "merchant_category_share",
              "clv_tiers", "churn_risk_tiers", "segment_profile", "key_insights", "utilization_box_stats",
              "rfm_scores", "customer_360", "label_encode", "spend_trend", "duplicate_transaction_report",
-             "spend_histogram", "clv_quartiles"]
+             "spend_histogram", "clv_quartiles", "churn_risk_customers", "monthly_category_spend",
+             "campaign_customer_lift"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
