@@ -172,7 +172,7 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
         .groupBy("campaign_id").agg(F.sum("day_total").alias("_population_sum"))
     )
 
-    population_count = population.count()
+    population_count = population.agg(F.count(F.lit(1))).scalar()
     zero = F.lit(0).cast("decimal(38,2)")
     joined = (
         windows.join(contacted_counts, "campaign_id", "left")
@@ -183,7 +183,7 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
             "_contacted_sum": F.coalesce(F.col("_contacted_sum"), zero),
             "_population_sum": F.coalesce(F.col("_population_sum"), zero),
         })
-        .withColumn("other_customers", F.lit(population_count).cast("long") - F.col("contacted_customers"))
+        .withColumn("other_customers", population_count - F.col("contacted_customers"))
         .withColumn("_other_sum", F.col("_population_sum") - F.col("_contacted_sum"))
         .withColumn("contacted_spend_per_customer", safe_divide("_contacted_sum", "contacted_customers"))
         .withColumn("other_spend_per_customer", safe_divide("_other_sum", "other_customers"))

@@ -1,4 +1,4 @@
-"""Join helpers: null-safe keys and broadcasts behind a size check."""
+"""Join helper for keys where NULL is a value of its own."""
 
 from __future__ import annotations
 
@@ -7,14 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count of a side that is broadcast after counting it.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; the result keeps ``left``'s key columns."""
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("join_null_safe needs at least one key")
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = None
@@ -22,13 +19,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         c = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The count runs a job over ``df``, so use it on aggregated inputs whose
-    size is one row per group. Above the bound Spark plans an ordinary
-    shuffled join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
