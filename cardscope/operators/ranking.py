@@ -103,8 +103,9 @@ def with_quantile_bins(df: DataFrame, value: str, q: int, out: str) -> DataFrame
     Equal values always share a bin.
     """
     ranks = min_rank_values(df, value)
-    n = ranks.agg(F.sum("n_equal")).scalar()
-    binned = ranks.select(value, quantile_bin(F.col("rank"), n, q).alias(out))
+    # One aggregate row, broadcast to every task: constant size, no row pairs.
+    n = ranks.agg(F.sum("n_equal").alias("_n"))
+    binned = ranks.crossJoin(F.broadcast(n)).select(value, quantile_bin(F.col("rank"), F.col("_n"), q).alias(out))
     return df.join(binned, value, "left")
 
 
@@ -162,8 +163,11 @@ def with_position_bins(df: DataFrame, value: str, tie_break: str, q: int, out: s
     """
     present = df.where(F.col(value).isNotNull()).select(tie_break, value)
     positions = prefix_sum(present, [value, tie_break], out="_before")
-    n = present.agg(F.count(F.lit(1))).scalar()
-    binned = positions.select(tie_break, quantile_bin(F.col("_before") + 1, n, q).alias(out))
+    # One aggregate row, broadcast to every task: constant size, no row pairs.
+    n = present.agg(F.count(F.lit(1)).alias("_n"))
+    binned = positions.crossJoin(F.broadcast(n)).select(
+        tie_break, quantile_bin(F.col("_before") + 1, F.col("_n"), q).alias(out)
+    )
     return df.join(binned, tie_break, "left")
 
 
