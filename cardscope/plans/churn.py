@@ -18,8 +18,8 @@ from cardscope.churn.scaling import apply_scaler, fit_scaler
 from cardscope.churn.split import LABEL, stratified_split as split_rows
 from cardscope.churn.training import MODEL_NAMES, cross_validate as cv_models, fit, fit_many
 from cardscope.operators import dashboard as dash
-from cardscope.plans.processing import customers_enhanced
-from cardscope.session import checkpoint_dir, output_root
+from cardscope.plans.processing import customers_enhanced, customers_enhanced_checkpointed
+from cardscope.session import output_root
 from cardscope.sources import table_store
 from cardscope.sources.tables import read_source
 
@@ -34,18 +34,6 @@ def _sized(df: DataFrame, rows: int) -> DataFrame:
     return df.coalesce(parts) if parts <= current else df.repartition(parts)
 
 
-def _enhanced_once(spark: SparkSession, source_dir: str, as_of: date) -> DataFrame:
-    """customers_enhanced computed once and checkpointed to the shared checkpoint folder.
-
-    Fitting the feature encoders runs several jobs (ranks, label sets,
-    quintile edges, the matrix itself); each would otherwise aggregate the
-    whole transaction table again. The checkpoint holds one row per customer
-    and also cuts the lineage, so a lost executor recomputes from it.
-    """
-    checkpoint_dir(spark)
-    return customers_enhanced(spark, source_dir, as_of).checkpoint(eager=True)
-
-
 def churn_label(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Churn label of each active customer."""
     return cf.churn_label(customers_enhanced(spark, source_dir, as_of))
@@ -63,7 +51,7 @@ def clv_quintiles(spark: SparkSession, source_dir: str, as_of: date = config.DEF
 
 def label_encode(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Integer codes of the seven categorical attributes of each active customer."""
-    return cf.label_encode(cf.with_category_columns(_enhanced_once(spark, source_dir, as_of)))
+    return cf.label_encode(cf.with_category_columns(customers_enhanced_checkpointed(spark, source_dir, as_of)))
 
 
 def spend_trend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +62,7 @@ def spend_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_feature_matrix(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
                          exclude_features: Sequence[str] = ()) -> DataFrame:
     """The churn features and label of each active customer."""
-    return cf.churn_feature_matrix(_enhanced_once(spark, source_dir, as_of), exclude_features)
+    return cf.churn_feature_matrix(customers_enhanced_checkpointed(spark, source_dir, as_of), exclude_features)
 
 
 def standard_scale(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -93,7 +81,7 @@ def stratified_split(spark: SparkSession, source_dir: str, as_of: date = config.
 
 def _prepared(spark, source_dir, as_of, exclude_features=(), test_size=0.2, seed=42):
     """Fitted feature state and the persisted, split feature matrix."""
-    cats = cf.with_category_columns(_enhanced_once(spark, source_dir, as_of))
+    cats = cf.with_category_columns(customers_enhanced_checkpointed(spark, source_dir, as_of))
     state = cf.fit_feature_state(cats)
     matrix = cf.feature_matrix(cats, state, exclude_features)
     split = split_rows(matrix, test_size, seed)

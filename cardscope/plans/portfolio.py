@@ -17,7 +17,9 @@ from cardscope.operators import dashboard as dash
 from cardscope.operators import profiles as prof
 from cardscope.operators import quality
 from cardscope.operators import rfm
-from cardscope.plans.processing import campaigns_summary, customers_enhanced, transactions_processed
+from cardscope.plans.processing import (
+    campaigns_summary, customers_enhanced, customers_enhanced_checkpointed, transactions_processed,
+)
 from cardscope.sources.tables import read_source
 
 
@@ -52,12 +54,12 @@ def geo_profile(spark: SparkSession, source_dir: str, as_of: date = config.DEFAU
 
 def clv_quartiles(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Spend quartile profile of the enhanced customers."""
-    return prof.clv_quartiles(customers_enhanced(spark, source_dir, as_of))
+    return prof.clv_quartiles(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def key_insights(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """One-row portfolio summary."""
-    return prof.key_insights(customers_enhanced(spark, source_dir, as_of), transactions_processed(spark, source_dir, as_of))
+    return prof.key_insights(customers_enhanced_checkpointed(spark, source_dir, as_of), transactions_processed(spark, source_dir, as_of))
 
 
 def portfolio_kpis(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -87,44 +89,44 @@ def spend_histogram(spark: SparkSession, source_dir: str, as_of: date = config.D
 
 def utilization_box_stats(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Exact box-plot statistics of utilisation per segment."""
-    return dash.utilization_box_stats(customers_enhanced(spark, source_dir, as_of))
+    return dash.utilization_box_stats(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def approx_utilization_box_stats(spark: SparkSession, source_dir: str,
                                  as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Box-plot statistics of utilisation per segment from approximate quartiles."""
-    return dash.approx_utilization_box_stats(customers_enhanced(spark, source_dir, as_of))
+    return dash.approx_utilization_box_stats(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def rfm_scores(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """RFM quintile scores of each customer."""
-    return rfm.rfm_scores(customers_enhanced(spark, source_dir, as_of))
+    return rfm.rfm_scores(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def approx_rfm_scores(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """RFM scores from approximate quintile edges."""
-    return rfm.approx_rfm_scores(customers_enhanced(spark, source_dir, as_of))
+    return rfm.approx_rfm_scores(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def rfm_category(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """RFM category of each customer."""
-    return rfm.rfm_category(rfm.rfm_scores(customers_enhanced(spark, source_dir, as_of)))
+    return rfm.rfm_category(rfm.rfm_scores(customers_enhanced_checkpointed(spark, source_dir, as_of)))
 
 
 def rfm_summary(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Customers, spend and monthly spend per RFM category."""
-    customers = customers_enhanced(spark, source_dir, as_of)
+    customers = customers_enhanced_checkpointed(spark, source_dir, as_of)
     return rfm.rfm_summary(rfm.rfm_category(rfm.rfm_scores(customers)), customers)
 
 
 def customer_360(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """One wide segmentation row per active customer."""
-    return c360.customer_360(customers_enhanced(spark, source_dir, as_of))
+    return c360.customer_360(customers_enhanced_checkpointed(spark, source_dir, as_of))
 
 
 def rfm_churn_crosstab(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
     """Customers, spend and recency per RFM category and churn label."""
-    return c360.rfm_churn_crosstab(c360.customer_360(customers_enhanced(spark, source_dir, as_of)))
+    return c360.rfm_churn_crosstab(c360.customer_360(customers_enhanced_checkpointed(spark, source_dir, as_of)))
 
 
 def campaign_kpis(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:

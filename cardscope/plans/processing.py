@@ -11,6 +11,7 @@ from cardscope.operators import campaigns as camp_ops
 from cardscope.operators import customers as cust_ops
 from cardscope.operators import transactions as tx_ops
 from cardscope.sources import extract as ex
+from cardscope.session import checkpoint_dir
 from cardscope.sources.tables import read_source
 
 
@@ -75,6 +76,20 @@ def customers_enhanced(spark: SparkSession, source_dir: str, as_of: date = confi
     )
 
 
+def customers_enhanced_checkpointed(spark: SparkSession, source_dir: str,
+                                    as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """customers_enhanced computed once and checkpointed to the shared checkpoint folder.
+
+    For jobs that run several Spark jobs over the customer table (global
+    ranks, percentile edges, fitted encoders): each would otherwise
+    aggregate the whole transaction table again. The checkpoint holds one
+    row per customer and cuts the lineage, so a lost executor recomputes
+    from it rather than from the transactions.
+    """
+    checkpoint_dir(spark)
+    return customers_enhanced(spark, source_dir, as_of).checkpoint(eager=True)
+
+
 def campaign_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-campaign rollup over all contacts."""
     return camp_ops.campaign_rollup(_camp(spark, source_dir))
