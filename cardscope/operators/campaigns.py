@@ -150,6 +150,7 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
         transactions.where(
             (F.col("transaction_status") == F.lit(config.APPROVED))
             & (F.col("transaction_date") <= F.lit(as_of))
+            & F.col("customer_id").isNotNull()
         )
         .join(population, "customer_id", "left_semi")
         .groupBy("customer_id", "transaction_date")
