@@ -98,9 +98,40 @@ def _per_customer_window(transactions: DataFrame, as_of: date, months: int) -> D
     )
 
 
-def segment_performance(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Per segment, active customers who transacted in the last 12 months."""
-    per_customer = _per_customer_window(transactions, as_of, config.REPORT_WINDOW_MONTHS)
+def customer_spend_base(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Per customer over all approved rows: all-history spend and the 12-month window measures.
+
+    One conditional aggregate gives what four reports need: ``all_sum`` for
+    the lifetime-value tiers, and ``cust_sum``, ``cust_n``, ``cust_rows``
+    and ``last_date`` over the last 12 months for the segment, region and
+    risk reports. A report batch computes it once (one row per customer)
+    instead of scanning the transactions once per report.
+    """
+    in_window = F.col("transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS)
+    amount = F.col("transaction_amount")
+    return approved(transactions).groupBy("customer_id").agg(
+        _money_sum().alias("all_sum"),
+        F.sum(F.when(in_window, amount)).alias("cust_sum"),
+        F.count(F.when(in_window, amount)).alias("cust_n"),
+        F.count_if(in_window).alias("cust_rows"),
+        F.max(F.when(in_window, F.col("transaction_date"))).alias("last_date"),
+    )
+
+
+def window_measures(base: DataFrame) -> DataFrame:
+    """The 12-month measures of customers with approved rows in the window, from customer_spend_base."""
+    return base.where(F.col("cust_rows") > 0).select("customer_id", "cust_sum", "cust_n", "cust_rows", "last_date")
+
+
+def segment_performance(customers: DataFrame, transactions: DataFrame, as_of: date,
+                        per_customer: DataFrame | None = None) -> DataFrame:
+    """Per segment, active customers who transacted in the last 12 months.
+
+    ``per_customer`` (from ``window_measures``) replaces the scan of
+    ``transactions`` when given.
+    """
+    if per_customer is None:
+        per_customer = _per_customer_window(transactions, as_of, config.REPORT_WINDOW_MONTHS)
     joined = active_customers(customers).select("customer_id", "customer_segment").join(
         per_customer, "customer_id", "inner"
     )
@@ -120,9 +151,15 @@ def segment_performance(customers: DataFrame, transactions: DataFrame, as_of: da
     )
 
 
-def geographic_performance(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Per region, active customers' approved spend over the last 12 months."""
-    per_customer = _per_customer_window(transactions, as_of, config.REPORT_WINDOW_MONTHS)
+def geographic_performance(customers: DataFrame, transactions: DataFrame, as_of: date,
+                           per_customer: DataFrame | None = None) -> DataFrame:
+    """Per region, active customers' approved spend over the last 12 months.
+
+    ``per_customer`` (from ``window_measures``) replaces the scan of
+    ``transactions`` when given.
+    """
+    if per_customer is None:
+        per_customer = _per_customer_window(transactions, as_of, config.REPORT_WINDOW_MONTHS)
     joined = active_customers(customers).select("customer_id", "geographic_region").join(
         per_customer, "customer_id", "inner"
     )
@@ -174,9 +211,17 @@ def merchant_category_share(transactions: DataFrame, as_of: date) -> DataFrame:
     return _category_share(grouped)
 
 
-def clv_tiers(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Lifetime-value tiers of active customers by annual spend rate over all history."""
-    per_customer = approved(transactions).groupBy("customer_id").agg(_money_sum().alias("cust_sum"))
+def clv_tiers(customers: DataFrame, transactions: DataFrame, as_of: date,
+              base: DataFrame | None = None) -> DataFrame:
+    """Lifetime-value tiers of active customers by annual spend rate over all history.
+
+    ``base`` (from ``customer_spend_base``) replaces the scan of
+    ``transactions`` when given.
+    """
+    if base is None:
+        per_customer = approved(transactions).groupBy("customer_id").agg(_money_sum().alias("cust_sum"))
+    else:
+        per_customer = base.select("customer_id", F.col("all_sum").alias("cust_sum"))
     tenure_years = F.datediff(F.lit(as_of), F.col("customer_since_date")) / F.lit(config.DAYS_PER_YEAR)
     joined = (
         active_customers(customers)
@@ -202,22 +247,33 @@ def clv_tiers(customers: DataFrame, transactions: DataFrame, as_of: date) -> Dat
 RISK_ORDER = ["High Risk", "Medium Risk", "Low Risk", "Active"]
 
 
-def churn_risk_customers(customers: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
-    """Active customers with approved rows in the last 12 months, with days since the latest."""
-    per_customer = (
-        approved_since(transactions, as_of, config.REPORT_WINDOW_MONTHS)
-        .groupBy("customer_id")
-        .agg(F.max("transaction_date").alias("last_transaction_date"), _money_sum().alias("cust_sum"))
-    )
+def churn_risk_customers(customers: DataFrame, transactions: DataFrame, as_of: date,
+                         per_customer: DataFrame | None = None) -> DataFrame:
+    """Active customers with approved rows in the last 12 months, with days since the latest.
+
+    ``per_customer`` (from ``window_measures``) replaces the scan of
+    ``transactions`` when given.
+    """
+    if per_customer is None:
+        per_customer = (
+            approved_since(transactions, as_of, config.REPORT_WINDOW_MONTHS)
+            .groupBy("customer_id")
+            .agg(F.max("transaction_date").alias("last_transaction_date"), _money_sum().alias("cust_sum"))
+        )
+    else:
+        per_customer = per_customer.select(
+            "customer_id", F.col("last_date").alias("last_transaction_date"), "cust_sum"
+        )
     kept = per_customer.join(active_customers(customers).select("customer_id"), "customer_id", "left_semi")
     return kept.withColumn("days_since", F.datediff(F.lit(as_of), F.col("last_transaction_date"))).withColumn(
         "churn_risk_category", recency_risk_tier("days_since")
     )
 
 
-def churn_risk_tiers(transactions: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+def churn_risk_tiers(transactions: DataFrame, customers: DataFrame, as_of: date,
+                     per_customer: DataFrame | None = None) -> DataFrame:
     """Recency tiers of active customers who transacted in the last 12 months."""
-    kept = churn_risk_customers(customers, transactions, as_of)
+    kept = churn_risk_customers(customers, transactions, as_of, per_customer)
     tiers = kept.groupBy("churn_risk_category").agg(
         F.count(F.lit(1)).alias("customer_count"),
         _exact_mean(F.sum("cust_sum"), F.count("cust_sum")).alias("avg_spend_12m"),

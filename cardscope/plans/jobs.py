@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from cardscope.operators import profiles as prof
 from cardscope.operators import reports as rep
 from cardscope.operators import rfm
 from cardscope.operators import transactions as tx_ops
-from cardscope.session import output_root
+from cardscope.session import checkpoint_dir, output_root
 from cardscope.sources import csv_io, table_store
 from cardscope.sources.schema_check import check_sources, require_valid
 from cardscope.sources.tables import read_source
@@ -67,6 +68,22 @@ def read_processed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return schemas.conform(table_store.read_table(spark, root, name), schemas.PROCESSED_SCHEMAS[name])
 
 
+# Stored results written at the same time by one batch; each is a separate Spark job.
+CONCURRENT_WRITES = 4
+
+
+def _write_all(frames: dict[str, DataFrame], root: str, table_name) -> list[tuple[str, int]]:
+    """Write each frame as its own stored table, several at once; returns [(name, rows)] in input order.
+
+    The results are small aggregates, so one job alone leaves most
+    executor cores idle; Spark schedules jobs submitted from several
+    threads side by side. Tables are separate folders with separate logs.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        counts = pool.map(lambda item: table_store.write_table(item[1], root, table_name(item[0])), frames.items())
+        return list(zip(frames, counts))
+
+
 REPORTS = ["monthly_spend_growth", "segment_performance", "geographic_performance", "merchant_category_share",
            "clv_tiers", "churn_risk_tiers"]
 
@@ -76,21 +93,27 @@ def portfolio_report_batch(spark: SparkSession, source_dir: str, as_of: date = c
     """Run the six portfolio reports for ``as_of`` and store each as its own table.
 
     The sources are opened once; every report reads the same file listing,
-    so all six see one snapshot.
+    so all six see one snapshot. The four per-customer reports share one
+    aggregate of the transactions (one row per customer), checkpointed to
+    the shared checkpoint folder, so the batch scans the transactions three
+    times (customers, months, categories) rather than six.
     """
     root = output_root(spark, output_dir)
     tx = read_source(spark, source_dir, "card_transactions")
     cu = read_source(spark, source_dir, "customer_master")
+    checkpoint_dir(spark)
+    base = rep.customer_spend_base(tx, as_of).checkpoint(eager=True)
+    window = rep.window_measures(base)
     frames = {
         "monthly_spend_growth": rep.monthly_spend_growth(tx, as_of),
-        "segment_performance": rep.segment_performance(cu, tx, as_of),
-        "geographic_performance": rep.geographic_performance(cu, tx, as_of),
+        "segment_performance": rep.segment_performance(cu, tx, as_of, window),
+        "geographic_performance": rep.geographic_performance(cu, tx, as_of, window),
         "merchant_category_share": rep.merchant_category_share(tx, as_of),
-        "clv_tiers": rep.clv_tiers(cu, tx, as_of),
-        "churn_risk_tiers": rep.churn_risk_tiers(tx, cu, as_of),
+        "clv_tiers": rep.clv_tiers(cu, tx, as_of, base),
+        "churn_risk_tiers": rep.churn_risk_tiers(tx, cu, as_of, window),
     }
     suffix = as_of.strftime("%Y%m%d")
-    rows = [(name, table_store.write_table(df, root, f"report_{name}_{suffix}")) for name, df in frames.items()]
+    rows = _write_all(frames, root, lambda name: f"report_{name}_{suffix}")
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 
 
@@ -120,7 +143,7 @@ def portfolio_profile_run(spark: SparkSession, source_dir: str, as_of: date = co
         "clv_quartiles": prof.clv_quartiles(ce),
         "key_insights": prof.key_insights(ce, tp),
     }
-    rows = [(name, table_store.write_table(df, root, f"profile_{name}")) for name, df in frames.items()]
+    rows = _write_all(frames, root, lambda name: f"profile_{name}")
     return spark.createDataFrame(rows, "profile_name string, row_count bigint")
 
 
@@ -169,8 +192,7 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: date = config
         "channel_effectiveness": camp.channel_effectiveness(cs),
         "top_campaigns": camp.top_campaigns(cs),
     }
-    for name, df in views.items():
-        table_store.write_table(df, root, f"dashboard_{name}")
+    _write_all(views, root, lambda name: f"dashboard_{name}")
     per_customer = (
         ce.select("customer_id", "customer_segment", "total_spend", "recency_days")
         .join(rfm_codes, "customer_id", "left")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cardscope.plans import churn, portfolio, processing, reports
+from cardscope.plans import churn, jobs, portfolio, processing, reports
 from cardscope.plans import reference_sql as sql
+from cardscope.sources import table_store
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
@@ -93,3 +94,21 @@ ODD_CASES = ["transactions_processed", "customers_enhanced", "campaigns_summary"
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, con_odd, name):
     job, statement = CASES[name]
     assert_same_rows(job(spark, odd_dir), con_odd, statement)
+
+
+BATCH_STATEMENTS = {
+    "monthly_spend_growth": sql.MONTHLY_SPEND_GROWTH,
+    "segment_performance": sql.SEGMENT_PERFORMANCE,
+    "geographic_performance": sql.GEOGRAPHIC_PERFORMANCE,
+    "merchant_category_share": sql.MERCHANT_CATEGORY_SHARE,
+    "clv_tiers": sql.CLV_TIERS,
+    "churn_risk_tiers": sql.CHURN_RISK_TIERS,
+}
+
+
+@pytest.mark.parametrize("which", ["full", "odd"])
+def test_report_batch_stores_the_reference_results(spark, sf001, odd_dir, con_full, con_odd, out_dir, which):
+    source, con = (sf001, con_full) if which == "full" else (odd_dir, con_odd)
+    jobs.portfolio_report_batch(spark, source, output_dir=out_dir).collect()
+    for name, statement in BATCH_STATEMENTS.items():
+        assert_same_rows(table_store.read_table(spark, out_dir, f"report_{name}_20250630"), con, statement)
