@@ -36,18 +36,22 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _processed(spark, source_dir, as_of, root):
-    """Write transactions_processed, then derive the two others; returns [(name, rows)]."""
+    """Write transactions_processed and campaigns_summary together, then derive customers_enhanced.
+
+    Returns [(name, rows)].
+    """
     sources = {name: read_source(spark, source_dir, name) for name in schemas.SOURCE_SCHEMAS}
-    counts = []
     tp = tx_ops.transactions_processed(sources["card_transactions"], as_of)
-    counts.append(("transactions_processed", table_store.write_table(tp, root, "transactions_processed")))
+    cs = camp.campaigns_summary(sources["marketing_campaigns"], as_of)
+    first = dict(_write_all({"transactions_processed": tp, "campaigns_summary": cs}, root, lambda name: name))
     # Customer measures are aggregated from the stored processed rows, not by filtering the raw table again.
     stored_tp = read_processed(spark, root, "transactions_processed")
     ce = cust_ops.customers_enhanced(sources["customer_master"], stored_tp, as_of)
-    counts.append(("customers_enhanced", table_store.write_table(ce, root, "customers_enhanced")))
-    cs = camp.campaigns_summary(sources["marketing_campaigns"], as_of)
-    counts.append(("campaigns_summary", table_store.write_table(cs, root, "campaigns_summary")))
-    return counts
+    return [
+        ("transactions_processed", first["transactions_processed"]),
+        ("customers_enhanced", table_store.write_table(ce, root, "customers_enhanced")),
+        ("campaigns_summary", first["campaigns_summary"]),
+    ]
 
 
 def run_card_etl(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
