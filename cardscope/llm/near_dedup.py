@@ -4,18 +4,12 @@ Two small collections of MinHash bands are computed per document. Every pair of
 one band from each collection forms a table key, so ``bands ** 2`` tables need
 only ``2 * bands`` bands of minhashes. Documents that share a key are candidates.
 
-Candidates are confirmed without listing all pairs of a table entry:
-
-1. Each entry names its smallest document as hub, and every member is compared
-   with its hub on the full sets.
-2. If two members x and y are linked but x is not linked with the hub H, they
-   share a shingle that H lacks: without one, ``J(x, y) <= J(x, H)`` follows from
-   H being the smallest set. So only members that share a shingle outside H
-   form a new, smaller entry with a hub of its own, until no entry can hold a
-   further link.
-
-No link between candidates is lost, and the comparisons stay near the number of
-members even where thousands of documents resemble each other only partly.
+Candidates are confirmed on their full sets without listing all pairs of a table
+entry. Each entry names its smallest document as hub, and every member is compared
+with its hub; that settles copies and their variants. Only members that are not
+linked with their hub are then compared with all other members, in blocks of bounded
+size that are dealt over the cluster, and each block returns no more links than it
+has documents. No link between candidates is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +30,8 @@ from cardscope.llm.store import Workspace, join_checked
 #: shares a table with a probability of 0.9994.
 BANDS = 8
 ROWS = 2
+#: Members of a table entry that are compared at a time.
+BLOCK = 1000
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 _ROOM = np.random.default_rng(7)
@@ -99,19 +96,49 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _compare(percent: int):
-    """Compare each document with its hub; ``extra`` holds the shingles that the hub lacks where others need them."""
+    """Compare each document with its hub."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, extras = [], []
-            for own, hub, many in zip(batch.column("items"), batch.column("hub_items"), batch.column("many").to_pylist(), strict=True):
+            linked = []
+            for own, hub in zip(batch.column("items"), batch.column("hub_items"), strict=True):
                 own, hub = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, hub))
-                at = np.minimum(np.searchsorted(hub, own), len(hub) - 1)
-                shared = hub[at] == own
-                both = int(shared.sum())
+                both = int((hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own).sum())
                 linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-                extras.append(own[~shared] if many else own[:0])
-            yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("doc_id"), batch.column("rank"), pa.array(linked), _long_lists(extras)], ["hub", "doc_id", "rank", "linked", "extra"])
+            yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("doc_id"), pa.array(linked)], ["hub", "doc_id", "linked"])
+
+    return run
+
+
+def block_links(ids: np.ndarray, sets: list[np.ndarray], asked: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect each document ``asked`` for with all others of the block that it is linked with."""
+    sizes = np.array([len(x) for x in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    group, links = np.arange(len(sets)), []
+    for one in np.flatnonzero(asked):
+        low, high = np.searchsorted(items, sets[one]), np.searchsorted(items, sets[one], "right")
+        count = high - low
+        at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        both = np.bincount(owner[at], minlength=len(sets))
+        same = group[100 * both >= percent * (sizes[one] + sizes - both)]
+        for other in np.setdiff1d(same, group[one]):
+            links.append((int(ids[one]), int(ids[other])))
+            group[group == other] = group[one]
+    return links
+
+
+def _compare_blocks(percent: int):
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["hub", "i", "j"], kind="stable")
+        cell = rows[["hub", "i", "j"]].to_numpy()
+        edges = np.flatnonzero(np.concatenate([[True], (cell[1:] != cell[:-1]).any(axis=1), [True]]))
+        ids, asked = rows["doc_id"].to_numpy(), rows["asked"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in rows["items"]]
+        links = [link for low, high in zip(edges[:-1], edges[1:], strict=True) for link in block_links(ids[low:high], sets[low:high], asked[low:high], percent)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return run
 
@@ -119,27 +146,26 @@ def _compare(percent: int):
 def confirm_links(work: Workspace, docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between candidates, enough of them to connect all that are linked.
 
-    ``members`` has ``hub``, ``doc_id`` and ``rank``: the documents of each entry except its hub.
+    ``members`` has ``hub`` and ``doc_id``: the documents of each entry except its hub.
     """
     ids = work.keep(members.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct(), "candidates")
-    sets = work.keep(shingle_sets(join_checked(docs.select("doc_id", "text"), ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]), "sets")
-    links, depth = None, 0
-    while True:
-        several = members.groupBy("hub").agg((F.count("*") > 1).alias("many"))
-        pairs = members.join(several, "hub").join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items")), "hub")
-        compared = work.keep(pairs.select("hub", "doc_id", "rank", "many", "items", "hub_items").mapInArrow(_compare(percent), "hub long, doc_id long, rank long, linked boolean, extra array<long>"), f"compared-{depth}")
-        found = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-        links = found if links is None else links.union(found)
-        open_hubs = compared.filter("NOT linked").select("hub").distinct()
-        shared = compared.join(open_hubs, "hub", "left_semi").select("hub", "doc_id", "rank", "linked", F.explode("extra").alias("shingle"))
-        entries = work.keep(
-            shared.groupBy("hub", "shingle").agg(F.min_by("doc_id", "rank").alias("next"), F.count("*").alias("size"), F.min("linked").alias("all_linked")).filter("size > 1 AND NOT all_linked"),
-            f"entries-{depth}",
-        )
-        if entries.isEmpty():
-            return links
-        depth += 1
-        members = work.keep(shared.join(entries, ["hub", "shingle"]).filter("doc_id != next").select(F.col("next").alias("hub"), "doc_id", "rank").distinct(), f"members-{depth}")
+    sets = work.keep(shingle_sets(join_checked(docs, ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]), "sets")
+    hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items"))
+    compared = work.keep(members.join(sets, "doc_id").join(hub_sets, "hub").mapInArrow(_compare(percent), "hub long, doc_id long, linked boolean"), "compared")
+    links = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+
+    # Entries with members left to compare, cut into blocks; block i of the unlinked members meets every block j.
+    left = compared.groupBy("hub").agg(F.count("*").alias("size"), F.min("linked").alias("settled")).filter("size > 1 AND NOT settled")
+    blocks = work.keep(left.select("hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "open")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rest = compared.join(blocks, "hub").withColumn("own", own)
+    asking = rest.filter("NOT linked").select("hub", F.col("own").alias("i"), every.alias("j"), "doc_id", F.lit(True).alias("asked"))
+    asked = rest.join(rest.filter("NOT linked").select("hub", F.col("own").alias("i")).distinct(), "hub").select("hub", "i", F.col("own").alias("j"), "doc_id", F.lit(False).alias("asked"))
+    cells = work.keep(asking.union(asked).groupBy("hub", "i", "j", "doc_id").agg(F.max("asked").alias("asked")), "cells")
+    tasks = max(1, -(-cells.count() // BLOCK))
+    dealt = cells.join(sets, "doc_id").withColumn("task", F.pmod(F.xxhash64("hub", "i", "j"), F.lit(tasks)))
+    return links.union(dealt.groupBy("task").applyInPandas(_compare_blocks(percent), "a long, b long"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -160,7 +186,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     single = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     entries = table_entries(single)
     hubs = work.keep(entries.groupBy("entry").agg(F.min_by("doc_id", "rank").alias("hub"), F.count("*").alias("size")).filter("size > 1").select("entry", "hub"), "hubs")
-    members = work.keep(join_checked(entries, hubs, "entry").filter("doc_id != hub").select("hub", "doc_id", "rank").distinct(), "members")
+    members = work.keep(join_checked(entries, hubs, "entry").filter("doc_id != hub").select("hub", "doc_id").distinct(), "members")
     links = confirm_links(work, docs, members, shingle_words, percent)
     groups = connected_components(work, links)
     named = classes.filter("copies > 1").join(groups, F.col("first_id") == F.col("node"), "left").select(*same, F.coalesce("component", "first_id").alias("of_copies"))
