@@ -290,20 +290,25 @@ def churn_risk_tiers(transactions: DataFrame, customers: DataFrame, as_of: date,
 # Distinct counts below this estimate are recounted exactly in the approximate reports.
 EXACT_BELOW = 200
 APPROX_RSD = 0.01
+BROADCAST_GROUPS = 100_000
 
 
 def _exact_small_groups(rows: DataFrame, approx: DataFrame, key: str, targets: list[str]) -> DataFrame:
-    """Exact distinct counts for the groups whose estimate is small, keyed by ``_key``.
+    """Exact distinct counts where an estimate is small, keyed by ``_key``; NULL for a column whose estimate is not.
 
-    Only rows of those groups are aggregated again; the group list is one
-    row per group, so Spark broadcasts it when small and shuffles it otherwise.
+    Each column is decided by its own estimate, and values of the others are
+    not counted again. The list has one row per group and is broadcast up to
+    ``BROADCAST_GROUPS``, so no raw row is shuffled on the group.
     """
-    estimates = [F.col(f"_approx_{t}") for t in targets]
-    largest = estimates[0] if len(estimates) == 1 else F.greatest(*estimates)
-    small = approx.where(largest < F.lit(EXACT_BELOW)).select(F.col(key).alias("_key"))
-    picked = rows.join(small, rows[key].eqNullSafe(small["_key"]), "left_semi")
-    return picked.groupBy(F.col(key).alias("_key")).agg(
-        *[F.count_distinct(t).alias(f"_exact_{t}") for t in targets]
+    flags = {t: F.col(f"_approx_{t}") < F.lit(EXACT_BELOW) for t in targets}
+    small = approx.select(F.col(key).alias("_key"), *[flag.alias(f"_small_{t}") for t, flag in flags.items()])
+    small = small.where(" OR ".join(f"_small_{t}" for t in targets))
+    if small.count() <= BROADCAST_GROUPS:
+        small = F.broadcast(small)
+    picked = rows.join(small, rows[key].eqNullSafe(small["_key"]))
+    return picked.groupBy("_key").agg(
+        *[F.when(F.bool_or(f"_small_{t}"), F.count_distinct(F.when(F.col(f"_small_{t}"), F.col(t)))).alias(f"_exact_{t}")
+          for t in targets]
     )
 
 

@@ -19,7 +19,7 @@ from cardscope.operators import rfm
 from cardscope.operators import transactions as tx_ops
 from cardscope.session import checkpoint_dir, output_root
 from cardscope.sources import csv_io, table_store
-from cardscope.sources.schema_check import check_sources, require_valid
+from cardscope.sources.schema_check import check_sources, require_columns, require_valid
 from cardscope.sources.tables import read_source
 
 PROCESSED_TABLES = ["transactions_processed", "customers_enhanced", "campaigns_summary"]
@@ -43,40 +43,43 @@ def _processed(spark, source_dir, as_of, root):
     sources = {name: read_source(spark, source_dir, name) for name in schemas.SOURCE_SCHEMAS}
     tp = tx_ops.transactions_processed(sources["card_transactions"], as_of)
     cs = camp.campaigns_summary(sources["marketing_campaigns"], as_of)
-    first = dict(_write_all({"transactions_processed": tp, "campaigns_summary": cs}, root, lambda name: name))
+    first = dict(_write_all({"transactions_processed": tp, "campaigns_summary": cs}, root, lambda name: name, as_of))
     # Customer measures are aggregated from the stored processed rows, not by filtering the raw table again.
     stored_tp = read_processed(spark, root, "transactions_processed")
     ce = cust_ops.customers_enhanced(sources["customer_master"], stored_tp, as_of)
     return [
         ("transactions_processed", first["transactions_processed"]),
-        ("customers_enhanced", table_store.write_table(ce, root, "customers_enhanced")),
+        ("customers_enhanced", table_store.write_table(ce, root, "customers_enhanced", as_of=as_of)),
         ("campaigns_summary", first["campaigns_summary"]),
     ]
 
 
 def run_card_etl(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
                  output_dir: str | None = None) -> DataFrame:
-    """Check the sources, then write the three processed tables for ``as_of``.
+    """Check the sources' columns, then write the three processed tables for ``as_of``.
 
     Each table is written as a new version and published only when
     complete, so readers never see a half-written table and a rerun after a
     stop ends with the same tables. Returns rows written per table.
     """
-    require_valid(check_sources(spark, source_dir))
+    require_columns(spark, source_dir)
     root = output_root(spark, output_dir)
     return spark.createDataFrame(_processed(spark, source_dir, as_of, root), COUNT_SCHEMA)
 
 
-def read_processed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored processed table conformed to its declared schema; raises naming a missing table."""
-    return schemas.conform(table_store.read_table(spark, root, name), schemas.PROCESSED_SCHEMAS[name])
+def read_processed(spark: SparkSession, root: str, name: str, as_of: date | None = None) -> DataFrame:
+    """A stored processed table conformed to its declared schema.
+
+    Raises naming a table that is missing, or that was stored for another date than ``as_of``.
+    """
+    return schemas.conform(table_store.read_table(spark, root, name, as_of), schemas.PROCESSED_SCHEMAS[name])
 
 
 # Stored results written at the same time by one batch; each is a separate Spark job.
 CONCURRENT_WRITES = 4
 
 
-def _write_all(frames: dict[str, DataFrame], root: str, table_name) -> list[tuple[str, int]]:
+def _write_all(frames: dict[str, DataFrame], root: str, table_name, as_of: date | None = None) -> list[tuple[str, int]]:
     """Write each frame as its own stored table, several at once; returns [(name, rows)] in input order.
 
     The results are small aggregates, so one job alone leaves most
@@ -84,7 +87,7 @@ def _write_all(frames: dict[str, DataFrame], root: str, table_name) -> list[tupl
     threads side by side. Tables are separate folders with separate logs.
     """
     with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        counts = pool.map(lambda item: table_store.write_table(item[1], root, table_name(item[0])), frames.items())
+        counts = pool.map(lambda item: table_store.write_table(item[1], root, table_name(item[0]), as_of=as_of), frames.items())
         return list(zip(frames, counts))
 
 
@@ -125,18 +128,18 @@ PROFILES = ["table_counts", "monthly_performance", "segment_profile", "category_
             "clv_quartiles", "key_insights"]
 
 
-def _load_processed(spark, root) -> dict[str, DataFrame]:
-    return {name: read_processed(spark, root, name) for name in PROCESSED_TABLES}
+def _load_processed(spark, root, as_of) -> dict[str, DataFrame]:
+    return {name: read_processed(spark, root, name, as_of) for name in PROCESSED_TABLES}
 
 
 def portfolio_profile_run(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
                           output_dir: str | None = None) -> DataFrame:
     """Load the stored processed tables and store the seven portfolio profiles.
 
-    Fails with a message naming a processed table that was never written.
+    Fails with a message naming a processed table that was never written, or was written for another ``as_of``.
     """
     root = output_root(spark, output_dir)
-    t = _load_processed(spark, root)
+    t = _load_processed(spark, root, as_of)
     tp, ce, cs = t["transactions_processed"], t["customers_enhanced"], t["campaigns_summary"]
     frames = {
         "table_counts": prof.table_counts(tp, ce, cs),
@@ -161,11 +164,11 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: date = config
                       output_dir: str | None = None) -> DataFrame:
     """Recompute and store the fifteen dashboard views from the stored processed tables and saved model.
 
-    The model is read, never retrained. Returns one row per customer with
+    Fails when a processed table was written for another ``as_of``. The model is read, never retrained. Returns one row per customer with
     segment, spend, recency, RFM code and category, churn probability and band.
     """
     root = output_root(spark, output_dir)
-    t = _load_processed(spark, root)
+    t = _load_processed(spark, root, as_of)
     bundle = load_current_bundle(spark, root)
     ce, cs = t["customers_enhanced"], t["campaigns_summary"]
     scores = bundle.score(ce)

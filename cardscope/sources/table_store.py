@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,16 @@ LOG_SCHEMA = T.StructType(
         # Set by streaming merges: the micro-batch and the stream checkpoint that produced the version.
         T.StructField("batch_id", T.LongType()),
         T.StructField("stream", T.StringType()),
+        # Report date that the table was computed for, where it has one.
+        T.StructField("as_of", T.DateType()),
     ]
 )
 
 
+class OtherDateError(ValueError):
+    """A stored table was computed for another report date."""
+
+
 class MissingTableError(FileNotFoundError):
     """A stored table has no published version."""
 
@@ -59,9 +66,9 @@ def new_version_path(root: str, name: str) -> tuple[int, str]:
 
 
 def publish(spark: SparkSession, root: str, name: str, version: int, path: str, row_count: int,
-            batch_id: int | None = None, stream: str | None = None) -> None:
+            batch_id: int | None = None, stream: str | None = None, as_of: date | None = None) -> None:
     """Make a fully written version folder the current one by appending its log entry."""
-    entry = spark.createDataFrame([(version, path, int(row_count), batch_id, stream)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, path, int(row_count), batch_id, stream, as_of)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_log_path(root, name))
 
 
@@ -79,6 +86,7 @@ def write_table(
     row_count: int | None = None,
     batch_id: int | None = None,
     stream: str | None = None,
+    as_of: date | None = None,
 ) -> int:
     """Write ``df`` as a new version of table ``name`` and publish it.
 
@@ -93,15 +101,17 @@ def write_table(
     writer.parquet(path)
     if row_count is None:
         row_count = spark.read.parquet(path).count()
-    publish(spark, root, name, version, path, row_count, batch_id, stream)
+    publish(spark, root, name, version, path, row_count, batch_id, stream, as_of)
     return int(row_count)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Newest published version of table ``name``; raises naming it when absent."""
+def read_table(spark: SparkSession, root: str, name: str, as_of: date | None = None) -> DataFrame:
+    """Newest published version of table ``name``; raises naming it when absent or, with ``as_of``, of another date."""
     entry = latest_entry(spark, root, name)
     if entry is None:
         raise MissingTableError(f"stored table {name!r} not found under {root}")
+    if as_of is not None and entry["as_of"] != as_of:
+        raise OtherDateError(f"stored table {name!r} under {root} is for {entry['as_of']}, not {as_of}")
     return spark.read.parquet(entry["path"])
 
 

@@ -239,10 +239,10 @@ def streaming_campaign_rollup(spark: SparkSession, landing_dir: str, output_dir:
 CHURN_RISK = "stream_churn_risk"
 
 
-def _risk_partials(batch: DataFrame, active: DataFrame, as_of: date) -> DataFrame:
+def _risk_partials(batch: DataFrame, active: DataFrame) -> DataFrame:
     rows = batch.where(
         (F.col("transaction_status") == F.lit(config.APPROVED)) & F.col("customer_id").isNotNull()
-        & (F.col("transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS))
+        & F.col("transaction_date").isNotNull()
     )
     latest = rows.groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction_date"))
     return latest.join(active, "customer_id", "left_semi")
@@ -254,7 +254,9 @@ def _risk_combine(current, batch):
 
 
 def read_churn_risk(spark: SparkSession, root: str, as_of: date) -> DataFrame:
+    """Tiers for any ``as_of``: dates are stored without a window and those outside it are left out here."""
     t = table_store.read_table(spark, root, CHURN_RISK)
+    t = t.where(F.col("last_transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS))
     days = F.datediff(F.lit(as_of), F.col("last_transaction_date"))
     return t.select("customer_id", "last_transaction_date", days.alias("days_since")).withColumn(
         "churn_risk_category", recency_risk_tier("days_since")
@@ -275,7 +277,7 @@ def streaming_churn_risk_tiers(spark: SparkSession, source_dir: str, landing_dir
     ).select("customer_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, root, CHURN_RISK, ckpt, batch_id, _risk_partials(batch, active, as_of), _risk_combine)
+        merge_batch(spark, root, CHURN_RISK, ckpt, batch_id, _risk_partials(batch, active), _risk_combine)
 
     run_to_end(file_stream(spark, landing_dir, "card_transactions", max_files_per_trigger), ckpt, handle)
     return read_churn_risk(spark, root, as_of)

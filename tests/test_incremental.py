@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
 from cardscope.plans import jobs
 from cardscope.plans.incremental import incremental_card_etl
 from cardscope.sources import csv_io
+from cardscope.sources.table_store import OtherDateError
 
 
 def _tables(spark, root):
@@ -29,3 +34,35 @@ def test_sequence_of_runs_equals_full_run(spark, odd_dir, out_dir):
     again = {r["table_name"]: r["rows_changed"] for r in incremental_card_etl(spark, odd_dir, output_dir=inc).collect()}
     assert again == {"transactions_processed": 0, "customers_enhanced": 0, "campaigns_summary": 0}
     assert _tables(spark, inc) == _tables(spark, full)
+
+
+def test_late_boundary_rows_and_an_earlier_date_lose_nothing(spark, odd_dir, out_dir):
+    source, full, inc = f"{out_dir}/source", f"{out_dir}/full", f"{out_dir}/inc"
+    for name in ("customer_master", "marketing_campaigns"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{source}/{name}.parquet")
+    tx = spark.read.parquet(f"{odd_dir}/card_transactions.parquet").where("created_timestamp < '2025-06-01'")
+    newest = tx.agg(F.max("created_timestamp")).first()[0]
+    # Made-up arrivals: copies of stored rows without a timestamp, and with exactly the newest one.
+    late = tx.where("transaction_status = 'APPROVED' AND transaction_date > '2025-01-01'").limit(40)
+    path = f"{source}/card_transactions.parquet"
+    tx.write.parquet(path)
+    incremental_card_etl(spark, source, as_of=date(2025, 5, 31), output_dir=inc).collect()
+    late.withColumn("created_timestamp", F.lit(None).cast("timestamp_ntz")).write.mode("append").parquet(path)
+    late.withColumn("created_timestamp", F.lit(newest)).write.mode("append").parquet(path)
+    for as_of in (date(2025, 6, 30), date(2025, 3, 31)):
+        incremental_card_etl(spark, source, as_of=as_of, output_dir=inc).collect()
+        jobs.run_card_etl(spark, source, as_of=as_of, output_dir=full).collect()
+        assert _tables(spark, inc) == _tables(spark, full)
+
+
+def test_stored_tables_are_refused_for_another_date(spark, sf0001, out_dir):
+    jobs.run_card_etl(spark, sf0001, as_of=date(2025, 3, 31), output_dir=out_dir).collect()
+    with pytest.raises(OtherDateError, match="transactions_processed"):
+        jobs.portfolio_profile_run(spark, sf0001, output_dir=out_dir)
+    assert jobs.portfolio_profile_run(spark, sf0001, as_of=date(2025, 3, 31), output_dir=out_dir).count() == 7
+
+
+def test_csv_written_by_pandas_may_hold_inf(spark, out_dir):
+    pd.DataFrame({"id": [1, 2, 3], "roi": [float("inf"), -float("inf"), 0.5]}).to_csv(f"{out_dir}/made_up.csv", index=False)
+    rows = csv_io.read_csv(spark, f"{out_dir}/made_up.csv", "id long, roi double").orderBy("id").collect()
+    assert [r["roi"] for r in rows] == [float("inf"), -float("inf"), 0.5]
