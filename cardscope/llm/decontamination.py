@@ -19,8 +19,9 @@ from cardscope.llm.store import Workspace, join_checked
 #: Words in a window, and the part of an item's words that matching windows must cover.
 WINDOW = 6
 LEAST_COVERED = 0.5
-#: Part of the item's repeated values that must be replaced alike.
-LEAST_CONSISTENT = 0.8
+#: Distinct values behind the item's placeholders, as a part of the distinct pairs of old and new values: 1 if each
+#: old value always stands for the same new one.
+LEAST_CONSISTENT = 0.9
 
 _NUMBER, _UNIT, _NAME = "‹num›", "‹unit›", "‹name›"
 _UNITS = (

@@ -120,8 +120,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     anything = sample_ids(docs, SAMPLE).withColumn("good", F.lit(False))
     # At most 2 * SAMPLE ids are broadcast, and as many short rows come back.
     rows = _measured(docs.select("doc_id", "text").join(F.broadcast(good.union(anything)), "doc_id")).toArrow()
-    values = np.array(rows["measures"].to_pylist(), float).reshape(rows.num_rows, -1)
-    if not rows.num_rows:
+    if rows.num_rows:
+        values = np.array(rows["measures"].to_pylist(), float)
+    else:
         values = measures(Texts(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
     marked = rows["good"].to_numpy().astype(bool)
     return fit_rows(values[marked], values[~marked], float(prior))
