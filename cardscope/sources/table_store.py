@@ -27,6 +27,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("stream", T.StringType()),
         # Report date that the table was computed for, where it has one.
         T.StructField("as_of", T.DateType()),
+        # Folders that make up the table together, where it has more than one.
+        T.StructField("segments", T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("level", T.IntegerType())]))),
     ]
 )
 
@@ -66,9 +68,10 @@ def new_version_path(root: str, name: str) -> tuple[int, str]:
 
 
 def publish(spark: SparkSession, root: str, name: str, version: int, path: str, row_count: int,
-            batch_id: int | None = None, stream: str | None = None, as_of: date | None = None) -> None:
+            batch_id: int | None = None, stream: str | None = None, as_of: date | None = None,
+            segments: list[tuple[str, int]] | None = None) -> None:
     """Make a fully written version folder the current one by appending its log entry."""
-    entry = spark.createDataFrame([(version, path, int(row_count), batch_id, stream, as_of)], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, path, int(row_count), batch_id, stream, as_of, segments)], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").json(_log_path(root, name))
 
 
@@ -84,8 +87,6 @@ def write_table(
     name: str,
     partition_by: list[str] | None = None,
     row_count: int | None = None,
-    batch_id: int | None = None,
-    stream: str | None = None,
     as_of: date | None = None,
 ) -> int:
     """Write ``df`` as a new version of table ``name`` and publish it.
@@ -101,7 +102,7 @@ def write_table(
     writer.parquet(path)
     if row_count is None:
         row_count = spark.read.parquet(path).count()
-    publish(spark, root, name, version, path, row_count, batch_id, stream, as_of)
+    publish(spark, root, name, version, path, row_count, as_of=as_of)
     return int(row_count)
 
 

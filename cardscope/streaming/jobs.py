@@ -1,4 +1,9 @@
-"""The four streaming jobs: monthly spend, customer features, campaign rollup, churn-risk tiers."""
+"""The four streaming jobs: monthly spend, customer features, campaign rollup, churn-risk tiers.
+
+Each job turns a micro-batch into partial aggregates and adds them to a stored
+table. No state is kept inside the stream, so rows count in full however late
+they come, and a stop at any point neither loses nor repeats a batch.
+"""
 
 from __future__ import annotations
 
@@ -15,112 +20,62 @@ from cardscope.operators.campaigns import CAMPAIGN_KEYS
 from cardscope.session import output_root
 from cardscope.sources import table_store
 from cardscope.sources.tables import read_source
-from cardscope.streaming.merge import file_stream, merge_batch, run_to_end
-
-# Rows arrive at most this many days after their transaction date.
-MAX_LATENESS_DAYS = 45
+from cardscope.streaming.merge import Merge, add_batch, file_stream, read_merged, run_to_end
 
 
-def _paths(spark, output_dir, name, landing_dir):
-    """Output folder and the stream checkpoint, one per job and landing folder."""
-    root = output_root(spark, output_dir)
+def _run(spark: SparkSession, landing_dir: str, source: str, root: str, name: str, max_files_per_trigger: int,
+         partials: Merge, merge: Merge) -> None:
+    """Add all files that have arrived in ``landing_dir`` to table ``name``; progress is kept per landing folder."""
     tag = hashlib.md5(landing_dir.encode("utf-8")).hexdigest()[:12]
-    return root, f"{root}/streams/{name}/{tag}/checkpoint"
-
-
-def _outer(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of the stored rows (``a_`` columns) and the batch partials (``b_``) on ``keys``."""
-    b = batch.select(*keys, *[F.col(c).alias(f"b_{c}") for c in batch.columns if c not in keys])
-    a = current.select(*keys, *[F.col(c).alias(f"a_{c}") for c in current.columns if c not in keys])
-    return a.join(b, keys, "full")
-
-
-def _add(col: str, zero) -> F.Column:
-    return F.coalesce(F.col(f"a_{col}"), F.lit(zero)) + F.coalesce(F.col(f"b_{col}"), F.lit(zero))
-
-
-def _pick(col: str, fn) -> F.Column:
-    return fn(F.col(f"a_{col}"), F.col(f"b_{col}"))
+    progress = f"{root}/streams/{name}/{tag}/progress"
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_batch(root, name, progress, batch_id, partials(batch), merge)
 
-def _least(a, b):
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.least(a, b))
+    run_to_end(file_stream(spark, landing_dir, source, max_files_per_trigger), progress, handle)
 
 
-def _greatest(a, b):
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(F.greatest(a, b))
+def _money(col: str) -> F.Column:
+    return F.sum(col).cast("decimal(38,2)")
 
 
 # --- monthly approved spend ------------------------------------------------------------
 
 MONTHLY = "stream_monthly_spend"
-
-
-def monthly_deltas(stream: DataFrame, lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
-    """Per-row deltas: every approved dated row adds one row and its amount; the first row of each
-    (month, customer) pair adds one active customer.
-
-    First sightings come from Spark's stateful deduplication on (month,
-    customer). Its watermark is on the month start, so it must cover the
-    lateness plus the length of a month; a month's pairs are forgotten once
-    no row can still arrive for it.
-    """
-    rows = stream.where(
-        (F.col("transaction_status") == F.lit(config.APPROVED)) & F.col("transaction_date").isNotNull()
-    ).withColumn("month_ts", F.to_timestamp(month_start("transaction_date")))
-    raw = rows.select(
-        "month_ts", F.lit(1).alias("rows"), F.lit(0).alias("new_customers"), "transaction_amount"
-    )
-    firsts = (
-        rows.where(F.col("customer_id").isNotNull())
-        .withWatermark("month_ts", f"{lateness_days + 32} days")
-        .dropDuplicates(["month_ts", "customer_id"])
-        .select("month_ts", F.lit(0).alias("rows"), F.lit(1).alias("new_customers"),
-                F.lit(None).cast("decimal(18,2)").alias("transaction_amount"))
-    )
-    return raw.unionByName(firsts)
+MONTH_CUSTOMERS = "stream_month_customers"
 
 
 def _monthly_partials(batch: DataFrame) -> DataFrame:
-    return batch.groupBy(F.to_date("month_ts").alias("month")).agg(
-        F.sum("rows").cast("long").alias("transaction_count"),
-        F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
-        F.count("transaction_amount").alias("n_amount"),
-        F.sum("new_customers").cast("long").alias("active_customers"),
+    rows = batch.where(
+        (F.col("transaction_status") == F.lit(config.APPROVED)) & F.col("transaction_date").isNotNull()
     )
-
-
-def _monthly_combine(current, batch):
-    j = _outer(current, batch, ["month"])
-    return j.select(
-        "month",
-        _add("transaction_count", 0).alias("transaction_count"),
-        _add("spend", 0).cast("decimal(38,2)").alias("spend"),
-        _add("n_amount", 0).alias("n_amount"),
-        _add("active_customers", 0).alias("active_customers"),
+    return rows.groupBy(month_start("transaction_date").alias("month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("transaction_count"), _money("transaction_amount").alias("spend")
     )
 
 
-def read_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
-    t = table_store.read_table(spark, root, MONTHLY)
-    return t.select(
-        "month", "transaction_count",
-        F.when(F.col("n_amount") > 0, F.col("spend").cast("double")).alias("total_spend"),
-        "active_customers",
+def _monthly_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("month", "customer_id").agg(
+        F.sum("transaction_count").alias("transaction_count"), _money("spend").alias("spend")
     )
 
 
 def streaming_monthly_spend(spark: SparkSession, landing_dir: str, output_dir: str | None = None,
-                            max_files_per_trigger: int = 1, lateness_days: int = MAX_LATENESS_DAYS) -> DataFrame:
-    """Keep monthly approved spend, row counts and distinct customers current from a transaction stream."""
-    root, ckpt = _paths(spark, output_dir, MONTHLY, landing_dir)
+                            max_files_per_trigger: int = 1) -> DataFrame:
+    """Keep monthly approved spend, row counts and distinct customers current from a transaction stream.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, root, MONTHLY, ckpt, batch_id, _monthly_partials(batch), _monthly_combine)
-
-    run_to_end(monthly_deltas(file_stream(spark, landing_dir, "card_transactions", max_files_per_trigger),
-                              lateness_days), ckpt, handle)
-    return read_monthly_spend(spark, root)
+    Counts and spend are kept per month and customer, so distinct customers
+    stay exact for any order of arrival; the stored monthly table follows from them.
+    """
+    root = output_root(spark, output_dir)
+    _run(spark, landing_dir, "card_transactions", root, MONTH_CUSTOMERS, max_files_per_trigger, _monthly_partials, _monthly_merge)
+    months = read_merged(spark, root, MONTH_CUSTOMERS, _monthly_merge).groupBy("month").agg(
+        F.sum("transaction_count").alias("transaction_count"),
+        _money("spend").cast("double").alias("total_spend"),
+        F.count("customer_id").alias("active_customers"),
+    )
+    table_store.write_table(months, root, MONTHLY)
+    return table_store.read_table(spark, root, MONTHLY)
 
 
 # --- per-customer running features ---------------------------------------------------------
@@ -131,7 +86,7 @@ CUSTOMER_FEATURES = "stream_customer_features"
 def _customer_partials(batch: DataFrame) -> DataFrame:
     rows = batch.where((F.col("transaction_status") == F.lit(config.APPROVED)) & F.col("customer_id").isNotNull())
     return rows.groupBy("customer_id").agg(
-        F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("decimal(38,2)").alias("spend"),
+        _money("transaction_amount").alias("spend"),
         F.count("transaction_amount").alias("transaction_count"),
         F.min("transaction_date").alias("first_transaction"),
         F.max("transaction_date").alias("last_transaction"),
@@ -139,26 +94,13 @@ def _customer_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def _customer_combine(current, batch):
-    j = _outer(current, batch, ["customer_id"])
-    cats = _pick("categories",
-                 lambda a, b: F.array_union(F.coalesce(a, F.array().cast("array<string>")),
-                                            F.coalesce(b, F.array().cast("array<string>"))))
-    return j.select(
-        "customer_id",
-        _add("spend", 0).cast("decimal(38,2)").alias("spend"),
-        _add("transaction_count", 0).alias("transaction_count"),
-        _pick("first_transaction", _least).alias("first_transaction"),
-        _pick("last_transaction", _greatest).alias("last_transaction"),
-        cats.alias("categories"),
-    )
-
-
-def read_customer_features(spark: SparkSession, root: str) -> DataFrame:
-    t = table_store.read_table(spark, root, CUSTOMER_FEATURES)
-    return t.select(
-        "customer_id", F.col("spend").cast("double").alias("total_spend"), "transaction_count",
-        "first_transaction", "last_transaction", F.size("categories").cast("long").alias("unique_categories"),
+def _customer_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("customer_id").agg(
+        _money("spend").alias("spend"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.min("first_transaction").alias("first_transaction"),
+        F.max("last_transaction").alias("last_transaction"),
+        F.array_distinct(F.flatten(F.collect_list("categories"))).alias("categories"),
     )
 
 
@@ -169,13 +111,12 @@ def streaming_customer_features_upsert(spark: SparkSession, landing_dir: str, ou
     A customer's categories are kept as a set of distinct texts (bounded by
     the category list), so the distinct count stays exact across batches.
     """
-    root, ckpt = _paths(spark, output_dir, CUSTOMER_FEATURES, landing_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, root, CUSTOMER_FEATURES, ckpt, batch_id, _customer_partials(batch), _customer_combine)
-
-    run_to_end(file_stream(spark, landing_dir, "card_transactions", max_files_per_trigger), ckpt, handle)
-    return read_customer_features(spark, root)
+    root = output_root(spark, output_dir)
+    _run(spark, landing_dir, "card_transactions", root, CUSTOMER_FEATURES, max_files_per_trigger, _customer_partials, _customer_merge)
+    return read_merged(spark, root, CUSTOMER_FEATURES, _customer_merge).select(
+        "customer_id", F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("total_spend"), "transaction_count",
+        "first_transaction", "last_transaction", F.size("categories").cast("long").alias("unique_categories"),
+    )
 
 
 # --- campaign rollup ---------------------------------------------------------------------------
@@ -191,30 +132,18 @@ def _campaign_partials(batch: DataFrame) -> DataFrame:
                    cost.alias("cost"))
     return keyed.groupBy(*CAMPAIGN_KEYS).agg(
         F.count("customer_id").alias("total_customers"),
-        F.coalesce(F.sum("response_flag"), F.lit(0)).cast("long").alias("responses"),
-        F.coalesce(F.sum("conversion_flag"), F.lit(0)).cast("long").alias("conversions"),
+        F.sum("response_flag").cast("long").alias("responses"),
+        F.sum("conversion_flag").cast("long").alias("conversions"),
         F.min(F.when(cost.isNotNull(), key)).alias("cost_key"),
-        F.coalesce(F.sum("revenue_generated"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-    )
-
-
-def _campaign_combine(current, batch):
-    j = _outer(current, batch, CAMPAIGN_KEYS)
-    return j.select(
-        *CAMPAIGN_KEYS,
-        _add("total_customers", 0).alias("total_customers"),
-        _add("responses", 0).alias("responses"),
-        _add("conversions", 0).alias("conversions"),
-        _pick("cost_key", _least).alias("cost_key"),
-        _add("revenue", 0).cast("decimal(38,2)").alias("revenue"),
+        _money("revenue_generated").alias("revenue"),
     )
 
 
-def read_campaign_rollup(spark: SparkSession, root: str) -> DataFrame:
-    t = table_store.read_table(spark, root, CAMPAIGNS)
-    return t.select(
-        *CAMPAIGN_KEYS, "total_customers", "responses", "conversions",
-        F.col("cost_key.cost").cast("double").alias("campaign_cost"), F.col("revenue").cast("double").alias("revenue"),
+def _campaign_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*CAMPAIGN_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("total_customers", "responses", "conversions")],
+        F.min("cost_key").alias("cost_key"),
+        _money("revenue").alias("revenue"),
     )
 
 
@@ -225,13 +154,14 @@ def streaming_campaign_rollup(spark: SparkSession, landing_dir: str, output_dir:
     The campaign cost is kept as the smallest (missing id, id, cost) key seen,
     so the cost of the lowest customer_id wins whatever the arrival order.
     """
-    root, ckpt = _paths(spark, output_dir, CAMPAIGNS, landing_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, root, CAMPAIGNS, ckpt, batch_id, _campaign_partials(batch), _campaign_combine)
-
-    run_to_end(file_stream(spark, landing_dir, "marketing_campaigns", max_files_per_trigger), ckpt, handle)
-    return read_campaign_rollup(spark, root)
+    root = output_root(spark, output_dir)
+    _run(spark, landing_dir, "marketing_campaigns", root, CAMPAIGNS, max_files_per_trigger, _campaign_partials, _campaign_merge)
+    return read_merged(spark, root, CAMPAIGNS, _campaign_merge).select(
+        *CAMPAIGN_KEYS, "total_customers",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("responses", "conversions")],
+        F.col("cost_key.cost").cast("double").alias("campaign_cost"),
+        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
 
 
 # --- churn-risk tiers --------------------------------------------------------------------------
@@ -239,28 +169,16 @@ def streaming_campaign_rollup(spark: SparkSession, landing_dir: str, output_dir:
 CHURN_RISK = "stream_churn_risk"
 
 
-def _risk_partials(batch: DataFrame, active: DataFrame) -> DataFrame:
+def _risk_partials(batch: DataFrame) -> DataFrame:
     rows = batch.where(
         (F.col("transaction_status") == F.lit(config.APPROVED)) & F.col("customer_id").isNotNull()
         & F.col("transaction_date").isNotNull()
     )
-    latest = rows.groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction_date"))
-    return latest.join(active, "customer_id", "left_semi")
-
-
-def _risk_combine(current, batch):
-    j = _outer(current, batch, ["customer_id"])
-    return j.select("customer_id", _pick("last_transaction_date", _greatest).alias("last_transaction_date"))
+    return rows.groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction_date"))
 
 
-def read_churn_risk(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    """Tiers for any ``as_of``: dates are stored without a window and those outside it are left out here."""
-    t = table_store.read_table(spark, root, CHURN_RISK)
-    t = t.where(F.col("last_transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS))
-    days = F.datediff(F.lit(as_of), F.col("last_transaction_date"))
-    return t.select("customer_id", "last_transaction_date", days.alias("days_since")).withColumn(
-        "churn_risk_category", recency_risk_tier("days_since")
-    )
+def _risk_merge(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("customer_id").agg(F.max("last_transaction_date").alias("last_transaction_date"))
 
 
 def streaming_churn_risk_tiers(spark: SparkSession, source_dir: str, landing_dir: str,
@@ -268,16 +186,17 @@ def streaming_churn_risk_tiers(spark: SparkSession, source_dir: str, landing_dir
                                max_files_per_trigger: int = 1) -> DataFrame:
     """Keep each active customer's latest approved date, days since it and risk tier current.
 
-    The customer table is a fixed input read once; a late row can only move
-    a customer's latest date forward.
+    Dates are stored for all customers and without a window; the present customer
+    table and the window of ``as_of`` are applied on reading. A late row can
+    only move a customer's latest date forward.
     """
-    root, ckpt = _paths(spark, output_dir, CHURN_RISK, landing_dir)
-    active = read_source(spark, source_dir, "customer_master").where(
-        F.col("status") == F.lit(config.ACTIVE)
-    ).select("customer_id")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(spark, root, CHURN_RISK, ckpt, batch_id, _risk_partials(batch, active), _risk_combine)
-
-    run_to_end(file_stream(spark, landing_dir, "card_transactions", max_files_per_trigger), ckpt, handle)
-    return read_churn_risk(spark, root, as_of)
+    root = output_root(spark, output_dir)
+    _run(spark, landing_dir, "card_transactions", root, CHURN_RISK, max_files_per_trigger, _risk_partials, _risk_merge)
+    active = read_source(spark, source_dir, "customer_master").where(F.col("status") == F.lit(config.ACTIVE))
+    latest = read_merged(spark, root, CHURN_RISK, _risk_merge).where(
+        F.col("last_transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS)
+    ).join(active.select("customer_id"), "customer_id", "left_semi")
+    days = F.datediff(F.lit(as_of), F.col("last_transaction_date"))
+    return latest.select("customer_id", "last_transaction_date", days.alias("days_since")).withColumn(
+        "churn_risk_category", recency_risk_tier("days_since")
+    )

@@ -1,4 +1,12 @@
-"""Idempotent merge of micro-batch partials into a versioned stored table."""
+"""Stored tables that grow by the partial aggregates of a stream's micro-batches.
+
+Every micro-batch writes its partials as a new segment. One log entry then
+publishes the batch's id together with the list of live segments, so a batch
+is either fully in the table or not at all. Once ``FAN`` segments of one level
+have come together they are merged into one of the next level: a row is
+rewritten once per level, not once per micro-batch. Readers merge the live
+segments, of which each level has fewer than ``FAN``.
+"""
 
 from __future__ import annotations
 
@@ -10,32 +18,48 @@ from pyspark.sql.streaming import StreamingQuery
 from cardscope import schemas
 from cardscope.sources import table_store
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Aggregates partials that share a key into one row with the same columns.
+Merge = Callable[[DataFrame], DataFrame]
+
+FAN = 8
 
 
-def merge_batch(spark: SparkSession, root: str, name: str, stream: str, batch_id: int,
-                partials: DataFrame, combine: Combine) -> bool:
-    """Merge one micro-batch's partial aggregates into table ``name``.
+def add_batch(root: str, name: str, stream: str, batch_id: int, partials: DataFrame, merge: Merge) -> bool:
+    """Add one micro-batch's partial aggregates to table ``name``.
 
-    ``stream`` identifies the stream (its checkpoint folder). Returns False,
-    changing nothing, when the table already holds this batch of this
-    stream (a replay after a restart). The merged table is written as a new
-    version and published with the batch id in one step.
+    ``stream`` identifies the stream (its checkpoint folder); a table starts
+    anew with the first batch of another stream. Returns False, changing
+    nothing, when the table already holds this batch (a replay after a restart).
     """
+    spark = partials.sparkSession
     entry = table_store.latest_entry(spark, root, name)
-    same_stream = entry is not None and entry["stream"] == stream
-    if same_stream and entry["batch_id"] is not None and entry["batch_id"] >= batch_id:
-        return False
-    if same_stream:
-        current = spark.read.parquet(entry["path"])
-    else:
-        # First batch of this stream: earlier versions belong to another stream and are not merged.
-        current = spark.createDataFrame([], partials.schema)
-    merged = combine(current, partials)
-    table_store.write_table(merged, root, name, batch_id=batch_id, stream=stream)
+    live = []
+    if entry is not None and entry["stream"] == stream:
+        if entry["batch_id"] >= batch_id:
+            return False
+        live = [(s["path"], s["level"]) for s in entry["segments"]]
+    level, absorbed = 0, []
+    while len(same := [path for path, at in live if at == level]) == FAN - 1:
+        absorbed += same
+        level += 1
+    if absorbed:
+        partials = merge(partials.unionByName(spark.read.schema(partials.schema).parquet(*absorbed)))
+    version, path = table_store.new_version_path(root, name)
+    partials.write.parquet(path)
+    live = [(p, at) for p, at in live if p not in absorbed] + [(path, level)]
+    rows = spark.read.parquet(path).count()
+    table_store.publish(spark, root, name, version, path, rows, batch_id, stream, segments=live)
     return True
 
 
+def read_merged(spark: SparkSession, root: str, name: str, merge: Merge) -> DataFrame:
+    """All batches of table ``name`` merged into one row per key."""
+    entry = table_store.latest_entry(spark, root, name)
+    if entry is None:
+        raise table_store.MissingTableError(f"stored table {name!r} not found under {root}")
+    return merge(spark.read.parquet(*[s["path"] for s in entry["segments"]]))
+
+
 def file_stream(spark: SparkSession, landing_dir: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
     """A landing folder of Parquet files of a source table, read as a stream in arrival order."""
     return (

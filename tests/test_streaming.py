@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cardscope.operators.campaigns import campaign_rollup
@@ -13,7 +14,7 @@ from cardscope.operators.reports import approved, churn_risk_customers
 from cardscope.sources import table_store
 from cardscope.sources.tables import read_source
 from cardscope.streaming import jobs
-from cardscope.streaming.merge import merge_batch
+from cardscope.streaming.merge import FAN, add_batch, read_merged
 
 
 def _pieces(df, n, order=None):
@@ -110,18 +111,51 @@ def test_churn_risk_stream_equals_batch(spark, odd_dir, odd_tx):
     _same(got, expected)
 
 
-def test_replayed_batch_is_not_applied_twice(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    part = spark.createDataFrame([(1, 5)], "k long, v long")
+def test_batches_add_up_once_each_and_segments_stay_few(spark, out_dir):
+    def merge(partials):
+        return partials.groupBy("k").agg(F.sum("v").alias("v"))
 
-    def combine(current, batch):
-        j = current.alias("a").join(batch.alias("b"), "k", "full")
-        return j.select("k", (F.coalesce("a.v", F.lit(0)) + F.coalesce("b.v", F.lit(0))).alias("v"))
+    def total():
+        return read_merged(spark, out_dir, "t", merge).collect()[0]["v"]
 
-    assert merge_batch(spark, root, "t", "s1", 0, part, combine)
-    assert not merge_batch(spark, root, "t", "s1", 0, part, combine)
-    assert merge_batch(spark, root, "t", "s1", 1, part, combine)
-    assert table_store.read_table(spark, root, "t").collect()[0]["v"] == 10
+    part = spark.createDataFrame([(1, 5)], "k long, v long")
+    for batch_id in range(FAN + 1):
+        assert add_batch(out_dir, "t", "s1", batch_id, part, merge)
+        assert not add_batch(out_dir, "t", "s1", batch_id, part, merge)
+        assert total() == 5 * (batch_id + 1)
+    assert [s["level"] for s in table_store.latest_entry(spark, out_dir, "t")["segments"]] == [1, 0]
     # A different stream starts from an empty table.
-    assert merge_batch(spark, root, "t", "s2", 0, part, combine)
-    assert table_store.read_table(spark, root, "t").collect()[0]["v"] == 5
+    assert add_batch(out_dir, "t", "s2", 0, part, merge)
+    assert total() == 5
+
+
+STREAMS = {
+    "months": lambda spark, source, landing, out: jobs.streaming_monthly_spend(spark, landing, output_dir=out),
+    "customers": lambda spark, source, landing, out: jobs.streaming_customer_features_upsert(spark, landing, output_dir=out),
+    "campaigns": lambda spark, source, landing, out: jobs.streaming_campaign_rollup(spark, landing, output_dir=out),
+    "tiers": lambda spark, source, landing, out: jobs.streaming_churn_risk_tiers(spark, source, landing, output_dir=out),
+}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stop_between_publishing_and_commit_changes_nothing(spark, odd_dir, out_dir, monkeypatch, name):
+    table = "marketing_campaigns" if name == "campaigns" else "card_transactions"
+    _land(_pieces(read_source(spark, odd_dir, table), 3), f"{out_dir}/landing")
+    expected = STREAMS[name](spark, odd_dir, f"{out_dir}/landing", f"{out_dir}/whole")
+
+    def publish_then_stop(root, table, stream, batch_id, *rest):
+        add_batch(root, table, stream, batch_id, *rest)
+        if batch_id == 1:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "add_batch", publish_then_stop)
+    with pytest.raises(StreamingQueryException):
+        STREAMS[name](spark, odd_dir, f"{out_dir}/landing", f"{out_dir}/stopped")
+    monkeypatch.undo()
+    _same(STREAMS[name](spark, odd_dir, f"{out_dir}/landing", f"{out_dir}/stopped"), expected)
+
+
+def test_months_count_late_rows_after_a_date_far_ahead(spark, odd_tx, out_dir):
+    ahead = odd_tx.where("transaction_status = 'APPROVED'").limit(1).withColumn("transaction_date", F.lit("2090-01-01").cast("date"))
+    _land([ahead, odd_tx], f"{out_dir}/landing")
+    _same(jobs.streaming_monthly_spend(spark, f"{out_dir}/landing", output_dir=out_dir), _batch_monthly(odd_tx.union(ahead)))
