@@ -17,6 +17,8 @@ from cardscope.operators import profiles as prof
 from cardscope.operators import reports as rep
 from cardscope.operators import rfm
 from cardscope.operators import transactions as tx_ops
+from cardscope.operators.quality import reconcile_transactions
+from cardscope.plans import processing
 from cardscope.session import checkpoint_dir, output_root
 from cardscope.sources import csv_io, table_store
 from cardscope.sources.schema_check import check_sources, require_columns, require_valid
@@ -75,6 +77,41 @@ def read_processed(spark: SparkSession, root: str, name: str, as_of: date | None
     return schemas.conform(table_store.read_table(spark, root, name, as_of), schemas.PROCESSED_SCHEMAS[name])
 
 
+def _stored(spark, df, name, as_of, output_dir) -> DataFrame:
+    root = output_root(spark, output_dir)
+    table_store.write_table(df, root, name, as_of=as_of)
+    return read_processed(spark, root, name, as_of)
+
+
+def store_transactions_processed(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                                 output_dir: str | None = None) -> DataFrame:
+    """Replace the stored transactions_processed table and return it as stored."""
+    return _stored(spark, processing.transactions_processed(spark, source_dir, as_of), "transactions_processed", as_of, output_dir)
+
+
+def store_customers_enhanced(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                             output_dir: str | None = None) -> DataFrame:
+    """Replace the stored customers_enhanced table and return it as stored."""
+    return _stored(spark, processing.customers_enhanced(spark, source_dir, as_of), "customers_enhanced", as_of, output_dir)
+
+
+def store_campaigns_summary(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                            output_dir: str | None = None) -> DataFrame:
+    """Replace the stored campaigns_summary table and return it as stored."""
+    return _stored(spark, processing.campaigns_summary(spark, source_dir, as_of), "campaigns_summary", as_of, output_dir)
+
+
+def etl_reconciliation(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                       output_dir: str | None = None) -> DataFrame:
+    """Compare the stored transactions_processed with the source, day by day; nothing is missing or extra after a faultless run.
+
+    Raises naming the table when it was never stored, or stored for another ``as_of``.
+    """
+    stored = read_processed(spark, output_root(spark, output_dir), "transactions_processed", as_of)
+    expected = schemas.conform(processing.transactions_processed(spark, source_dir, as_of), schemas.PROCESSED_SCHEMAS["transactions_processed"])
+    return reconcile_transactions(expected, stored)
+
+
 # Stored results written at the same time by one batch; each is a separate Spark job.
 CONCURRENT_WRITES = 4
 
@@ -213,21 +250,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, as_of: date = config
 
 def processed_csv_source(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
                          output_dir: str | None = None) -> DataFrame:
-    """Write the processed tables as headed CSV folders, read them back with declared schemas, check all three.
+    """Store the processed tables, write them as headed CSV folders, read them back with declared schemas, check all three.
 
     Returns customers_enhanced as read back. Raises when any table does not
     read back equal (rows and an order-insensitive row-hash checksum).
     """
     root = output_root(spark, output_dir)
-    sources = {name: read_source(spark, source_dir, name) for name in schemas.SOURCE_SCHEMAS}
-    tp = tx_ops.transactions_processed(sources["card_transactions"], as_of)
-    frames = {
-        "transactions_processed": tp,
-        "customers_enhanced": cust_ops.customers_enhanced(sources["customer_master"], tp, as_of),
-        "campaigns_summary": camp.campaigns_summary(sources["marketing_campaigns"], as_of),
-    }
+    _processed(spark, source_dir, as_of, root)
     back = {}
-    for name, df in frames.items():
+    for name, df in _load_processed(spark, root, as_of).items():
         path = f"{root}/csv/{name}"
         csv_io.write_csv(df, path)
         back[name] = csv_io.read_csv(spark, path, schemas.PROCESSED_SCHEMAS[name])

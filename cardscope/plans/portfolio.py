@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardscope import config
 from cardscope.operators import campaigns as camp
+from cardscope.operators import movement
 from cardscope.operators import customer360 as c360
 from cardscope.operators import dashboard as dash
 from cardscope.operators import profiles as prof
@@ -152,3 +153,15 @@ def top_campaigns(spark: SparkSession, source_dir: str, as_of: date = config.DEF
 def duplicate_transaction_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids stored on more than one row."""
     return quality.duplicate_transaction_report(read_source(spark, source_dir, "card_transactions"))
+
+
+def churn_tier_moves(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Customers per pair of churn-risk tiers at neighbouring month ends of the last year."""
+    return movement.churn_tier_moves(
+        read_source(spark, source_dir, "customer_master"), read_source(spark, source_dir, "card_transactions"), as_of
+    )
+
+
+def cohort_retention(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Retention and spend of customers by the month of their first purchase."""
+    return movement.cohort_retention(read_source(spark, source_dir, "card_transactions"), as_of)

@@ -871,3 +871,48 @@ UNION ALL
 SELECT 'weighted avg', SUM(precision * support) / (SELECT n FROM n), SUM(recall * support) / (SELECT n FROM n),
     SUM(f1 * support) / (SELECT n FROM n), (SELECT n FROM n) FROM kf
 """
+
+
+CHURN_TIER_MOVES = f"""
+WITH ends AS (SELECT last_day(CAST({AS_OF} - to_months(CAST(k AS INTEGER)) AS DATE)) AS d FROM range(0, 13) t(k)),
+latest AS (
+    SELECT d, c.customer_id, max(t.transaction_date) AS latest
+    FROM ends CROSS JOIN customer_master c
+    LEFT JOIN card_transactions t ON t.customer_id = c.customer_id AND {APPROVED}
+        AND t.transaction_date BETWEEN CAST(d - INTERVAL 12 MONTH AS DATE) AND d
+    WHERE c.status = 'ACTIVE' GROUP BY d, c.customer_id),
+tiers AS (
+    SELECT d, customer_id, CASE WHEN latest IS NULL THEN 'No Activity' WHEN d - latest > 90 THEN 'High Risk'
+        WHEN d - latest > 60 THEN 'Medium Risk' WHEN d - latest > 30 THEN 'Low Risk' ELSE 'Active' END AS tier
+    FROM latest),
+moves AS (
+    SELECT b.d AS month_end, a.tier AS from_tier, b.tier AS to_tier, count(*) AS customer_count
+    FROM tiers a JOIN tiers b ON a.customer_id = b.customer_id AND b.d = last_day(a.d + 1)
+    GROUP BY b.d, a.tier, b.tier)
+SELECT *, CAST(customer_count AS DOUBLE) * 100 / sum(customer_count) OVER (PARTITION BY month_end, from_tier) AS share_of_from_tier
+FROM moves
+"""
+
+COHORT_RETENTION = f"""
+WITH counted AS (
+    SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, transaction_amount
+    FROM card_transactions WHERE {APPROVED} AND customer_id IS NOT NULL AND transaction_date <= {AS_OF}),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM counted GROUP BY customer_id),
+grid AS (
+    SELECT cohort_month, CAST(k AS INTEGER) AS months_since, CAST(cohort_month + to_months(CAST(k AS INTEGER)) AS DATE) AS month, cohort_size
+    FROM (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month), range(0, 2400) t(k)
+    WHERE cohort_month + to_months(CAST(k AS INTEGER)) <= {AS_OF}),
+activity AS (
+    SELECT cohort_month, month, count(DISTINCT customer_id) AS active, coalesce(sum(transaction_amount), 0) AS spend
+    FROM counted JOIN cohorts USING (customer_id) GROUP BY cohort_month, month)
+SELECT cohort_month, months_since, cohort_size, coalesce(active, 0) AS active_customers,
+    CAST(coalesce(active, 0) AS DOUBLE) * 100 / cohort_size AS retention_pct, CAST(coalesce(spend, 0) AS DOUBLE) AS total_spend,
+    CAST(sum(coalesce(spend, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since) AS DOUBLE) / cohort_size AS cumulative_spend_per_customer
+FROM grid LEFT JOIN activity USING (cohort_month, month)
+"""
+
+ETL_RECONCILIATION = f"""
+SELECT transaction_date, count(*) AS expected_rows, count(*) AS stored_rows, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows,
+    CAST(coalesce(sum(transaction_amount), 0) AS DOUBLE) AS expected_spend, CAST(coalesce(sum(transaction_amount), 0) AS DOUBLE) AS stored_spend
+FROM card_transactions WHERE {APPROVED} AND {IN_WINDOW} GROUP BY transaction_date
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cardscope import schemas
 from cardscope.churn.bundle import ModelNotTrainedError
+from cardscope.operators.quality import reconcile_transactions
 from cardscope.plans import jobs
 from cardscope.plans.processing import campaigns_summary, customers_enhanced, transactions_processed
 from cardscope.sources import csv_io, table_store
@@ -126,3 +127,20 @@ def test_profile_run_and_dashboard_fail_naming_what_is_missing(spark, sf0001, ou
     assert sorted(rows) == sorted(jobs.PROFILES) and rows["key_insights"] == 1
     with pytest.raises(ModelNotTrainedError):
         jobs.dashboard_refresh(spark, sf0001, output_dir=out_dir)
+
+
+def test_stored_tables_read_back_and_reconcile_with_the_source(spark, odd_dir, out_dir):
+    stored = jobs.store_transactions_processed(spark, odd_dir, output_dir=out_dir)
+    assert jobs.store_customers_enhanced(spark, odd_dir, output_dir=out_dir).count() == customers_enhanced(spark, odd_dir).count()
+    assert jobs.store_campaigns_summary(spark, odd_dir, output_dir=out_dir).count() == campaigns_summary(spark, odd_dir).count()
+    days = jobs.etl_reconciliation(spark, odd_dir, output_dir=out_dir)
+    assert days.where("missing_rows > 0 OR extra_rows > 0").count() == 0
+    assert days.agg(F.sum("stored_rows")).first()[0] == stored.count() > 0
+
+    # One row of a day is changed and another one stored twice.
+    first = stored.where("transaction_amount IS NOT NULL").orderBy("transaction_id").limit(1)
+    changed = first.withColumn("transaction_amount", (F.col("transaction_amount") + 1).cast("decimal(18,2)"))
+    found = reconcile_transactions(stored, stored.exceptAll(first).union(changed).union(changed)).where("missing_rows > 0 OR extra_rows > 0").collect()
+    assert [(r["missing_rows"], r["extra_rows"]) for r in found] == [(1, 2)]
+    with pytest.raises(table_store.OtherDateError, match="transactions_processed"):
+        jobs.etl_reconciliation(spark, odd_dir, date(2025, 5, 31), output_dir=out_dir)

@@ -10,6 +10,8 @@ from cardscope.sources import table_store
 from tests.helpers import assert_same_rows, duck
 
 CASES = {
+    "churn_tier_moves": (portfolio.churn_tier_moves, sql.CHURN_TIER_MOVES),
+    "cohort_retention": (portfolio.cohort_retention, sql.COHORT_RETENTION),
     "extract_transactions": (processing.extract_transactions, sql.EXTRACTED_TRANSACTIONS),
     "extract_customers": (processing.extract_customers, sql.EXTRACTED_CUSTOMERS),
     "extract_campaigns": (processing.extract_campaigns, sql.EXTRACTED_CAMPAIGNS),
@@ -87,7 +89,7 @@ ODD_CASES = ["transactions_processed", "customers_enhanced", "campaigns_summary"
              "clv_tiers", "churn_risk_tiers", "segment_profile", "key_insights", "utilization_box_stats",
              "rfm_scores", "customer_360", "label_encode", "spend_trend", "duplicate_transaction_report",
              "spend_histogram", "clv_quartiles", "churn_risk_customers", "monthly_category_spend",
-             "campaign_customer_lift"]
+             "campaign_customer_lift", "churn_tier_moves", "cohort_retention"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
