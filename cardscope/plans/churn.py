@@ -23,15 +23,8 @@ from cardscope.session import output_root
 from cardscope.sources import table_store
 from cardscope.sources.tables import read_source
 
-# Training rows per partition; small inputs train in one partition, which
-# keeps the per-round task overhead of boosted trees low.
-TRAIN_ROWS_PER_PARTITION = 250_000
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    parts = max(1, math.ceil(rows / TRAIN_ROWS_PER_PARTITION))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(parts) if parts <= current else df.repartition(parts)
+# Training rows per partition: boosted trees run many short jobs, whose cost grows with the number of tasks.
+TRAIN_ROWS_PER_PARTITION = 50_000
 
 
 def churn_label(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -79,39 +72,51 @@ def stratified_split(spark: SparkSession, source_dir: str, as_of: date = config.
     return split_rows(matrix, test_size, seed).select("customer_id", LABEL, "is_test")
 
 
-def _prepared(spark, source_dir, as_of, exclude_features=(), test_size=0.2, seed=42):
-    """Fitted feature state and the persisted, split feature matrix."""
-    cats = cf.with_category_columns(customers_enhanced_checkpointed(spark, source_dir, as_of))
+def _prepared(customers, exclude_features=(), test_size=0.2, seed=42):
+    """Fitted feature state and the persisted, split feature matrix of stored or checkpointed customers.
+
+    Rows are placed and ordered by customer, so a repeated fit sees them alike.
+    """
+    cats = cf.with_category_columns(customers)
     state = cf.fit_feature_state(cats)
     matrix = cf.feature_matrix(cats, state, exclude_features)
     split = split_rows(matrix, test_size, seed)
-    n = split.count()
-    split = _sized(split, n).persist()
+    parts = max(1, math.ceil(customers.count() / TRAIN_ROWS_PER_PARTITION))
+    split = split.repartition(parts, "customer_id").sortWithinPartitions("customer_id").persist()
     features = [f for f in cf.FEATURES if f not in set(exclude_features)]
     return state, split, features
 
 
-def _train_one(spark, source_dir, as_of, name) -> DataFrame:
-    _, split, features = _prepared(spark, source_dir, as_of)
-    train = split.where(~F.col("is_test")).drop("is_test")
-    test = split.where(F.col("is_test")).drop("is_test")
-    model = fit(name, train, features)
-    return model.score(test).select("customer_id", LABEL, "probability", "prediction")
+def _train_one(spark, source_dir, as_of, name, output_dir) -> DataFrame:
+    """Fit one model, keep it with its settings as ``churn_<name>``, and store the scores of the test rows."""
+    root = output_root(spark, output_dir)
+    state, split, features = _prepared(customers_enhanced_checkpointed(spark, source_dir, as_of))
+    try:
+        model = fit(name, split.where(~F.col("is_test")).drop("is_test"), features)
+        publish_bundle(spark, ChurnBundle(model=model, state=state), root, f"churn_{name}")
+        scored = model.score(split.where(F.col("is_test")).drop("is_test"))
+        table_store.write_table(scored.select("customer_id", LABEL, "probability", "prediction"), root, f"churn_{name}_scores", as_of=as_of)
+    finally:
+        split.unpersist()
+    return table_store.read_table(spark, root, f"churn_{name}_scores", as_of)
 
 
-def train_gbt(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+def train_gbt(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+             output_dir: str | None = None) -> DataFrame:
     """Boosted-tree churn classifier fitted on the training split; scores of the test rows."""
-    return _train_one(spark, source_dir, as_of, "gbt")
+    return _train_one(spark, source_dir, as_of, "gbt", output_dir)
 
 
-def train_random_forest(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+def train_random_forest(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                       output_dir: str | None = None) -> DataFrame:
     """Random-forest churn classifier fitted on the training split; scores of the test rows."""
-    return _train_one(spark, source_dir, as_of, "random_forest")
+    return _train_one(spark, source_dir, as_of, "random_forest", output_dir)
 
 
-def train_logistic(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
+def train_logistic(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                  output_dir: str | None = None) -> DataFrame:
     """Logistic-regression churn classifier on standardised features; scores of the test rows."""
-    return _train_one(spark, source_dir, as_of, "logistic")
+    return _train_one(spark, source_dir, as_of, "logistic", output_dir)
 
 
 def roc_auc(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF) -> DataFrame:
@@ -131,7 +136,7 @@ def classification_report(spark: SparkSession, source_dir: str, as_of: date = co
 def cross_validate(spark: SparkSession, source_dir: str, as_of: date = config.DEFAULT_AS_OF,
                    folds: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold stratified cross-validated AUC of each model on the training split."""
-    _, split, features = _prepared(spark, source_dir, as_of, seed=seed)
+    _, split, features = _prepared(customers_enhanced_checkpointed(spark, source_dir, as_of), seed=seed)
     try:
         train = split.where(~F.col("is_test")).drop("is_test")
         rows = cv_models(train, features, MODEL_NAMES, folds, seed)
@@ -152,8 +157,14 @@ def train_churn_model(spark: SparkSession, source_dir: str, as_of: date = config
     per-class reports of all three are saved with the bundle and as the
     ``churn_model_metrics`` table.
     """
-    root = output_root(spark, output_dir)
-    state, split, features = _prepared(spark, source_dir, as_of, exclude_features, seed=seed)
+    customers = customers_enhanced_checkpointed(spark, source_dir, as_of)
+    return train_on_customers(spark, customers, output_root(spark, output_dir), exclude_features, folds, seed)
+
+
+def train_on_customers(spark: SparkSession, customers: DataFrame, root: str, exclude_features: Sequence[str] = (),
+                       folds: int = 5, seed: int = 42) -> DataFrame:
+    """``train_churn_model`` for a customers_enhanced table that is already stored; the model is saved under ``root``."""
+    state, split, features = _prepared(customers, exclude_features, seed=seed)
     try:
         train = split.where(~F.col("is_test")).drop("is_test")
         test = split.where(F.col("is_test")).drop("is_test")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cardscope.operators import dashboard
 from cardscope.plans import reports
 
 
@@ -14,3 +15,11 @@ def test_small_counts_are_exact(spark, sf001):
         for column in columns:
             near = exact[category][column]
             assert row[column] == near if near < 100 else abs(row[column] - near) <= 0.05 * near
+
+
+def test_quartiles_of_few_values_are_the_nearest_ones(spark):
+    rows = [(f"s{n:03}", float(i)) for n in range(1, 130) for i in range(n)]
+    found = dashboard.approx_utilization_box_stats(spark.createDataFrame(rows, "customer_segment string, credit_utilization double"))
+    for r in found.collect():
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            assert abs(r[name] - p * (r["n"] - 1)) <= max(0.5, 0.01 * r["n"]), (r, name)
