@@ -1,18 +1,19 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
 Terms are words and the first four and five bytes of longer words, so that
-inflected forms meet. From a bounded sample of labelled documents the terms that
-mark toxic texts are kept, and the examples are indexed by these terms. Posting
-lists are cut into blocks of examples with the largest weight of each block, so
-a search leaves out blocks that cannot reach the best ``NEIGHBOURS`` examples and
-still returns exactly those. Their votes, weighted by similarity and by how common
-each class is, give the score; their ids are its evidence.
+inflected forms meet. All terms of a bounded sample of labelled documents are
+indexed. A term weighs more the surer it tells toxic texts from others, so that
+common topics do not outvote a few insults. A search adds up the posting lists of
+all terms of a text and returns exactly the best ``NEIGHBOURS`` examples. Their
+votes, weighted by similarity and by how common each class is, give the score;
+their ids are its evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,9 @@ from cardscope.llm.samples import sample_ids
 #: Labelled documents of each class that the index may hold.
 EXAMPLES = 1000
 NEIGHBOURS = 15
-BLOCK = 64
-#: A term is kept if its odds in toxic texts are so many times those in others (as a logarithm), by so many standard
-#: errors, and if this share of the toxic examples has it.
-LEAST_LOG_ODDS, LEAST_ERRORS, LEAST_SHARE = 3.0, 2.5, 0.02
+#: Terms that more than this part of the examples have are also kept as rows of a dense table, which are
+#: added up for ``GROUP`` texts at a time.
+COMMON, GROUP = 1 / 64, 256
 _STEMS = (4, 5)
 
 
@@ -45,38 +45,44 @@ def text_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityIndex:
-    """Labelled examples in an inverted index with block maxima, over sorted term hashes."""
+    """Labelled examples in an inverted index over sorted term hashes."""
 
-    terms: np.ndarray  # sorted hashes of the kept terms
-    idf: np.ndarray
+    terms: np.ndarray  # sorted hashes of all terms of the examples
+    worth: np.ndarray  # weight of one occurrence of each
     ids: np.ndarray  # doc_id of each example
     votes: np.ndarray  # class weight of each example, and
     toxic: np.ndarray  # its label
-    heads: np.ndarray  # postings of term t in block b: heads[t, b] to heads[t, b + 1]
+    heads: np.ndarray  # postings of term t: heads[t, 0] to heads[t, 1]
     example: np.ndarray
     weight: np.ndarray
-    tops: np.ndarray  # largest weight of each term in each block
-    otherwise: float  # share of toxic texts among those without any kept term
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and similarities of the nearest examples, best first, ties by number."""
-        bounds = weights @ self.tops[terms]
-        best, likeness = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < likeness[-1] - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights, strict=True):
-                low, high = self.heads[term, block : block + 2]
-                sums[self.example[low:high] - block * BLOCK] += weight * self.weight[low:high]
-            hit = np.flatnonzero(sums > 0)
-            best, likeness = np.concatenate([best, hit + block * BLOCK]), np.concatenate([likeness, sums[hit]])
-            order = np.lexsort((best, -likeness))[:NEIGHBOURS]
-            best, likeness = best[order], likeness[order]
-        return best, likeness
+    row: np.ndarray  # row of each common term in the dense table, -1 for others
+    dense: np.ndarray
+    otherwise: float  # share of toxic texts among those without any known term
+
+    def common_sums(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms of each text, given by its terms and weights, add to the similarity of each example."""
+        queries = np.zeros((len(texts), len(self.dense)), np.float32)
+        for query, (terms, weights) in zip(queries, texts, strict=True):
+            rows = self.row[terms]
+            query[rows[rows >= 0]] = weights[rows >= 0]
+        return queries @ self.dense
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and similarities of the nearest examples, best first, ties by number; ``sums`` is the text's row of ``common_sums``."""
+        if sums is None:
+            sums = self.common_sums([(terms, weights)])[0]
+        rare = self.row[terms] < 0
+        low, high = self.heads[terms[rare]].T
+        ends = np.cumsum(high - low)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(high - ends, high - low)
+        sums = sums + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[rare], high - low), len(self.ids))
+        least = np.partition(sums, -NEIGHBOURS)[-NEIGHBOURS] if len(sums) > NEIGHBOURS else 0.0
+        best = np.flatnonzero((sums >= least) & (sums > 0))
+        best = best[np.argsort(-sums[best], kind="stable")][:NEIGHBOURS]
+        return best, sums[best]
 
     def vectors(self, texts: Texts) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Text number, kept terms and unit-length TF-IDF weights of each text that has kept terms."""
+        """Text number, known terms and unit-length TF-IDF weights of each text that has known terms."""
         if not len(self.terms):
             return
         text, term = text_terms(texts)
@@ -84,53 +90,58 @@ class ToxicityIndex:
         found = self.terms[at] == term
         pairs, counts = np.unique(text[found] * len(self.terms) + at[found], return_counts=True)
         text, term = np.divmod(pairs, len(self.terms))
-        weight = (1 + np.log(counts)) * self.idf[term]
+        weight = (1 + np.log(counts)) * self.worth[term]
         for low, high in zip(*(lambda x: (x[:-1], x[1:]))(np.flatnonzero(np.diff(text, prepend=-1, append=len(texts)))), strict=True):
             yield int(text[low]), term[low:high], weight[low:high] / np.sqrt((weight[low:high] ** 2).sum())
 
-    def score(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """Share of the similarity-weighted votes for toxic, and the ``doc_id`` of the examples that voted."""
-        best, likeness = self.nearest(terms, weights)
-        votes = likeness * self.votes[best]
+    def scores(self, texts: Texts) -> Iterator[tuple[int, float, np.ndarray]]:
+        """Text number, share of the similarity-weighted votes for toxic, and the ``doc_id`` of the examples that voted."""
         rest = 0.01 * self.votes.min(initial=1.0)
-        return float(((votes * self.toxic[best]).sum() + rest * self.otherwise) / (votes.sum() + rest)), self.ids[best]
+        for group in batched(self.vectors(texts), GROUP):
+            for (text, terms, weights), sums in zip(group, self.common_sums([x[1:] for x in group]), strict=True):
+                best, likeness = self.nearest(terms, weights, sums)
+                votes = likeness * self.votes[best]
+                yield text, float(((votes * self.toxic[best]).sum() + rest * self.otherwise) / (votes.sum() + rest)), self.ids[best]
 
 
-def _marking_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms that mark toxic texts, and the number of examples that have each."""
+def _weighted_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All terms, and for each its inverse document frequency times how many standard errors its log odds differ between the classes."""
     terms, number = np.unique(term, return_inverse=True)
     pairs = np.unique(number * len(toxic) + text)
-    number, text = np.divmod(pairs, len(toxic))
+    number, text = np.divmod(pairs, max(len(toxic), 1))
     have = np.bincount(number[toxic[text]], minlength=len(terms))
     others = np.bincount(number[~toxic[text]], minlength=len(terms))
     n, m = toxic.sum(), (~toxic).sum()
     cells = [have + 0.5, n - have + 0.5, others + 0.5, m - others + 0.5]
     odds = np.log(cells[0] / cells[1]) - np.log(cells[2] / cells[3])
-    keep = (odds >= LEAST_LOG_ODDS) & (odds >= LEAST_ERRORS * np.sqrt(sum(1 / x for x in cells))) & (have >= LEAST_SHARE * n)
-    return terms[keep], (have + others)[keep]
+    errors = np.abs(odds) / np.sqrt(sum(1 / x for x in cells))
+    # No term weighs nothing, so every text with a known term has neighbours.
+    return terms, (np.log((1 + len(toxic)) / (1 + have + others)) + 1) * np.maximum(errors, 1e-3)
 
 
 def build_index(ids: np.ndarray, toxic: np.ndarray, texts: Texts, toxic_share: float) -> ToxicityIndex:
     """Index labelled texts; ``toxic_share`` is the share of toxic texts among all labelled ones."""
-    terms, having = _marking_terms(*text_terms(texts), toxic)
+    terms, worth = _weighted_terms(*text_terms(texts), toxic)
     share = toxic.mean() if len(toxic) else 0.0
     votes = np.where(toxic, toxic_share / max(share, 1e-9), (1 - toxic_share) / max(1 - share, 1e-9))
-    blocks = len(ids) // BLOCK + 1
-    index = ToxicityIndex(terms, np.log((1 + len(ids)) / (1 + having)) + 1, ids, votes, toxic, *[np.zeros(0)] * 4, otherwise=toxic_share)
+    index = ToxicityIndex(terms, worth, ids, votes, toxic, *[np.zeros(0)] * 5, otherwise=toxic_share)
     rows = list(index.vectors(texts))
     bare = np.ones(len(ids), bool)
     bare[[x for x, _, _ in rows]] = False
     if bare.any() and votes[bare].sum() > 0:
         index.otherwise = float((votes * toxic)[bare].sum() / votes[bare].sum())
-    example = np.concatenate([np.full(len(t), x) for x, t, _ in rows] or [np.zeros(0, np.int64)])
+    example = np.concatenate([np.full(len(t), x, np.int32) for x, t, _ in rows] or [np.zeros(0, np.int32)])
     term = np.concatenate([t for _, t, _ in rows] or [np.zeros(0, np.int64)])
     weight = np.concatenate([w for _, _, w in rows] or [np.zeros(0)])
     order = np.lexsort((example, term))
-    index.example, index.weight, term = example[order], weight[order], term[order]
-    cell = term * blocks + index.example // BLOCK
-    index.heads = np.searchsorted(cell, np.arange(len(terms) * blocks + 1))[np.arange(len(terms))[:, None] * blocks + np.arange(blocks + 1)]
-    index.tops = np.zeros((len(terms), blocks))
-    np.maximum.at(index.tops.reshape(-1), cell, index.weight)
+    index.example, index.weight = example[order], weight[order].astype(np.float32)
+    ends = np.cumsum(np.bincount(term, minlength=len(terms)))
+    index.heads = np.stack([np.concatenate([[0], ends[:-1]])[: len(terms)], ends], axis=1)
+    common = np.diff(index.heads)[:, 0] > COMMON * len(ids)
+    index.row = np.where(common, np.cumsum(common) - 1, -1)
+    index.dense = np.zeros((common.sum(), len(ids)), np.float32)
+    of_common = common[term[order]]
+    index.dense[index.row[term[order][of_common]], index.example[of_common]] = index.weight[of_common]
     return index
 
 
@@ -149,7 +160,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityIndex:
 def score_texts(docs: DataFrame, index: ToxicityIndex) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``evidence`` (ids of the nearest examples) of every whole text.
 
-    Texts without any marking term, NULL and empty ones included, get the share of
+    Texts without any known term, NULL and empty ones included, get the share of
     toxic texts among such examples, and no evidence. Repeated rows score alike;
     columns other than ``doc_id`` and ``text`` are ignored.
     """
@@ -158,8 +169,8 @@ def score_texts(docs: DataFrame, index: ToxicityIndex) -> DataFrame:
         for batch, texts in slices(batches):
             scores = np.full(len(texts), index.otherwise)
             evidence: list[np.ndarray | list] = [[]] * len(texts)
-            for text, terms, weights in index.vectors(texts):
-                scores[text], evidence[text] = index.score(terms, weights)
+            for text, score, voted in index.scores(texts):
+                scores[text], evidence[text] = score, voted
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, evidence array<long>")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,15 @@ def test_toxicity_finds_marked_texts_and_exact_neighbours(spark):
     assert {r["score"] for r in toxicity.score_texts(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_adds_up_words_that_are_harmless_alone(spark):
+    mild = ["fooface", "barbrain", "quxhead", "zedmug", "wexnose", "vubear"]  # made-up insults
+    texts = {i: f"{prose(i)} {' '.join(random.Random(i).sample(mild, 4 if i < 100 else 1))}" for i in range(500)}
+    labels = spark.createDataFrame([(i, int(i < 100)) for i in range(500) if i % 2], "doc_id long, toxic int")
+    docs = documents(spark, texts.items())
+    found = {r["doc_id"]: r["score"] for r in toxicity.score_texts(docs, toxicity.fit(docs, labels)).collect()}
+    assert min(found[i] for i in range(0, 100, 2)) > 0.3 > max(found[i] for i in range(100, 500, 2))
+
+
 def test_chances_of_all_symbols_add_up_to_one():
     words = pa.array(sorted({x for i in range(30) for x in prose(i).lower().split()}))
     counts = np.arange(len(words)) % 7 + 1
