@@ -10,10 +10,10 @@ offered by a longer context are excluded from the shorter ones, so chances add u
 to one. Shorter contexts are mostly met in new words, so they count each known word
 once after its first two symbols.
 
-The model for contexts of a few symbols is of bounded size: all contexts of up to two
-symbols, at most 259 ** 3 counts, and the ``LONG_CONTEXTS`` most frequent ones of three
-to five. A context that is not among them is skipped. The trie of whole prefixes has
-no bound and is split by the first two bytes of the words.
+Only the contexts of up to two symbols are of bounded number, at most 259 ** 3 counts.
+Those of three to five grow with the corpus, so each group of words is scored with the
+contexts that occur in it. The trie of whole prefixes is split by the first two bytes
+of the words.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ END, TEXT_END, START = 256, 257, 258
 SYMBOLS = 258
 _WIDTH = 512
 LONGEST, ALWAYS = 5, 2
-#: Contexts of three to five symbols in the model.
-LONG_CONTEXTS = 100_000
 
 
 @dataclass
@@ -82,7 +80,7 @@ def _state(total: np.ndarray, different: np.ndarray) -> np.ndarray:
     return np.minimum(different, _KINDS - 1).astype(np.int64) * _SIZES + np.log2(np.maximum(total, 1) * 1.0).astype(np.int64)
 
 
-def _left_out(total: np.ndarray, different: np.ndarray, single: np.ndarray) -> np.ndarray:
+def left_out(total: np.ndarray, different: np.ndarray, single: np.ndarray) -> np.ndarray:
     """Per class of contexts, how many left-out occurrences were new symbols, and how many were not."""
     rest = total > 1
     total, different, single = total[rest], different[rest], single[rest]
@@ -106,14 +104,15 @@ def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
 class _Level:
     """Counts of symbols by context, for one context length."""
 
-    def __init__(self, order: int, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, order: int, keys: np.ndarray, counts: np.ndarray, escapes: np.ndarray | None = None):
         at = np.argsort(keys)
         self.order, self.keys, self.count = order, keys[at], counts[at]
         self.contexts, self.of_key = np.unique(self.keys // _WIDTH, return_inverse=True)
         self.total = np.bincount(self.of_key, self.count, len(self.contexts))
         self.different = np.bincount(self.of_key, minlength=len(self.contexts))
-        counted = _left_out(self.total, self.different, np.bincount(self.of_key, self.count == 1, len(self.contexts)))
-        self.escape = _escape(counted, self.total, self.different)
+        if escapes is None:
+            escapes = left_out(self.total, self.different, np.bincount(self.of_key, self.count == 1, len(self.contexts)))
+        self.escape = _escape(escapes, self.total, self.different)
 
     def seen(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """How often each symbol followed its context."""
@@ -121,14 +120,17 @@ class _Level:
 
 
 class ShortContexts:
-    """The model for contexts of a few symbols; ``counts`` has keys and counts for each length."""
+    """The model for contexts of a few symbols; ``counts`` has keys and counts for each length.
 
-    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]]):
+    If it holds only some of the contexts of a length, ``escapes`` has the sum of ``left_out`` over all of them.
+    """
+
+    def __init__(self, counts: dict[int, tuple[np.ndarray, np.ndarray]], escapes: dict[int, np.ndarray] | None = None):
         complete = counts[ALWAYS]
         for order in range(ALWAYS - 1, -1, -1):
             keys, number = np.unique(complete[0] % _WIDTH ** (order + 1), return_inverse=True)
             counts = counts | {order: (keys, np.bincount(number, complete[1], len(keys)))}
-        self.levels = [_Level(order, *counts[order]) for order in sorted(counts, reverse=True)]
+        self.levels = [_Level(order, *counts[order], (escapes or {}).get(order)) for order in sorted(counts, reverse=True)]
         # What the symbols of each context count for in each shorter one.
         self.mass = {}
         for a, longer in enumerate(self.levels):
@@ -187,7 +189,7 @@ class PrefixNodes:
 
     def escapes(self) -> np.ndarray:
         """Left-out occurrences by class of contexts, to be summed over all words."""
-        return _left_out(self.total, self.different, np.bincount(self.parent, self.seen == 1, len(self.total)))
+        return left_out(self.total, self.different, np.bincount(self.parent, self.seen == 1, len(self.total)))
 
 
 def word_log_chances(words: pa.Array, counts: np.ndarray, short: ShortContexts, escapes: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.byte_trie import ALWAYS, LONG_CONTEXTS, LONGEST, TEXT_END, TEXT_END_KEY, PrefixNodes, ShortContexts, short_counts, word_log_chances
+from cardscope.llm.byte_trie import ALWAYS, LONGEST, TEXT_END, TEXT_END_KEY, PrefixNodes, ShortContexts, WordSymbols, left_out, short_counts, word_log_chances
 from cardscope.llm.bytetext import Words, find_words, slices
 from cardscope.llm.store import Workspace
 
@@ -84,8 +85,8 @@ def chunked(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "learn").mapInArrow(run, schema)
 
 
-def short_contexts(work: Workspace, vocabulary: DataFrame, texts: int) -> ShortContexts:
-    """Count contexts of a few symbols over the whole vocabulary and fetch the bounded part that the model keeps."""
+def context_counts(work: Workspace, vocabulary: DataFrame, texts: int) -> DataFrame:
+    """How often each symbol follows each context of a few symbols: ``order``, ``context``, ``key`` and ``count``, stored."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,13 +94,65 @@ def short_contexts(work: Workspace, vocabulary: DataFrame, texts: int) -> ShortC
                 keys, counts = short_counts(batch.column("word"), batch.column("count").to_numpy(), order)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), order), pa.int32()), pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], ["order", "key", "count"])
 
-    counted = vocabulary.filter("count > 0").select("word", "count").mapInArrow(run, "order int, key long, count long").groupBy("order", "key").agg(F.sum("count").alias("count"))
-    counted = work.keep(counted.withColumn("context", F.shiftright("key", 9)), "contexts")
-    frequent = counted.filter(F.col("order") > ALWAYS).groupBy("order", "context").agg(F.sum("count").alias("total")).orderBy(F.desc("total"), "order", "context").limit(LONG_CONTEXTS)
-    kept = counted.filter(F.col("order") == ALWAYS).unionByName(counted.join(F.broadcast(frequent.drop("total")), ["order", "context"], "left_semi").select(*counted.columns)).toArrow()
-    order, keys, counts = (kept[x].to_numpy() for x in ("order", "key", "count"))
-    ends = [texts] if texts else []
-    return ShortContexts({n: (np.append(keys[order == n], [TEXT_END_KEY % 512 ** (n + 1)] * len(ends)).astype(np.int64), np.append(counts[order == n], ends).astype(float)) for n in range(ALWAYS, LONGEST + 1)})
+    counted = vocabulary.filter("count > 0").select("word", "count").mapInArrow(run, "order int, key long, count long")
+    if texts:
+        ends = [(order, TEXT_END_KEY % 512 ** (order + 1), texts) for order in range(ALWAYS, LONGEST + 1)]
+        counted = counted.unionByName(work.spark.createDataFrame(ends, "order int, key long, count long"))
+    counted = counted.groupBy("order", "key").agg(F.sum("count").alias("count"))
+    return work.keep(counted.withColumn("context", F.shiftright("key", 9)), "contexts")
+
+
+def context_escapes(counted: DataFrame) -> dict[int, np.ndarray]:
+    """For each longer order, the left-out occurrences of all its contexts by class."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order, total, different, single = (batch.column(x).to_numpy() for x in ("order", "total", "different", "single"))
+            for n in np.unique(order):
+                new, old = left_out(*(x[order == n] for x in (total, different, single)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(new), n), pa.int32()), pa.array(np.arange(len(new))), pa.array(new.astype(float)), pa.array(old.astype(float))], ["order", "state", "new", "old"])
+
+    sizes = counted.filter(F.col("order") > ALWAYS).groupBy("order", "context").agg(F.sum("count").alias("total"), F.count("*").alias("different"), F.count(F.when(F.col("count") == 1, 1)).alias("single"))
+    # A fixed number of classes comes back, whatever the number of contexts.
+    rows = sizes.drop("context").mapInArrow(run, "order int, state long, new double, old double").groupBy("order", "state").agg(F.sum("new"), F.sum("old")).orderBy("order", "state").collect()
+    return {n: np.array([x[2:] for x in rows if x[0] == n]).T for n in {x[0] for x in rows}}
+
+
+@dataclass
+class ContextModel:
+    """What every group of words needs of the short contexts: the bounded part, and the escapes of the rest."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    escapes: dict[int, np.ndarray]
+
+    def holding(self, longer: pd.DataFrame) -> ShortContexts:
+        """The model with these longer contexts (``order``, ``key``, ``count``), each with all its symbols."""
+        order, keys, counts = (longer[x].to_numpy() for x in ("order", "key", "count"))
+        parts = {n: (keys[order == n].astype(np.int64), counts[order == n].astype(float)) for n in range(ALWAYS + 1, LONGEST + 1)}
+        return ShortContexts({ALWAYS: (self.keys, self.counts)} | parts, self.escapes)
+
+
+def context_model(counted: DataFrame) -> ContextModel:
+    """Fetch the bounded part of the stored counts."""
+    always = counted.filter(F.col("order") == ALWAYS).select("key", "count").toArrow()
+    return ContextModel(always["key"].to_numpy(), always["count"].to_numpy().astype(float), context_escapes(counted))
+
+
+def contexts_by_shard(sharded: DataFrame, counted: DataFrame) -> DataFrame:
+    """The longer contexts that occur in the words of each shard, with their counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = WordSymbols.of(batch.column("word"))
+            shard = batch.column("shard").to_numpy()[symbols.word]
+            for order in range(ALWAYS + 1, LONGEST + 1):
+                # A context has at most 45 bits.
+                found = np.unique(shard << 45 | symbols.context % 512**order)
+                yield pa.RecordBatch.from_arrays([pa.array(found >> 45), pa.array(np.full(len(found), order), pa.int32()), pa.array(found & (1 << 45) - 1)], ["of_shard", "order", "context"])
+
+    wanted = sharded.select("word", "shard").mapInArrow(run, "of_shard long, order int, context long").distinct()
+    return wanted.join(counted, ["order", "context"]).select("of_shard", "order", "key", "count")
 
 
 def earlier_in_text(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -112,7 +165,7 @@ def earlier_in_text(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, short: ShortContexts) -> DataFrame:
+def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, counted: DataFrame, model: ContextModel) -> DataFrame:
     """``word``, ``count`` and ``chance`` (log10) of every distinct word; words with equal first two bytes are scored together."""
     shards = max(1, math.ceil(size / WORDS_PER_TASK))
     start = F.substring(F.col("word").cast("binary"), 1, 2)
@@ -123,14 +176,15 @@ def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, short:
         return pd.DataFrame({"state": np.arange(len(new)), "new": new, "old": old})
 
     # A fixed number of classes comes back, whatever the vocabulary's size.
-    counted = sharded.groupBy("shard").applyInPandas(count_escapes, "state int, new double, old double").groupBy("state").agg(F.sum("new"), F.sum("old")).orderBy("state").collect()
-    escapes = np.array([x[1:] for x in counted]).T
+    classes = sharded.groupBy("shard").applyInPandas(count_escapes, "state int, new double, old double").groupBy("state").agg(F.sum("new"), F.sum("old")).orderBy("state").collect()
+    escapes = np.array([x[1:] for x in classes]).T
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
+    def run(rows: pd.DataFrame, longer: pd.DataFrame) -> pd.DataFrame:
         words = pa.array(rows["word"], pa.string())
-        return pd.DataFrame({"word": rows["word"], "count": rows["count"], "chance": word_log_chances(words, rows["count"].to_numpy(), short, escapes)})
+        return pd.DataFrame({"word": rows["word"], "count": rows["count"], "chance": word_log_chances(words, rows["count"].to_numpy(), model.holding(longer), escapes)})
 
-    return sharded.groupBy("shard").applyInPandas(run, "word string, count long, chance double")
+    longer = contexts_by_shard(sharded, counted).groupBy("of_shard")
+    return sharded.groupBy("shard").cogroup(longer).applyInPandas(run, "word string, count long, chance double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -150,9 +204,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     vocabulary = work.keep(listed.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     size, tokens, known = vocabulary.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)), F.count(F.when(F.col("count") > 0, 1))).first()
     tokens, known = tokens + texts, known + (texts > 0)
-    short = short_contexts(work, vocabulary, texts)
-    scored = work.keep(scored_vocabulary(work, vocabulary, size, short), "scored")
+    counted = context_counts(work, vocabulary, texts)
+    model = context_model(counted)
+    scored = work.keep(scored_vocabulary(work, vocabulary, size, counted, model), "scored")
     log_all = math.log10(tokens + 0.1 * (known + 1))
+    # The contexts before the first symbol of a word, one of each order.
+    short = model.holding(counted.filter((F.col("order") > ALWAYS) & F.expr(f"context = {TEXT_END_KEY >> 9} % shiftleft(1L, 9 * order)")).select("order", "key", "count").toPandas())
     text_end = float(short.log_chance(np.array([TEXT_END_KEY >> 9]), np.array([TEXT_END]), np.zeros((len(short.levels), 1)))[0])
 
     def run(texts_of: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:

@@ -8,9 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cardscope.llm import lm_score, quality, toxicity
-from cardscope.llm.byte_trie import LONGEST, SYMBOLS, ShortContexts, WordSymbols, short_counts
+from cardscope.llm.byte_trie import LONGEST, SYMBOLS, TEXT_END_KEY, PrefixNodes, ShortContexts, WordSymbols, short_counts, word_log_chances
 from cardscope.llm.bytetext import flatten
 from tests.llm.frames import documents, prose
 
@@ -67,6 +68,19 @@ def test_chances_of_all_symbols_add_up_to_one():
         assert math.isclose((10**chance).sum(), 1)
 
 
+def test_new_words_are_scored_with_all_contexts(spark):
+    room = random.Random(5)
+    words = sorted({"".join(room.choices("abcdefghijklmnopqrst", k=8)) for _ in range(40_000)})  # more than 100,000 contexts
+    known, new = words[200:], words[:200]
+    docs = documents(spark, [(0, " ".join(known)), *enumerate(new, 1)]).withColumn("learn", F.col("doc_id") == 0)
+    found = {r["doc_id"]: r["score"] for r in lm_score.score_texts(docs).collect()}
+    every, counts = pa.array(known + new), np.array([1] * len(known) + [0] * len(new))
+    kept = {n: short_counts(every, counts, n) for n in range(2, LONGEST + 1)}
+    short = ShortContexts({n: (np.append(k, TEXT_END_KEY % 512 ** (n + 1)), np.append(c, 1.0)) for n, (k, c) in kept.items()})
+    chance = word_log_chances(every, counts, short, PrefixNodes(every, counts).escapes())[len(known) :]
+    assert np.allclose([found[i + 1] - found[1] for i in range(len(new))], chance - chance[0])
+
+
 def test_language_model_counts_equal_brute_force(spark):
     texts = dict([*((i, prose(i)) for i in range(40)), *ODD])
     docs = documents(spark, texts.items()).selectExpr("doc_id", "text", "doc_id % 4 != 0 AS learn", "word", "count")
