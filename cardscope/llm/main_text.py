@@ -103,10 +103,9 @@ class Weights:
     tags: dict[str, float] = field(default_factory=dict)
 
     def of(self, block: Block) -> float:
-        if block.boilerplate:
-            each = -3.0
-        else:
-            each = max((self.words[x] for x in block.around if x in self.words), default=1.0)
+        if block.boilerplate:  # left out of the result anyway, so it must not split an article around it
+            return 0.0
+        each = max((self.words[x] for x in block.around if x in self.words), default=1.0)
         return each * len(block.text.split()) - sum(self.tags.get(x, 0.1) for x in block.tags)
 
 

@@ -32,6 +32,12 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert main_text.extract(pages.limit(0), main_text.fit(pages.limit(0))).count() == 0
 
 
+def test_main_text_goes_on_after_a_box_inside_the_article():
+    first, box, second = prose(1, 60), prose(2, 80), prose(3, 200)
+    page = f"<article><p>{first}</p><aside><p>{box}</p></aside><p>{second}</p></article>"
+    assert main_text.main_text(page, main_text.Weights({"article": 3.0})) == f"{first} {second}"
+
+
 def test_best_run_equals_brute_force():
     room = random.Random(2)
     for _ in range(200):
