@@ -34,7 +34,7 @@ _BOILERPLATE_NAMES = re.compile(
 )
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|svg|iframe|noscript|textarea|select|button|object|title)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|template|svg|iframe|noscript|textarea|select|button|object|title)(?=[\s/>])(?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+>?"
     r"|(<?[^<]*+)",
@@ -43,6 +43,26 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags and texts of a page, without the elements that hold no text to read.
+
+    A self-closed one is empty, and one that is never closed is only a tag; an open script or style runs to the end.
+    """
+    at, unclosed = 0, set()
+    while at < len(page):
+        token = _TOKEN.match(page, at)
+        at = token.end()
+        name = (token[1] or "").lower()
+        if name and page[at - 2] != "/" and name not in unclosed:
+            if end := re.compile(rf"</{name}\s*+>", re.I).search(page, at):
+                at = end.end()
+            elif name in ("script", "style"):
+                return
+            else:
+                unclosed.add(name)
+        yield token
+
+
 @dataclass
 class Block:
     """Words between two block tags, with the elements around them and the tags just before them."""
@@ -68,7 +88,7 @@ def read_blocks(page: str) -> Iterator[Block]:
             yield Block(text, keys, any(x for _, _, x in opened), tags.copy())
             tags.clear()
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         _, ending, name, rest, text = token.groups()
         if text:
             pieces.append(html.unescape(text))

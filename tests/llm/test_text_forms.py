@@ -38,6 +38,15 @@ def test_main_text_goes_on_after_a_box_inside_the_article():
     assert main_text.main_text(page, main_text.Weights({"article": 3.0})) == f"{first} {second}"
 
 
+def test_text_after_empty_and_custom_elements_is_read():
+    def read(page):
+        return [x.text for x in main_text.read_blocks(page)]
+
+    for tag in ('<svg width="1"/>', "<button-group>", "<select>", "<script src='x'/>", "<SVG><title>no</title></SVG>"):
+        assert read(f"<p>one</p>{tag}<p>two</p>") == ["one", "two"]
+    assert read("<p>one</p><script>let a = '<p>no</p>'") == ["one"]
+
+
 def test_best_run_equals_brute_force():
     room = random.Random(2)
     for _ in range(200):
