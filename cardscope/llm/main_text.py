@@ -26,6 +26,8 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that close by themselves when another block starts; they are not kept on the stack of open elements.
 _LOOSE = set("p li dt dd tr td th option thead tbody tfoot".split()) | _INLINE
+#: Elements that say nothing about their text on pages without an ``article`` or ``main`` element.
+_GENERIC = set("div section center table tbody tr td".split())
 #: Elements that hold no article text wherever they stand.
 _BOILERPLATE = set("head nav footer aside form menu dialog fieldset".split())
 _BOILERPLATE_NAMES = re.compile(
@@ -122,10 +124,11 @@ class Weights:
     words: dict[str, float] = field(default_factory=dict)
     tags: dict[str, float] = field(default_factory=dict)
 
-    def of(self, block: Block) -> float:
+    def of(self, block: Block, marked: bool = True) -> float:
+        """Score of a block; ``marked`` is whether the page has an ``article`` or ``main`` element."""
         if block.boilerplate:  # left out of the result anyway, so it must not split an article around it
             return 0.0
-        each = max((self.words[x] for x in block.around if x in self.words), default=1.0)
+        each = max((self.words[x] for x in block.around if x in self.words and (marked or x not in _GENERIC)), default=1.0)
         return each * len(block.text.split()) - sum(self.tags.get(x, 0.1) for x in block.tags)
 
 
@@ -144,7 +147,8 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str, weights: Weights) -> str:
     """The blocks of the best run, joined by one space."""
     blocks = list(read_blocks(page))
-    start, end = best_run([weights.of(x) for x in blocks])
+    marked = any(x in ("article", "main") for block in blocks for x in block.around)
+    start, end = best_run([weights.of(x, marked) for x in blocks])
     return " ".join(x.text for x in blocks[start:end] if not x.boilerplate)
 
 
@@ -167,7 +171,8 @@ def learn(pages: list[tuple[str, str]]) -> Weights:
                 inside.update({x: words for x in set(block.around)})
                 tags_in.update(block.tags)
             else:
-                outside.update({x: words for x in set(block.around)})
+                if not block.boilerplate:
+                    outside.update({x: words for x in set(block.around)})
                 tags_out.update(block.tags)
     return Weights(
         {x: max(-3.0, min(3.0, math.log((inside[x] + 1) / (outside[x] + 1)))) for x in inside | outside},

@@ -47,6 +47,12 @@ def test_text_after_empty_and_custom_elements_is_read():
     assert read("<p>one</p><script>let a = '<p>no</p>'") == ["one"]
 
 
+def test_text_directly_in_a_div_is_found_on_pages_without_an_article():
+    marked = f'<div class="ads">{prose(1)}</div><div>{prose(2)}</div><article><p>{prose(3)}</p></article>'
+    weights = main_text.learn([(marked, main_text.marked_text(marked))])
+    assert main_text.main_text(f"<body><nav>{prose(4)}</nav><div>{prose(5)}</div></body>", weights) == prose(5)
+
+
 def test_best_run_equals_brute_force():
     room = random.Random(2)
     for _ in range(200):
