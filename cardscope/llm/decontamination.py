@@ -2,7 +2,8 @@
 
 Numbers, units and names become typed placeholders, so a question that was copied
 with other values keeps its template. Windows of template words are joined by hash
-between benchmark and documents. A document holds an item when the matching
+between benchmark and documents. Names are told by their capitals, so windows in which
+only numbers and units are replaced are joined too; they find copies in other case. A document holds an item when the matching
 windows cover enough of the item's words and the values behind the placeholders
 correspond: within one copy, a value of the item always stands for the same value.
 
@@ -38,9 +39,13 @@ def _words(text: Column) -> Column:
 
 def template(text: Column) -> Column:
     """Lower-case text with typed placeholders; it keeps the number and order of words."""
-    text = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", _NAME)
-    text = F.regexp_replace(text, r"\p{N}+(?:[.,:/]\p{N}+)*", _NUMBER)
-    return F.lower(F.regexp_replace(text, f"(?<={_NUMBER}[ -]?)(?:{_UNITS})(?![\\p{{L}}])", _UNIT))
+    return caseless_template(F.regexp_replace(F.regexp_replace(text, _SPACES, " "), r"(?<=[\p{Ll}\p{N},;] )\p{Lu}[\p{L}\p{M}'’-]*", _NAME))
+
+
+def caseless_template(text: Column) -> Column:
+    """The template without placeholders for names, which is the same for a text in any case."""
+    text = F.regexp_replace(F.lower(F.regexp_replace(text, _SPACES, " ")), r"\p{N}+(?:[.,:/]\p{N}+)*", _NUMBER)
+    return F.regexp_replace(text, f"(?<={_NUMBER}[ -]?)(?:{_UNITS})(?![\\p{{L}}])", _UNIT)
 
 
 def _windows(words: Column) -> Column:
@@ -54,6 +59,17 @@ def _windows(words: Column) -> Column:
     return F.get(F.transform(F.array(words), of), F.lit(0))
 
 
+def _both_windows(text: Column) -> Column:
+    """Place and hash of every window of both templates; a window without names is given once."""
+
+    def of(both: Column) -> Column:
+        named, plain = (F.transform(both[x], lambda window, at: F.struct(at.alias("at"), window.alias("window"))) for x in ("named", "plain"))
+        return F.array_union(named, plain)
+
+    windows = F.struct(_windows(_words(template(text))).alias("named"), _windows(_words(caseless_template(text))).alias("plain"))
+    return F.get(F.transform(F.array(windows), of), F.lit(0))
+
+
 def _slots(matches: Column, item_words: Column, item_template: Column, doc_words: Column) -> Column:
     """Distinct (copy, value in the item, value in the document) behind the placeholders of matching windows."""
 
@@ -85,8 +101,8 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     docs = docs.select("doc_id", "text")
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), _words(F.col("text")).alias("item_words"), _words(template(F.col("text"))).alias("item_template"))
     items = work.keep(items.dropDuplicates(["item"]), "items")
-    wanted = work.keep(items.select("item", F.posexplode(_windows(F.col("item_template"))).alias("item_at", "window")), "windows")
-    found = docs.select("doc_id", F.posexplode(_windows(_words(template(F.col("text"))))).alias("doc_at", "window"))
+    wanted = work.keep(items.select("item", F.inline(_both_windows(F.array_join("item_words", " "))).alias("item_at", "window")), "windows")
+    found = docs.select("doc_id", F.inline(_both_windows(F.col("text"))).alias("doc_at", "window"))
     matches = join_checked(found, wanted, "window").groupBy("doc_id", "item").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("matches"))
     in_item = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["item_at"], m["item_at"] + WINDOW - 1))))
     likely = work.keep(

@@ -117,6 +117,14 @@ def test_copied_and_reparameterised_questions_are_found(spark):
     assert decontamination.leaked_items(spark, docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_in_capitals_and_other_lines_are_found(spark):
+    item = "Then Anna met Boris and Clara near Dover while Edgar sent Fiona 12 boxes of 5 kg from Genoa to Hanna in Izmir"
+    docs = documents(spark, [(1, f"{prose(1)} {item.upper()} {prose(2)}"), (2, f"{prose(3)} {item.replace(' ', chr(10))}"), (3, prose(4))])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r["doc_id"]: r["covered"] for r in decontamination.leaked_items(spark, docs, benchmark).collect()}
+    assert found == {1: 1.0, 2: 1.0}
+
+
 def test_piece_ids_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, library = PieceModel.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
