@@ -64,7 +64,7 @@ def _both_windows(text: Column) -> Column:
 
     def of(both: Column) -> Column:
         named, plain = (F.transform(both[x], lambda window, at: F.struct(at.alias("at"), window.alias("window"))) for x in ("named", "plain"))
-        return F.array_union(named, plain)
+        return F.concat(named, F.filter(plain, lambda x: ~x["window"].eqNullSafe(F.get(both["named"], x["at"]))))
 
     windows = F.struct(_windows(_words(template(text))).alias("named"), _windows(_words(caseless_template(text))).alias("plain"))
     return F.get(F.transform(F.array(windows), of), F.lit(0))
