@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.llm import decontamination, exact_dedup, lm_score, main_text, near_dedup, quality, sentence_pieces, toxicity, warc
+from cardscope.llm import decontamination, exact_dedup, lm_score, main_text, near_dedup, quality, sentence_pieces, source_divergence, token_alignment, toxicity, warc, word_bpe
 from cardscope.llm.piece_model import PieceModel
 from cardscope.llm.samples import held_out
 
@@ -68,6 +68,29 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.leaked_items(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in word use, and each source's most typical terms."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def word_encodings(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's ids and decoded text; the vocabulary lies in ``tokenizers``, by default the TOKENIZER_DIR folder."""
+    model = word_bpe.WordBpe.load(_tokenizer_file(tokenizers, "word_bpe_49k.json"))
+    return word_bpe.digest_encodings(_table(spark, folder, "documents"), model)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document; both lie in ``tokenizers``, by default the TOKENIZER_DIR folder."""
+    with open(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), "rb") as first, open(_tokenizer_file(tokenizers, "piece_bpe_32k.model"), "rb") as second:
+        sides = token_alignment.ByteLevelTokens(first.read()), token_alignment.PieceTokens(second.read())
+    found = token_alignment.compare_tokens(_table(spark, folder, "documents"), *sides)
+    return found.withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"})
+
+
 def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, checked by decoding; the model defaults to the one in the TOKENIZER_DIR folder."""
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
