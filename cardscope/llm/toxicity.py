@@ -3,17 +3,18 @@
 Terms are words and the first four and five bytes of longer words, so that
 inflected forms meet. All terms of a bounded sample of labelled documents are
 indexed. A term weighs more the surer it tells toxic texts from others, so that
-common topics do not outvote a few insults. A search adds up the posting lists of
-all terms of a text and returns exactly the best ``NEIGHBOURS`` examples. Their
-votes, weighted by similarity and by how common each class is, give the score;
-their ids are its evidence.
+common topics do not outvote a few insults. Examples lie in blocks, and the index knows the highest weight of each
+term in each block. A search reads the most promising blocks first and then only
+those that could still hold one of the best ``NEIGHBOURS``. The examples found
+vote, weighted by similarity and by how common their class is. A logistic curve,
+fitted on the votes that each example gets from the others, turns the votes into a
+probability; the ids of the voters are its evidence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,10 @@ from cardscope.llm.samples import sample_ids
 #: Labelled documents of each class that the index may hold.
 EXAMPLES = 1000
 NEIGHBOURS = 15
-#: Terms that more than this part of the examples have are also kept as rows of a dense table, which are
-#: added up for ``GROUP`` texts at a time.
-COMMON, GROUP = 1 / 64, 256
+#: Examples in a block, and blocks that a search reads before it rules out others.
+BLOCK, FIRST_BLOCKS = 64, 4
+#: Text bytes whose terms are found at a time; it bounds the memory of a task.
+SLICE = 1 << 20
 _STEMS = (4, 5)
 
 
@@ -43,40 +45,48 @@ def text_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start up to its end."""
+    stops = np.cumsum(ends - starts)
+    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(ends - stops, ends - starts)
+
+
 @dataclass
 class ToxicityIndex:
-    """Labelled examples in an inverted index over sorted term hashes."""
+    """Labelled examples in an inverted index over sorted term hashes, with the highest weight of each term and block."""
 
     terms: np.ndarray  # sorted hashes of all terms of the examples
     worth: np.ndarray  # weight of one occurrence of each
     ids: np.ndarray  # doc_id of each example
     votes: np.ndarray  # class weight of each example, and
     toxic: np.ndarray  # its label
-    heads: np.ndarray  # postings of term t: heads[t, 0] to heads[t, 1]
+    heads: np.ndarray  # the blocks of term t are entries heads[t] to heads[t + 1]
+    block: np.ndarray  # block of each entry,
+    highest: np.ndarray  # the term's highest weight there, and
+    starts: np.ndarray  # its postings: starts[e] to starts[e + 1]
     example: np.ndarray
     weight: np.ndarray
-    row: np.ndarray  # row of each common term in the dense table, -1 for others
-    dense: np.ndarray
     otherwise: float  # share of toxic texts among those without any known term
-
-    def common_sums(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """What the common terms of each text, given by its terms and weights, add to the similarity of each example."""
-        queries = np.zeros((len(texts), len(self.dense)), np.float32)
-        for query, (terms, weights) in zip(queries, texts, strict=True):
-            rows = self.row[terms]
-            query[rows[rows >= 0]] = weights[rows >= 0]
-        return queries @ self.dense
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, sums: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and similarities of the nearest examples, best first, ties by number; ``sums`` is the text's row of ``common_sums``."""
-        if sums is None:
-            sums = self.common_sums([(terms, weights)])[0]
-        rare = self.row[terms] < 0
-        low, high = self.heads[terms[rare]].T
-        ends = np.cumsum(high - low)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(high - ends, high - low)
-        sums = sums + np.bincount(self.example[at], self.weight[at] * np.repeat(weights[rare], high - low), len(self.ids))
-        least = np.partition(sums, -NEIGHBOURS)[-NEIGHBOURS] if len(sums) > NEIGHBOURS else 0.0
+    curve: np.ndarray  # slope and height of the logistic curve over the votes
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and similarities of the nearest examples other than ``but``, best first, ties by number."""
+        entries = _ranges(self.heads[terms], self.heads[terms + 1])
+        of_text = np.repeat(weights, self.heads[terms + 1] - self.heads[terms])
+        block = self.block[entries]
+        bounds = np.bincount(block, self.highest[entries] * of_text, len(self.ids) // BLOCK + 1)
+        sums, least = np.zeros(len(self.ids)), 0.0
+        promising = np.argsort(-bounds, kind="stable")
+        for some in (promising[:FIRST_BLOCKS], promising[FIRST_BLOCKS:]):
+            read = np.zeros(len(bounds), bool)
+            read[some] = bounds[some] * (1 + 1e-6) >= least  # rounding must not rule out a tie
+            chosen = read[block]
+            start, end = self.starts[entries[chosen]], self.starts[entries[chosen] + 1]
+            at = _ranges(start, end)
+            sums += np.bincount(self.example[at], self.weight[at] * np.repeat(of_text[chosen], end - start), len(self.ids))
+            if but >= 0:
+                sums[but] = 0
+            least = np.partition(sums, -NEIGHBOURS)[-NEIGHBOURS] if len(sums) > NEIGHBOURS else 0.0
         best = np.flatnonzero((sums >= least) & (sums > 0))
         best = best[np.argsort(-sums[best], kind="stable")][:NEIGHBOURS]
         return best, sums[best]
@@ -94,14 +104,17 @@ class ToxicityIndex:
         for low, high in zip(*(lambda x: (x[:-1], x[1:]))(np.flatnonzero(np.diff(text, prepend=-1, append=len(texts)))), strict=True):
             yield int(text[low]), term[low:high], weight[low:high] / np.sqrt((weight[low:high] ** 2).sum())
 
+    def vote(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[float, np.ndarray]:
+        """Share of the nearest examples' votes for toxic, and the examples."""
+        best, likeness = self.nearest(terms, weights, but)
+        votes = likeness * self.votes[best]
+        return float((votes * self.toxic[best]).sum() / votes.sum()) if votes.any() else self.otherwise, best
+
     def scores(self, texts: Texts) -> Iterator[tuple[int, float, np.ndarray]]:
-        """Text number, share of the similarity-weighted votes for toxic, and the ``doc_id`` of the examples that voted."""
-        rest = 0.01 * self.votes.min(initial=1.0)
-        for group in batched(self.vectors(texts), GROUP):
-            for (text, terms, weights), sums in zip(group, self.common_sums([x[1:] for x in group]), strict=True):
-                best, likeness = self.nearest(terms, weights, sums)
-                votes = likeness * self.votes[best]
-                yield text, float(((votes * self.toxic[best]).sum() + rest * self.otherwise) / (votes.sum() + rest)), self.ids[best]
+        """Text number, probability of being toxic, and the ``doc_id`` of the examples that voted."""
+        for text, terms, weights in self.vectors(texts):
+            share, best = self.vote(terms, weights)
+            yield text, float(1 / (1 + np.exp(-self.curve @ (share, 1.0)))), self.ids[best]
 
 
 def _weighted_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,29 +132,44 @@ def _weighted_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> tu
     return terms, (np.log((1 + len(toxic)) / (1 + have + others)) + 1) * np.maximum(errors, 1e-3)
 
 
+def _fit_curve(share: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Logistic regression of the labels on the shares of votes, by Newton steps with a weak pull to 0."""
+    curve, points = np.zeros(2), np.stack([share, np.ones(len(share))], axis=1)
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-points @ curve))
+        slope = points.T @ (weight * (chance - toxic)) + 0.01 * curve
+        curve -= np.linalg.solve((points.T * (weight * chance * (1 - chance))) @ points + 0.01 * np.eye(2), slope)
+    return curve
+
+
 def build_index(ids: np.ndarray, toxic: np.ndarray, texts: Texts, toxic_share: float) -> ToxicityIndex:
     """Index labelled texts; ``toxic_share`` is the share of toxic texts among all labelled ones."""
-    terms, worth = _weighted_terms(*text_terms(texts), toxic)
     share = toxic.mean() if len(toxic) else 0.0
     votes = np.where(toxic, toxic_share / max(share, 1e-9), (1 - toxic_share) / max(1 - share, 1e-9))
-    index = ToxicityIndex(terms, worth, ids, votes, toxic, *[np.zeros(0)] * 5, otherwise=toxic_share)
+    index = ToxicityIndex(*_weighted_terms(*text_terms(texts), toxic), ids, votes, toxic, *[np.zeros(0, np.int64)] * 6, otherwise=toxic_share, curve=np.zeros(2))
     rows = list(index.vectors(texts))
+    # Examples that share their heaviest term come together, so that blocks differ in what they hold.
+    rows.sort(key=lambda x: (x[1][np.argmax(x[2])], x[0]))
     bare = np.ones(len(ids), bool)
     bare[[x for x, _, _ in rows]] = False
     if bare.any() and votes[bare].sum() > 0:
         index.otherwise = float((votes * toxic)[bare].sum() / votes[bare].sum())
-    example = np.concatenate([np.full(len(t), x, np.int32) for x, t, _ in rows] or [np.zeros(0, np.int32)])
+    chosen = np.array([x for x, _, _ in rows], np.int64)
+    index.ids, index.votes, index.toxic = ids[chosen], votes[chosen], toxic[chosen]
+    example = np.repeat(np.arange(len(rows)), [len(t) for _, t, _ in rows])
     term = np.concatenate([t for _, t, _ in rows] or [np.zeros(0, np.int64)])
     weight = np.concatenate([w for _, _, w in rows] or [np.zeros(0)])
     order = np.lexsort((example, term))
-    index.example, index.weight = example[order], weight[order].astype(np.float32)
-    ends = np.cumsum(np.bincount(term, minlength=len(terms)))
-    index.heads = np.stack([np.concatenate([[0], ends[:-1]])[: len(terms)], ends], axis=1)
-    common = np.diff(index.heads)[:, 0] > COMMON * len(ids)
-    index.row = np.where(common, np.cumsum(common) - 1, -1)
-    index.dense = np.zeros((common.sum(), len(ids)), np.float32)
-    of_common = common[term[order]]
-    index.dense[index.row[term[order][of_common]], index.example[of_common]] = index.weight[of_common]
+    term, index.example, index.weight = term[order], example[order].astype(np.int32), weight[order].astype(np.float32)
+    blocks = len(rows) // BLOCK + 1
+    entries, starts = np.unique(term * blocks + index.example // BLOCK, return_index=True)
+    index.highest = np.maximum.reduceat(index.weight, starts) if len(starts) else np.zeros(0)
+    index.starts = np.append(starts, len(term))
+    index.block = entries % blocks
+    index.heads = np.searchsorted(entries, np.arange(len(index.terms) + 1) * blocks)
+    if rows:
+        share = np.array([index.vote(t, w, but=i)[0] for i, (_, t, w) in enumerate(rows)])
+        index.curve = _fit_curve(share, index.toxic, index.votes)
     return index
 
 
@@ -166,7 +194,7 @@ def score_texts(docs: DataFrame, index: ToxicityIndex) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE):
             scores = np.full(len(texts), index.otherwise)
             evidence: list[np.ndarray | list] = [[]] * len(texts)
             for text, score, voted in index.scores(texts):

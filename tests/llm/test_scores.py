@@ -38,14 +38,13 @@ def test_toxicity_finds_marked_texts_and_exact_neighbours(spark):
     index = toxicity.fit(docs, labels)
     found = {r["doc_id"]: r["score"] for r in toxicity.score_texts(docs, index).collect()}
     assert min(found[i] for i in range(60)) > 0.3 > max(found[i] for i in range(60, 300)) and len(found) == 303
-    dense = np.zeros((len(index.ids), len(index.terms)))
-    for term in range(len(index.terms)):
-        low, high = index.heads[term, 0], index.heads[term, -1]
-        dense[index.example[low:high], term] = index.weight[low:high]
+    own = dict(toxic) | {i: prose(i) for i in range(60, 300)}
+    examples = [(t, w) for _, t, w in index.vectors(flatten(pa.array([own[i] for i in index.ids.tolist()])))]
     for _, terms, weights in index.vectors(flatten(pa.array(list(toxic.values())))):
         best, likeness = index.nearest(terms, weights)
-        every = dense[:, terms] @ weights
-        assert np.allclose(likeness, np.sort(every)[::-1][: len(likeness)]) and np.allclose(every[best], likeness)
+        query = dict(zip(terms.tolist(), weights.tolist(), strict=True))
+        every = np.array([sum(w * query.get(t, 0) for t, w in zip(x.tolist(), y.tolist(), strict=True)) for x, y in examples])
+        assert np.allclose(likeness, np.sort(every)[::-1][: len(likeness)], atol=1e-6) and np.allclose(every[best], likeness, atol=1e-6)
     nothing = toxicity.fit(docs.limit(0), labels.limit(0))
     assert {r["score"] for r in toxicity.score_texts(docs, nothing).collect()} == {0.0}
 
