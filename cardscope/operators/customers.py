@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope import config, schemas
@@ -45,6 +45,14 @@ def customer_spend_metrics(processed: DataFrame) -> DataFrame:
     )
 
 
+def dated_measures(as_of: date) -> dict[str, Column]:
+    """The measures that change with the report date even for a customer without new transactions."""
+    return {
+        "recency_days": F.datediff(F.lit(as_of), F.col("last_transaction")),
+        "customer_tenure_months": F.datediff(F.lit(as_of), F.col("customer_since_date")) / F.lit(config.DAYS_PER_MONTH),
+    }
+
+
 def with_activity_rates(metrics: DataFrame, as_of: date) -> DataFrame:
     """Add days_active, avg_monthly_spend, transaction_frequency and recency_days (unrounded)."""
     days_active = F.datediff("last_transaction", "first_transaction") + 1
@@ -55,7 +63,7 @@ def with_activity_rates(metrics: DataFrame, as_of: date) -> DataFrame:
             ),
             "transaction_frequency": safe_divide(F.col("transaction_count"), F.col("days_active"))
             * F.lit(config.DAYS_PER_MONTH),
-            "recency_days": F.datediff(F.lit(as_of), F.col("last_transaction")),
+            "recency_days": dated_measures(as_of)["recency_days"],
         }
     )
 
@@ -81,8 +89,7 @@ def customers_enhanced(customers: DataFrame, processed: DataFrame, as_of: date)
     out = joined.withColumns(
         {
             "credit_utilization": safe_divide(F.col("avg_monthly_spend"), F.col("credit_limit")) * F.lit(100.0),
-            "customer_tenure_months": F.datediff(F.lit(as_of), F.col("customer_since_date"))
-            / F.lit(config.DAYS_PER_MONTH),
+            "customer_tenure_months": dated_measures(as_of)["customer_tenure_months"],
             "digital_engagement_score": nan_to_null("digital_engagement_score"),
         }
     )

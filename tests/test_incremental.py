@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardscope.plans import jobs
 from cardscope.plans.incremental import incremental_card_etl
 from cardscope.sources import csv_io
-from cardscope.sources.table_store import OtherDateError
+from cardscope.sources.table_store import OtherDateError, latest_entry
 
 
 def _tables(spark, root):
@@ -66,3 +66,22 @@ def test_csv_written_by_pandas_may_hold_inf(spark, out_dir):
     pd.DataFrame({"id": [1, 2, 3], "roi": [float("inf"), -float("inf"), 0.5]}).to_csv(f"{out_dir}/made_up.csv", index=False)
     rows = csv_io.read_csv(spark, f"{out_dir}/made_up.csv", "id long, roi double").orderBy("id").collect()
     assert [r["roi"] for r in rows] == [float("inf"), -float("inf"), 0.5]
+
+
+def test_a_daily_run_writes_only_days_with_new_rows(spark, sf0001, out_dir):
+    incremental_card_etl(spark, sf0001, as_of=date(2025, 6, 28), output_dir=out_dir, recorded_until=datetime(2025, 6, 28, 23)).collect()
+    before = {x["day"]: x["path"] for x in latest_entry(spark, out_dir, "transactions_processed")["days"]}
+    incremental_card_etl(spark, sf0001, as_of=date(2025, 6, 29), output_dir=out_dir, recorded_until=datetime(2025, 6, 29, 23)).collect()
+    after = {x["day"]: x["path"] for x in latest_entry(spark, out_dir, "transactions_processed")["days"]}
+    source = spark.read.parquet(f"{sf0001}/card_transactions.parquet").where("transaction_status = 'APPROVED'")
+    arrived = source.where("created_timestamp > '2025-06-28 23:00:00' AND created_timestamp <= '2025-06-29 23:00:00'")
+    days = {r[0] for r in arrived.select("transaction_date").distinct().collect()}
+    assert len(before) > 200 and {x for x in after if after[x] != before.get(x)} == days & after.keys()
+    full = f"{out_dir}/full"
+    recorded = f"{out_dir}/source"
+    for name in ("customer_master", "marketing_campaigns"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{recorded}/{name}.parquet")
+    known = spark.read.parquet(f"{sf0001}/card_transactions.parquet").where("created_timestamp IS NULL OR created_timestamp <= '2025-06-29 23:00:00'")
+    known.write.parquet(f"{recorded}/card_transactions.parquet")
+    jobs.run_card_etl(spark, recorded, as_of=date(2025, 6, 29), output_dir=full).collect()
+    assert _tables(spark, out_dir) == _tables(spark, full)
