@@ -45,7 +45,7 @@ def customer_spend_metrics(processed: DataFrame) -> DataFrame:
     )
 
 
-def dated_measures(as_of: date) -> dict[str, Column]:
+def dated_measures(as_of: date | Column) -> dict[str, Column]:
     """The measures that change with the report date even for a customer without new transactions."""
     return {
         "recency_days": F.datediff(F.lit(as_of), F.col("last_transaction")),

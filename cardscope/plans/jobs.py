@@ -20,7 +20,7 @@ from cardscope.operators import transactions as tx_ops
 from cardscope.operators.quality import reconcile_transactions
 from cardscope.plans import processing
 from cardscope.session import checkpoint_dir, output_root
-from cardscope.sources import csv_io, table_store
+from cardscope.sources import csv_io, external_csv, table_store
 from cardscope.sources.schema_check import check_sources, require_columns, require_valid
 from cardscope.sources.tables import read_source
 
@@ -265,3 +265,22 @@ def processed_csv_source(spark: SparkSession, source_dir: str, as_of: date = con
         if csv_io.checksum(back[name]) != csv_io.checksum(df):
             raise AssertionError(f"{name} did not read back from CSV unchanged")
     return back["customers_enhanced"]
+
+
+def external_csv_load(spark: SparkSession, csv_dir: str, as_of: date = config.DEFAULT_AS_OF,
+                      output_dir: str | None = None) -> DataFrame:
+    """Store the three processed tables from ``<csv_dir>/<table>.csv``, files that another program wrote for ``as_of``.
+
+    All three are read and checked before the first is published, so a faulty
+    file leaves the stored tables as they were. Returns campaigns_summary as stored.
+    """
+    root = output_root(spark, output_dir)
+    loaded = {name: external_csv.read_external_csv(spark, f"{csv_dir}/{name}.csv", schema) for name, schema in schemas.PROCESSED_SCHEMAS.items()}
+    written = []
+    for name, df in loaded.items():
+        version, path = table_store.new_version_path(root, name)
+        df.write.parquet(path)
+        written.append((name, version, path, spark.read.parquet(path).count()))
+    for name, version, path, rows in written:
+        table_store.publish(spark, root, name, version, path, rows, as_of=as_of)
+    return read_processed(spark, root, "campaigns_summary", as_of)
