@@ -35,6 +35,12 @@ def _run(spark: SparkSession, landing_dir: str, source: str, root: str, name: st
     run_to_end(file_stream(spark, landing_dir, source, max_files_per_trigger), progress, handle)
 
 
+def _published(table: DataFrame, root: str, name: str) -> DataFrame:
+    """Store the merged result as a table of its own, which any reader can open, and return it as stored."""
+    table_store.write_table(table, root, name)
+    return table_store.read_table(table.sparkSession, root, name)
+
+
 def _money(col: str) -> F.Column:
     return F.sum(col).cast("decimal(38,2)")
 
@@ -74,13 +80,13 @@ def streaming_monthly_spend(spark: SparkSession, landing_dir: str, output_dir: s
         _money("spend").cast("double").alias("total_spend"),
         F.count("customer_id").alias("active_customers"),
     )
-    table_store.write_table(months, root, MONTHLY)
-    return table_store.read_table(spark, root, MONTHLY)
+    return _published(months, root, MONTHLY)
 
 
 # --- per-customer running features ---------------------------------------------------------
 
 CUSTOMER_FEATURES = "stream_customer_features"
+CUSTOMER_TABLE = "current_customer_features"
 
 
 def _customer_partials(batch: DataFrame) -> DataFrame:
@@ -113,15 +119,17 @@ def streaming_customer_features_upsert(spark: SparkSession, landing_dir: str, ou
     """
     root = output_root(spark, output_dir)
     _run(spark, landing_dir, "card_transactions", root, CUSTOMER_FEATURES, max_files_per_trigger, _customer_partials, _customer_merge)
-    return read_merged(spark, root, CUSTOMER_FEATURES, _customer_merge).select(
+    features = read_merged(spark, root, CUSTOMER_FEATURES, _customer_merge).select(
         "customer_id", F.coalesce(F.col("spend").cast("double"), F.lit(0.0)).alias("total_spend"), "transaction_count",
         "first_transaction", "last_transaction", F.size("categories").cast("long").alias("unique_categories"),
     )
+    return _published(features, root, CUSTOMER_TABLE)
 
 
 # --- campaign rollup ---------------------------------------------------------------------------
 
 CAMPAIGNS = "stream_campaign_rollup"
+CAMPAIGN_TABLE = "current_campaign_rollup"
 
 
 def _campaign_partials(batch: DataFrame) -> DataFrame:
@@ -156,17 +164,19 @@ def streaming_campaign_rollup(spark: SparkSession, landing_dir: str, output_dir:
     """
     root = output_root(spark, output_dir)
     _run(spark, landing_dir, "marketing_campaigns", root, CAMPAIGNS, max_files_per_trigger, _campaign_partials, _campaign_merge)
-    return read_merged(spark, root, CAMPAIGNS, _campaign_merge).select(
+    rollup = read_merged(spark, root, CAMPAIGNS, _campaign_merge).select(
         *CAMPAIGN_KEYS, "total_customers",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("responses", "conversions")],
         F.col("cost_key.cost").cast("double").alias("campaign_cost"),
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
     )
+    return _published(rollup, root, CAMPAIGN_TABLE)
 
 
 # --- churn-risk tiers --------------------------------------------------------------------------
 
 CHURN_RISK = "stream_churn_risk"
+CHURN_RISK_TABLE = "current_churn_risk"
 
 
 def _risk_partials(batch: DataFrame) -> DataFrame:
@@ -187,7 +197,7 @@ def streaming_churn_risk_tiers(spark: SparkSession, source_dir: str, landing_dir
     """Keep each active customer's latest approved date, days since it and risk tier current.
 
     Dates are stored for all customers and without a window; the present customer
-    table and the window of ``as_of`` are applied on reading. A late row can
+    table and the window of ``as_of`` are applied when the tiers are stored. A late row can
     only move a customer's latest date forward.
     """
     root = output_root(spark, output_dir)
@@ -197,6 +207,7 @@ def streaming_churn_risk_tiers(spark: SparkSession, source_dir: str, landing_dir
         F.col("last_transaction_date") >= months_back(as_of, config.REPORT_WINDOW_MONTHS)
     ).join(active.select("customer_id"), "customer_id", "left_semi")
     days = F.datediff(F.lit(as_of), F.col("last_transaction_date"))
-    return latest.select("customer_id", "last_transaction_date", days.alias("days_since")).withColumn(
+    tiers = latest.select("customer_id", "last_transaction_date", days.alias("days_since")).withColumn(
         "churn_risk_category", recency_risk_tier("days_since")
     )
+    return _published(tiers, root, CHURN_RISK_TABLE)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -159,3 +160,23 @@ def test_months_count_late_rows_after_a_date_far_ahead(spark, odd_tx, out_dir):
     ahead = odd_tx.where("transaction_status = 'APPROVED'").limit(1).withColumn("transaction_date", F.lit("2090-01-01").cast("date"))
     _land([ahead, odd_tx], f"{out_dir}/landing")
     _same(jobs.streaming_monthly_spend(spark, f"{out_dir}/landing", output_dir=out_dir), _batch_monthly(odd_tx.union(ahead)))
+
+
+@pytest.mark.parametrize("batches", [1, 5, 11])
+def test_stored_tables_hold_what_the_streams_return(spark, odd_dir, odd_tx, out_dir, batches):
+    landing, contacts = f"{out_dir}/transactions", f"{out_dir}/contacts"
+    campaigns = read_source(spark, odd_dir, "marketing_campaigns")
+    _land([odd_tx.where(F.abs(F.hash("transaction_id")) % batches == i) for i in range(batches)], landing)
+    _land([campaigns.where(F.abs(F.hash("customer_id")) % batches == i) for i in range(batches)], contacts)
+    jobs.streaming_customer_features_upsert(spark, landing, output_dir=out_dir)
+    jobs.streaming_campaign_rollup(spark, contacts, output_dir=out_dir)
+    jobs.streaming_churn_risk_tiers(spark, odd_dir, landing, output_dir=out_dir)
+    features = table_store.read_table(spark, out_dir, jobs.CUSTOMER_TABLE)
+    expected = approved(odd_tx).where("customer_id IS NOT NULL").groupBy("customer_id").agg(
+        F.coalesce(F.sum("transaction_amount"), F.lit(0)).cast("double").alias("total_spend"), F.count("transaction_amount").alias("transaction_count"),
+        F.min("transaction_date").alias("first_transaction"), F.max("transaction_date").alias("last_transaction"),
+        F.count_distinct("merchant_category").alias("unique_categories"))
+    assert features.columns == expected.columns
+    _same(features, expected)
+    _same(table_store.read_table(spark, out_dir, jobs.CAMPAIGN_TABLE), campaign_rollup(campaigns))
+    _same(table_store.read_table(spark, out_dir, jobs.CHURN_RISK_TABLE), churn_risk_customers(read_source(spark, odd_dir, "customer_master"), odd_tx, date(2025, 6, 30)))
