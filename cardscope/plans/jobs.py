@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cardscope import config, schemas
 from cardscope.churn.bundle import load_current_bundle
 from cardscope.operators import campaigns as camp
+from cardscope.operators import curation
 from cardscope.operators import customers as cust_ops
 from cardscope.operators import dashboard as dash
 from cardscope.operators import profiles as prof
@@ -284,3 +285,13 @@ def external_csv_load(spark: SparkSession, csv_dir: str, as_of: date = config.DE
     for name, version, path, rows in written:
         table_store.publish(spark, root, name, version, path, rows, as_of=as_of)
     return read_processed(spark, root, "campaigns_summary", as_of)
+
+
+def curated_card_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the cleaned transactions, and in ``quarantined_card_transactions`` the unusable ones with every reason; return the former."""
+    root = output_root(spark, output_dir)
+    checkpoint_dir(spark)
+    rows = curation.with_reasons(read_source(spark, source_dir, "card_transactions"), read_source(spark, source_dir, "customer_master")).checkpoint()
+    table_store.write_table(rows.where(F.size("reasons") > 0), root, "quarantined_card_transactions")
+    table_store.write_table(curation.uniform(rows.where(F.size("reasons") == 0)), root, "curated_card_transactions")
+    return table_store.read_table(spark, root, "curated_card_transactions")
