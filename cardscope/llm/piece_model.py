@@ -9,6 +9,7 @@ for many pairs at once, by following both pieces' merges from the border outward
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,14 +90,29 @@ class PieceModel:
 
     def merge(self, text: str) -> list[tuple]:
         """Merge the characters of a text as a byte-pair model does; each result is (piece, left part, right part)."""
-        symbols: list[tuple] = [(x, None, None) for x in text]
-        while len(symbols) > 1:
-            best = max(((self.scores[self.ids[x[0] + y[0]]], -i) for i, (x, y) in enumerate(zip(symbols, symbols[1:], strict=False)) if x[0] + y[0] in self.ids), default=None)
-            if best is None:
-                break
-            i = -best[1]
-            symbols[i : i + 2] = [(symbols[i][0] + symbols[i + 1][0], symbols[i], symbols[i + 1])]
-        return symbols
+        symbols: list[tuple | None] = [(x, None, None) for x in text]
+        after, before = list(range(1, len(text) + 1)), list(range(-1, len(text) - 1))
+        waiting: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(symbols):
+                joined = symbols[left][0] + symbols[after[left]][0]
+                if joined in self.ids:
+                    heapq.heappush(waiting, (-self.scores[self.ids[joined]], left, joined))
+
+        for i in range(len(symbols)):
+            offer(i)
+        while waiting:
+            _, left, joined = heapq.heappop(waiting)
+            right = after[left]
+            if symbols[left] is None or right >= len(symbols) or symbols[left][0] + symbols[right][0] != joined:
+                continue  # one of the two has been merged since
+            symbols[left], symbols[right], after[left] = (joined, symbols[left], symbols[right]), None, after[right]
+            if after[left] < len(symbols):
+                before[after[left]] = left
+            offer(before[left])
+            offer(left)
+        return [x for x in symbols if x is not None]
 
     def _follow_merges(self) -> None:
         """For each piece, the symbols at its right and left border from one character up to the piece."""

@@ -115,7 +115,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on bounded samples of ``docs``: texts that ``labels`` (``doc_id``, ``quality``) marks 1, and any texts."""
-    prior = labels.agg(F.avg("quality")).first()[0] or 0.5
+    share = labels.agg(F.avg("quality")).first()[0]
+    prior = 0.5 if share is None else share  # without any label; a share of 0 is known, and stays 0
     good = sample_ids(labels.filter("quality = 1"), SAMPLE).withColumn("good", F.lit(True))
     anything = sample_ids(docs, SAMPLE).withColumn("good", F.lit(False))
     # At most 2 * SAMPLE ids are broadcast, and as many short rows come back.

@@ -23,6 +23,8 @@ from cardscope.llm.piece_model import BPE, SPACE, PieceModel, substring_hashes
 #: Distinct words whose ids a task remembers, and characters that one search holds at a time.
 REMEMBERED = 400_000
 _AT_ONCE = 1 << 20
+#: Characters without a certain cut beyond which a byte-pair model's own merges take fewer steps than the search.
+_LONG = 1000
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -69,6 +71,10 @@ class Encoder:
                 ids.append(piece)
         return ids
 
+    def _merged(self, text: str) -> list[int]:
+        merged = [(self.model.ids.get(x[0], self.model.other), ord(x[0][-1])) for x in self.model.merge(text)]
+        return self._ids(*np.array(merged).T)
+
     def learn_words(self, words: list[str]) -> None:
         """Find the ids of new words, all those of one length together.
 
@@ -77,8 +83,7 @@ class Encoder:
         """
         if self.model.kind == BPE:  # runs of spaces merge by place, as all have one score
             for word in [x for x in words if x.startswith(SPACE * 2)]:
-                merged = [(self.model.ids.get(x[0], self.model.other), ord(x[0][-1])) for x in self.model.merge(word)]
-                self.known[word] = self._ids(*np.array(merged).T)
+                self.known[word] = self._merged(word)
             words = [x for x in words if not x.startswith(SPACE * 2)]
         if not words:
             return
@@ -93,9 +98,12 @@ class Encoder:
         cuts = ends.tolist()
         parts = [text[x:y] for x, y in zip([0, *cuts], cuts, strict=False)]
         lengths = defaultdict(list)
-        for part in set(parts):
-            lengths[len(part)].append(part)
         ids: dict[str, list[int]] = {}
+        for part in set(parts):
+            if self.model.kind == BPE and len(part) > _LONG:
+                ids[part] = self._merged(part)
+            else:
+                lengths[len(part)].append(part)
         for length, same in lengths.items():
             step = max(1, _AT_ONCE // length)
             for block in (same[x : x + step] for x in range(0, len(same), step)):

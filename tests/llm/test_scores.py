@@ -26,6 +26,8 @@ def test_quality_learns_from_good_and_unlabelled_texts(spark):
     found = {r["doc_id"]: r["score"] for r in quality.score_texts(docs, quality.fit(docs, labels)).collect()}
     assert len(found) == 263 and all(0 <= x <= 1 for x in found.values())
     assert min(found[i] for i in range(100, 200)) > 0.3 > max(found[i] for i in range(230, 260))
+    all_bad = quality.fit(docs, labels.filter("quality = 0"))
+    assert max(r["score"] for r in quality.score_texts(docs, all_bad).collect()) < 0.3
     nothing = quality.fit(docs.limit(0), labels.limit(0))
     assert quality.score_texts(docs.limit(0), nothing).count() == 0
 

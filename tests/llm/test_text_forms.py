@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import random
+import time
 import zipfile
 
 import pyarrow as pa
@@ -137,6 +138,15 @@ def test_piece_ids_equal_the_library(spark):
     assert all(r["exact"] for r in rows) and {r["doc_id"]: r["n_ids"] for r in rows}[99] == 0
 
 
+def test_long_runs_and_words_take_seconds():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoder, library = Encoder(PieceModel.load(path)), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [" " * 100_000, "x" + " " * 5001 + "y", "a" * 80_001, "".join(random.Random(1).choices("etaoinshr", k=50_000))]
+    started = time.monotonic()
+    assert [x.tolist() for x in encoder.encode(texts)] == library.encode(texts)
+    assert time.monotonic() - started < 30
+
+
 def test_unigram_search_equals_brute_force():
     pieces = ["▁", "a", "b", "ab", "ba", "aba", "▁a", "bb"]  # a made-up vocabulary
     scores = [-3.0, -2.5, -2.7, -3.1, -3.3, -5.0, -4.1, -4.9]
