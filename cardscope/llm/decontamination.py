@@ -71,7 +71,7 @@ def _both_windows(text: Column) -> Column:
 
 
 def _slots(matches: Column, item_words: Column, item_template: Column, doc_words: Column) -> Column:
-    """Distinct (copy, value in the item, value in the document) behind the placeholders of matching windows."""
+    """(Copy, value in the item, value in the document) behind the placeholders of each matching window."""
 
     def of_window(match: Column) -> Column:
         def at(k: Column) -> Column:
@@ -84,7 +84,7 @@ def _slots(matches: Column, item_words: Column, item_template: Column, doc_words
 
         return F.filter(F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), at), lambda x: x["slot"])
 
-    return F.array_distinct(F.flatten(F.transform(matches, of_window)))
+    return F.flatten(F.transform(matches, of_window))
 
 
 def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -103,15 +103,18 @@ def leaked_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
     items = work.keep(items.dropDuplicates(["item"]), "items")
     wanted = work.keep(items.select("item", F.inline(_both_windows(F.array_join("item_words", " "))).alias("item_at", "window")), "windows")
     found = docs.select("doc_id", F.inline(_both_windows(F.col("text"))).alias("doc_at", "window"))
-    matches = join_checked(found, wanted, "window").groupBy("doc_id", "item").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("matches"))
-    in_item = F.array_distinct(F.flatten(F.transform("matches", lambda m: F.sequence(m["item_at"], m["item_at"] + WINDOW - 1))))
+    matches = join_checked(found, wanted, "window").groupBy("doc_id", "item").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("matches"), F.collect_set("item_at").alias("places"))
+    in_item = F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + WINDOW - 1))))
     likely = work.keep(
         matches.join(items, "item").withColumn("covered", F.size(in_item) / F.size("item_words")).filter(F.col("covered") >= LEAST_COVERED),
         "likely",
     )
     texts = join_checked(docs, work.keep(likely.select("doc_id").distinct(), "ids"), "doc_id", "left_semi").select("doc_id", _words(F.col("text")).alias("doc_words"))
-    compared = texts.join(likely, "doc_id").withColumn("pairs", _slots(F.col("matches"), F.col("item_words"), F.col("item_template"), F.col("doc_words")))
-    values = F.size(F.array_distinct(F.transform("pairs", lambda x: F.struct(x["copy"], x["old"]))))
-    same = F.forall("pairs", lambda x: x["old"].eqNullSafe(x["new"]))
-    checked = compared.filter(values >= LEAST_CONSISTENT * F.size("pairs"))
-    return checked.groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max(F.size("pairs")).alias("slots"), F.max(same).alias("verbatim"))
+    # Windows overlap and copies repeat, so values are made distinct by grouping; a text of nothing but copies stays linear.
+    item = ["doc_id", "item_id", "item", "covered"]
+    slots = texts.join(likely, "doc_id").select(*item, F.explode_outer(_slots(F.col("matches"), F.col("item_words"), F.col("item_template"), F.col("doc_words"))).alias("slot"))
+    pairs = slots.select(*item, "slot.copy", "slot.old", "slot.new").distinct()
+    values = pairs.groupBy(*item, "copy", "old").agg(F.count("copy").alias("pairs"), F.bool_and(F.col("old").eqNullSafe(F.col("new"))).alias("same"))
+    compared = values.groupBy(*item).agg(F.sum("pairs").cast("int").alias("slots"), F.count("copy").alias("values"), F.bool_and("same").alias("verbatim"))
+    checked = compared.filter(F.col("values") >= LEAST_CONSISTENT * F.col("slots"))
+    return checked.groupBy("doc_id", "item_id").agg(*[F.max(x).alias(x) for x in ("covered", "slots", "verbatim")])

@@ -12,7 +12,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -30,10 +30,14 @@ _LOOSE = set("p li dt dd tr td th option thead tbody tfoot".split()) | _INLINE
 _GENERIC = set("div section center table tbody tr td".split())
 #: Elements that hold no article text wherever they stand.
 _BOILERPLATE = set("head nav footer aside form menu dialog fieldset".split())
-_BOILERPLATE_NAMES = re.compile(
-    r"(ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|comment-?(list|section)|consent|cookies?|disqus|footer|header|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|replies|share|sharing|sidebar|social|sponsor(ed)?|subscribe|toolbar|widget)"
+#: Words that name such a box in a class, id or role, alone or as a part ("cookie-banner", "userComments").
+_BOX_WORDS = set(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus masthead menu modal "
+    "nav navbar navigation newsletter notice popup promo promoted related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Parts after which such a word tells of the page around the article, not of the box ("with-sidebar").
+_ABOUT_PAGE = set("with has no without".split())
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|svg|iframe|noscript|textarea|select|button|object|title)(?=[\s/>])(?:(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
@@ -65,6 +69,14 @@ def _tokens(page: str) -> Iterator[re.Match]:
         yield token
 
 
+def _names_box(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a box without article text; an article's own header and footer parts may hold some."""
+    parts = [x.lower() for x in _PARTS.findall(name)]
+    if parts[-1:] in (["header"], ["footer"]) and (len(parts) == 1 or not in_article):
+        return True
+    return any(x in _BOX_WORDS and before not in _ABOUT_PAGE for before, x in zip(["", *parts], parts))
+
+
 @dataclass
 class Block:
     """Words between two block tags, with the elements around them and the tags just before them."""
@@ -110,10 +122,10 @@ def read_blocks(page: str) -> Iterator[Block]:
                     pass
         elif not rest.endswith("/") and name not in ("html", "body"):
             loose = ""
-            names = [x.lower() for found in _NAMES.findall(rest) for x in "".join(found).split()]
+            names = [x for found in _NAMES.findall(rest) for x in "".join(found).split()]
             in_article = any(x in ("article", "main") for x, _, _ in opened)
-            bad = name in _BOILERPLATE or name == "header" and not in_article or any(_BOILERPLATE_NAMES.fullmatch(x) for x in names)
-            opened.append((name, (name, *("." + x for x in names)), bad and name not in ("article", "main")))
+            bad = name in _BOILERPLATE or name == "header" and not in_article or any(_names_box(x, in_article) for x in names)
+            opened.append((name, (name, *("." + x.lower() for x in names)), bad and name not in ("article", "main")))
     yield from close()
 
 
@@ -158,39 +170,50 @@ def marked_text(page: str) -> str | None:
     return " ".join(found) or None
 
 
-def learn(pages: list[tuple[str, str]]) -> Weights:
-    """Weights from pages with their known main text: log odds of words, and share of tags, inside and outside it."""
-    inside, outside, tags_in, tags_out = Counter(), Counter(), Counter(), Counter()
-    for page, known in pages:
-        at = 0
-        for block in read_blocks(page):
-            place = known.find(block.text, at)
-            words = len(block.text.split())
-            if place >= 0 and not block.boilerplate:
-                at = place + len(block.text)
-                inside.update({x: words for x in set(block.around)})
-                tags_in.update(block.tags)
-            else:
-                if not block.boilerplate:
-                    outside.update({x: words for x in set(block.around)})
-                tags_out.update(block.tags)
-    return Weights(
-        {x: max(-3.0, min(3.0, math.log((inside[x] + 1) / (outside[x] + 1)))) for x in inside | outside},
-        {x: 0.01 + 0.5 * tags_out[x] / (tags_in[x] + tags_out[x]) for x in tags_in | tags_out},
-    )
+def count_evidence(page: str, known: str) -> Counter:
+    """Words by the elements around them, and tags, inside and outside the known main text: (kind, key, inside) to count."""
+    counts, at = Counter(), 0
+    for block in read_blocks(page):
+        place = known.find(block.text, at)
+        words = len(block.text.split())
+        inside = place >= 0 and not block.boilerplate
+        if inside:
+            at = place + len(block.text)
+        if not block.boilerplate:
+            counts.update({("word", x, inside): words for x in set(block.around)})
+        counts.update(("tag", x, inside) for x in block.tags)
+    return counts
+
+
+def weigh(evidence: Iterable[tuple[str, str, int, int]]) -> Weights:
+    """Weights from (kind, key, count inside, count outside): log odds of words, and share of tags outside."""
+    found = Weights()
+    for kind, key, inside, outside in evidence:
+        if kind == "word":
+            found.words[key] = max(-3.0, min(3.0, math.log((inside + 1) / (outside + 1))))
+        else:
+            found.tags[key] = 0.01 + 0.5 * outside / (inside + outside)
+    return found
 
 
 def fit(pages: DataFrame) -> Weights:
-    """Learn from a bounded sample of pages (``page_id``, ``html``) that mark their article themselves."""
-    marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE)
+    """Learn from a bounded sample of pages (``page_id``, ``html``) that mark their article themselves.
+
+    The pages are read on the executors; only the counts of their elements and names come back.
+    """
+    marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [marked_text(x.as_py()) for x in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([batch.column("html"), pa.array(known, pa.string())], ["page", "known"])
-
-    rows = pages.select("page_id", "html").join(F.broadcast(marked), "page_id", "left_semi").mapInArrow(run, "page string, known string").toArrow()
-    return learn([(x, y) for x, y in zip(rows["page"].to_pylist(), rows["known"].to_pylist(), strict=True) if y])
+            counts = Counter()
+            for page in batch.column("html"):
+                if known := marked_text(page.as_py() or ""):
+                    counts.update(count_evidence(page.as_py(), known))
+            rows = [{"kind": kind, "key": key, "inside": n * inside, "outside": n * (not inside)} for (kind, key, inside), n in counts.items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema({"kind": pa.string(), "key": pa.string(), "inside": pa.int64(), "outside": pa.int64()}))
+
+    counted = pages.select("page_id", "html").join(F.broadcast(marked), "page_id", "left_semi").mapInArrow(run, "kind string, key string, inside long, outside long")
+    return weigh(counted.groupBy("kind", "key").agg(F.sum("inside"), F.sum("outside")).collect())
 
 
 def extract(pages: DataFrame, weights: Weights) -> DataFrame:

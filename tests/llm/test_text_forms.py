@@ -39,6 +39,15 @@ def test_main_text_goes_on_after_a_box_inside_the_article():
     assert main_text.main_text(page, main_text.Weights({"article": 3.0})) == f"{first} {second}"
 
 
+def test_boxes_are_told_by_any_part_of_their_names():
+    first, second = prose(1, 60), prose(3, 50)
+    for name in ("ad-slot", "cookie-banner", "newsletter-signup", "user-comments", "related-posts", "userComments", "AD_box"):
+        page = f"<article class='post with-sidebar'><div class='post-header'>Title</div><p>{first}</p><div class='{name}'><p>{prose(2)}</p></div><p>{second}</p></article>"
+        assert main_text.main_text(page, main_text.Weights({"article": 3.0})) == f"Title {first} {second}"
+    kept = "<main><div id='shareholders'>one</div><div class='adverb loaded'>two</div></main>"
+    assert main_text.main_text(kept, main_text.Weights()) == "one two"
+
+
 def test_text_after_empty_and_custom_elements_is_read():
     def read(page):
         return [x.text for x in main_text.read_blocks(page)]
@@ -50,7 +59,8 @@ def test_text_after_empty_and_custom_elements_is_read():
 
 def test_text_directly_in_a_div_is_found_on_pages_without_an_article():
     marked = f'<div class="ads">{prose(1)}</div><div>{prose(2)}</div><article><p>{prose(3)}</p></article>'
-    weights = main_text.learn([(marked, main_text.marked_text(marked))])
+    counts = main_text.count_evidence(marked, main_text.marked_text(marked))
+    weights = main_text.weigh((kind, key, counts[kind, key, True], counts[kind, key, False]) for kind, key in {x[:2] for x in counts})
     assert main_text.main_text(f"<body><nav>{prose(4)}</nav><div>{prose(5)}</div></body>", weights) == prose(5)
 
 
@@ -118,6 +128,14 @@ def test_copied_and_reparameterised_questions_are_found(spark):
     assert decontamination.leaked_items(spark, docs.limit(0), benchmark).count() == 0
 
 
+def test_a_text_of_thousands_of_copies_is_compared(spark):
+    item = "The farmer Kalomi sold 12 kg of apples to Rutesona for 40 dollars and kept 3 baskets"  # made up for the test
+    docs = documents(spark, [(1, " ".join([item] * 5000)), (2, " ".join([item.replace("12", str(i)) for i in range(3000)])), (3, prose(3, 5000))])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r["doc_id"]: (r["covered"], r["verbatim"]) for r in decontamination.leaked_items(spark, docs, benchmark).collect()}
+    assert found == {1: (1.0, True), 2: (1.0, False)}
+
+
 def test_copies_in_capitals_and_other_lines_are_found(spark):
     item = "Then Anna met Boris and Clara near Dover while Edgar sent Fiona 12 boxes of 5 kg from Genoa to Hanna in Izmir"
     docs = documents(spark, [(1, f"{prose(1)} {item.upper()} {prose(2)}"), (2, f"{prose(3)} {item.replace(' ', chr(10))}"), (3, prose(4))])
