@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cardscope import config
 from cardscope.functions.bands import utilization_category as utilization_category_expr
 from cardscope.functions.numeric import nan_to_null
-from cardscope.operators.ranking import with_quantile_bins
+from cardscope.operators.joins import BROADCAST_ROWS
+from cardscope.operators.ranking import prefix_sum, with_quantile_bins
 from cardscope.operators.reports import approved
 from cardscope.functions.calendar import month_start
 
@@ -173,10 +174,26 @@ def encoded_columns(state: FeatureState) -> dict[str, Column]:
     return {f"{c}_encoded": _code(c, state.labels[c]) for c in CATEGORICAL}
 
 
-def label_encode(with_categories: DataFrame, state: FeatureState | None = None) -> DataFrame:
-    """customer_id and the seven integer codes (fitted on this input unless ``state`` is given)."""
-    state = state or fit_feature_state(with_categories)
-    return with_categories.select("customer_id", *[v.alias(k) for k, v in encoded_columns(state).items()])
+def label_codes(with_categories: DataFrame) -> DataFrame:
+    """Each distinct text of each categorical column with its code: ``column``, ``text`` and ``code``.
+
+    Codes are 0-based positions in code-point order. They are numbered across
+    all tasks, so a column may have any number of distinct texts.
+    """
+    pairs = [F.struct(F.lit(c).alias("column"), _text_or_nan(c).alias("text")) for c in CATEGORICAL]
+    texts = with_categories.select(F.inline(F.array(*pairs))).distinct()
+    return prefix_sum(texts, ["text"], out="code", group_by=["column"])
+
+
+def label_encode(with_categories: DataFrame) -> DataFrame:
+    """customer_id and the seven integer codes, each joined from the column's distinct texts."""
+    codes = label_codes(with_categories)
+    sizes = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+    out = with_categories.select("customer_id", *[_text_or_nan(c).alias(c) for c in CATEGORICAL])
+    for c in CATEGORICAL:
+        own = codes.where(F.col("column") == c).select(F.col("text").alias(c), F.col("code").cast("int").alias(f"{c}_encoded"))
+        out = out.join(F.broadcast(own) if sizes.get(c, 0) <= BROADCAST_ROWS else own, c)
+    return out.select("customer_id", *[f"{c}_encoded" for c in CATEGORICAL])
 
 
 def spend_trend(transactions: DataFrame) -> DataFrame:

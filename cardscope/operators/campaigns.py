@@ -3,30 +3,44 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope import config, schemas
 from cardscope.functions.numeric import round_half_even, safe_divide
+from cardscope.session import checkpoint_dir
 from cardscope.sources.extract import extract_campaigns
 
 CAMPAIGN_KEYS = ["campaign_id", "campaign_name", "campaign_type", "channel"]
 
 
-def _first_cost() -> Column:
-    """Cost on the row with the lowest customer_id (NULL ids last), lowest cost on a tie.
+# Any cost in cents, shifted by half of this, lies between 0 and this.
+_COST_SPAN = Decimal(2 * 10**18)
 
-    The minimum of a struct compares its fields in order, so one partial
-    aggregate finds the row without sorting the group.
+
+def lowest_customer_cost() -> dict[str, Column]:
+    """Aggregates from which :func:`campaign_cost` reads the cost of the lowest customer_id.
+
+    Id and cost are packed into one decimal, ordered by id and then cost. Unlike the
+    minimum of a struct, that of a decimal can be kept in a hash aggregate, so no
+    group is sorted. Rows without an id have a minimum of their own. Both
+    minima can be merged by taking minima again.
     """
-    cost = F.col("campaign_cost")
-    key = F.struct(
-        F.col("customer_id").isNull().alias("id_missing"),
-        F.col("customer_id").alias("id"),
-        cost.alias("cost"),
-    )
-    return F.min(F.when(cost.isNotNull(), key)).getField("cost")
+    cost = F.col("campaign_cost").cast("decimal(18,2)")
+    cents = (cost * 100).cast("decimal(19,0)") + F.lit(_COST_SPAN / 2)
+    packed = F.col("customer_id").cast("decimal(19,0)") * F.lit(_COST_SPAN) + cents
+    return {
+        "cost_by_id": F.min(packed.cast("decimal(38,0)")),
+        "cost_without_id": F.min(F.when(F.col("customer_id").isNull(), cost)),
+    }
+
+
+def campaign_cost() -> Column:
+    """Cost on the row with the lowest customer_id (NULL ids last), lowest cost on a tie."""
+    cents = (F.pmod("cost_by_id", F.lit(_COST_SPAN)) - F.lit(_COST_SPAN / 2)).cast("decimal(19,0)")
+    return F.coalesce((cents * F.lit(Decimal("0.01"))).cast("decimal(18,2)"), F.col("cost_without_id"))
 
 
 def campaign_rollup(contacts: DataFrame) -> DataFrame:
@@ -37,10 +51,11 @@ def campaign_rollup(contacts: DataFrame) -> DataFrame:
         F.count("customer_id").alias("total_customers"),
         F.coalesce(F.sum("response_flag"), F.lit(0)).cast("long").alias("responses"),
         F.coalesce(F.sum("conversion_flag"), F.lit(0)).cast("long").alias("conversions"),
-        _first_cost().cast("double").alias("campaign_cost"),
+        *[x.alias(name) for name, x in lowest_customer_cost().items()],
         F.coalesce(F.sum("revenue_generated"), F.lit(0)).cast("double").alias("revenue"),
     )
-    return agg
+    return agg.select(*CAMPAIGN_KEYS, "total_customers", "responses", "conversions",
+                      campaign_cost().cast("double").alias("campaign_cost"), "revenue")
 
 
 def with_campaign_rates(rollup: DataFrame) -> DataFrame:
@@ -130,6 +145,8 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
     twice by a campaign counts once, and a customer without spend in the
     window counts with zero. Spend is first summed per customer and day, so
     an account with a large share of all rows costs at most one row per day.
+    Those sums are stored once, from the earliest campaign start on, as both
+    groups need them.
     Contacted spend joins contacts to those daily sums on ``customer_id``
     with the window as a join condition. Spend of all active customers
     comes from one total per day, equi-joined to each campaign's window days
@@ -137,7 +154,9 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
     campaigns with the customers. Other customers' spend is the difference.
     """
     population = customers.where(F.col("status") == F.lit(config.ACTIVE)).select("customer_id")
-    windows = _campaign_windows(contacts, as_of)
+    checkpoint_dir(contacts.sparkSession)
+    windows = _campaign_windows(contacts, as_of).checkpoint()
+    earliest = windows.agg(F.min("start_date")).first()[0] or as_of
 
     contacted = (
         contacts.where(F.col("campaign_id").isNotNull() & F.col("customer_id").isNotNull())
@@ -149,13 +168,13 @@ def campaign_customer_lift(contacts: DataFrame, customers: DataFrame, transactio
     daily = (
         transactions.where(
             (F.col("transaction_status") == F.lit(config.APPROVED))
-            & (F.col("transaction_date") <= F.lit(as_of))
+            & F.col("transaction_date").between(F.lit(earliest), F.lit(as_of))
             & F.col("customer_id").isNotNull()
         )
         .join(population, "customer_id", "left_semi")
         .groupBy("customer_id", "transaction_date")
         .agg(F.sum("transaction_amount").alias("day_sum"))
-    )
+    ).checkpoint()
 
     contacted_counts = contacted.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("contacted_customers"))
     in_window = (F.col("transaction_date") >= F.col("start_date")) & (F.col("transaction_date") <= F.col("window_end"))

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.operators.joins import join_null_safe
+from cardscope.operators.joins import broadcast_checked, join_null_safe
 from cardscope.session import checkpoint_dir
 
 _ROW = "_row_id"
@@ -97,16 +97,31 @@ def quantile_bin(rank: Column, n: Column, q: int) -> Column:
     return F.when(rank.isNotNull() & n.isNotNull(), binned)
 
 
+def _bin_by_starts(starts: Sequence[tuple[int, Column]], present: Column) -> Column:
+    """The highest bin whose start the row has reached; NULL where ``present`` is false.
+
+    ``starts`` holds each bin with the condition of lying at or beyond its first value.
+    """
+    out = F.when(~present, F.lit(None).cast("int"))
+    for b, reached in sorted(starts, key=lambda x: -x[0]):
+        out = out.when(reached, F.lit(b))
+    return out.cast("int")
+
+
 def with_quantile_bins(df: DataFrame, value: str, q: int, out: str) -> DataFrame:
     """Add ``out``: quantile bin 1..q of ``value`` over the whole frame; NULL value gives NULL.
 
-    Equal values always share a bin.
+    Equal values always share a bin. Only the lowest value of each bin, at most
+    ``q`` rows, comes back from the ranking; rows are compared with those
+    values, so they are neither moved nor joined.
     """
     ranks = min_rank_values(df, value)
     # One aggregate row, broadcast to every task: constant size, no row pairs.
     n = ranks.agg(F.sum("n_equal").alias("_n"))
-    binned = ranks.crossJoin(F.broadcast(n)).select(value, quantile_bin(F.col("rank"), F.col("_n"), q).alias(out))
-    return df.join(binned, value, "left")
+    binned = ranks.crossJoin(F.broadcast(n)).select(value, quantile_bin(F.col("rank"), F.col("_n"), q).alias("_b"))
+    starts = binned.groupBy("_b").agg(F.min(value).alias("_v")).collect()
+    return df.withColumn(out, _bin_by_starts([(r["_b"], F.col(value) >= F.lit(r["_v"])) for r in starts],
+                                             F.col(value).isNotNull()))
 
 
 def with_quantile_bins_many(df: DataFrame, key: str, specs: Sequence[tuple[str, int, str, bool]]) -> DataFrame:
@@ -115,9 +130,9 @@ def with_quantile_bins_many(df: DataFrame, key: str, specs: Sequence[tuple[str,
     ``specs`` holds ``(value, q, out, split_ties)``: with ``split_ties`` the
     bin is that of the row's distinct position ordered by (value, ``key``),
     otherwise of the tie-aware rank. ``key`` must be unique. All measures are
-    stacked into one table, ranked by a single range-partitioned sort with a
-    group per measure, and pivoted back with one join on (measure, value,
-    tie). NULL values give NULL bins.
+    stacked into one table and ranked by a single range-partitioned sort with a
+    group per measure. Only the first value (and key) of each bin comes back,
+    and the rows are compared with those. NULL values give NULL bins.
     """
     stacked = None
     for i, (value, _, _, split) in enumerate(specs):
@@ -127,23 +142,27 @@ def with_quantile_bins_many(df: DataFrame, key: str, specs: Sequence[tuple[str,
                                   F.col(key).cast("long").alias("_t"), F.lit(1).cast("long").alias("_c"))
         else:
             part = present.groupBy(F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c")).select(
-                F.lit(i).alias("_m"), "_v", F.lit(0).cast("long").alias("_t"), "_c")
+                F.lit(i).alias("_m"), "_v", F.lit(None).cast("long").alias("_t"), "_c")
         stacked = part if stacked is None else stacked.unionByName(part)
     ranked = prefix_sum(stacked, ["_v", "_t"], weight="_c", out="_before", group_by=["_m"])
-    sizes = stacked.groupBy("_m").agg(F.sum("_c").alias("_n"))
+    sizes = ranked.groupBy("_m").agg(F.sum("_c").alias("_n"))
     qs = F.element_at(F.array(*[F.lit(q) for _, q, _, _ in specs]), F.col("_m") + 1)
-    binned = ranked.join(F.broadcast(sizes), "_m").select(
-        "_m", "_v", "_t", _bin_by_q(F.col("_before") + 1, F.col("_n"), qs).alias("_b"))
-    long = None
-    for i, (value, _, _, split) in enumerate(specs):
-        part = df.where(F.col(value).isNotNull()).select(
-            F.col(key).alias("_k"), F.lit(i).alias("_m"), F.col(value).cast("double").alias("_v"),
-            (F.col(key).cast("long") if split else F.lit(0).cast("long")).alias("_t"))
-        long = part if long is None else long.unionByName(part)
-    matched = long.join(binned, ["_m", "_v", "_t"])
-    wide = matched.groupBy("_k").agg(
-        *[F.max(F.when(F.col("_m") == i, F.col("_b"))).alias(out) for i, (_, _, out, _) in enumerate(specs)])
-    return df.join(wide.withColumnRenamed("_k", key), key, "left")
+    bin_at = _bin_by_q(F.col("_before") + 1, F.col("_n"), qs)
+    opens_bin = F.col("_t").isNull() | (F.col("_before") == 0) | (bin_at != _bin_by_q(F.col("_before"), F.col("_n"), qs))
+    # With split ties only the row that opens a bin is left, so both minima are that row's.
+    starts = (
+        ranked.join(F.broadcast(sizes), "_m").where(opens_bin)
+        .groupBy("_m", bin_at.alias("_b")).agg(F.min("_v").alias("_v"), F.min("_t").alias("_t")).collect()
+    )
+    bins = {}
+    for i, (value, _, out, split) in enumerate(specs):
+        v = F.col(value).cast("double")
+        reached = [
+            (r["_b"], (v > r["_v"]) | ((v == r["_v"]) & (F.col(key) >= r["_t"])) if split else v >= r["_v"])
+            for r in starts if r["_m"] == i
+        ]
+        bins[out] = _bin_by_starts(reached, v.isNotNull())
+    return df.withColumns(bins)
 
 
 def _bin_by_q(rank: Column, n: Column, q: Column) -> Column:
@@ -155,22 +174,6 @@ def _bin_by_q(rank: Column, n: Column, q: Column) -> Column:
     return F.when(rank.isNotNull() & n.isNotNull(), binned)
 
 
-def with_position_bins(df: DataFrame, value: str, tie_break: str, q: int, out: str) -> DataFrame:
-    """Add ``out``: quantile bin of each row's position 1..n when ordered by (value, tie_break).
-
-    Every non-null value gets a distinct position, so ties are split by
-    ``tie_break`` (a unique key). NULL value gives NULL.
-    """
-    present = df.where(F.col(value).isNotNull()).select(tie_break, value)
-    positions = prefix_sum(present, [value, tie_break], out="_before")
-    # One aggregate row, broadcast to every task: constant size, no row pairs.
-    n = present.agg(F.count(F.lit(1)).alias("_n"))
-    binned = positions.crossJoin(F.broadcast(n)).select(
-        tie_break, quantile_bin(F.col("_before") + 1, F.col("_n"), q).alias(out)
-    )
-    return df.join(binned, tie_break, "left")
-
-
 def exact_percentiles(df: DataFrame, value: str, group_by: Sequence[str], probs: Sequence[float],
                       names: Sequence[str]) -> DataFrame:
     """Per group, linearly interpolated percentiles of non-null ``value``, with the group size ``n``.
@@ -183,7 +186,7 @@ def exact_percentiles(df: DataFrame, value: str, group_by: Sequence[str], probs:
     """
     ranks = min_rank_values(df, value, group_by)
     sizes = ranks.groupBy(*group_by).agg(F.sum("n_equal").alias("n"))
-    sized = join_null_safe(ranks, sizes, list(group_by))
+    sized = join_null_safe(ranks, broadcast_checked(sizes), list(group_by))
     first = F.col("rank") - 1
     last = first + F.col("n_equal") - 1
     aggs = []

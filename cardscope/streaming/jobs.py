@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardscope import config
 from cardscope.functions.bands import recency_risk_tier
 from cardscope.functions.calendar import month_start, months_back
-from cardscope.operators.campaigns import CAMPAIGN_KEYS
+from cardscope.operators.campaigns import CAMPAIGN_KEYS, campaign_cost, lowest_customer_cost
 from cardscope.session import output_root
 from cardscope.sources import table_store
 from cardscope.sources.tables import read_source
@@ -135,14 +135,11 @@ CAMPAIGN_TABLE = "current_campaign_rollup"
 def _campaign_partials(batch: DataFrame) -> DataFrame:
     keyed = batch.where(F.col("campaign_id").isNotNull() & F.col("campaign_name").isNotNull()
                         & F.col("campaign_type").isNotNull() & F.col("channel").isNotNull())
-    cost = F.col("campaign_cost")
-    key = F.struct(F.col("customer_id").isNull().alias("id_missing"), F.col("customer_id").alias("id"),
-                   cost.alias("cost"))
     return keyed.groupBy(*CAMPAIGN_KEYS).agg(
         F.count("customer_id").alias("total_customers"),
         F.sum("response_flag").cast("long").alias("responses"),
         F.sum("conversion_flag").cast("long").alias("conversions"),
-        F.min(F.when(cost.isNotNull(), key)).alias("cost_key"),
+        *[x.alias(name) for name, x in lowest_customer_cost().items()],
         _money("revenue_generated").alias("revenue"),
     )
 
@@ -150,7 +147,7 @@ def _campaign_partials(batch: DataFrame) -> DataFrame:
 def _campaign_merge(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*CAMPAIGN_KEYS).agg(
         *[F.sum(c).alias(c) for c in ("total_customers", "responses", "conversions")],
-        F.min("cost_key").alias("cost_key"),
+        *[F.min(c).alias(c) for c in ("cost_by_id", "cost_without_id")],
         _money("revenue").alias("revenue"),
     )
 
@@ -159,15 +156,15 @@ def streaming_campaign_rollup(spark: SparkSession, landing_dir: str, output_dir:
                               max_files_per_trigger: int = 1) -> DataFrame:
     """Keep the per-campaign rollup current as contact rows arrive, in any order.
 
-    The campaign cost is kept as the smallest (missing id, id, cost) key seen,
-    so the cost of the lowest customer_id wins whatever the arrival order.
+    The campaign cost is kept with the lowest customer_id seen so far, so the
+    arrival order does not matter.
     """
     root = output_root(spark, output_dir)
     _run(spark, landing_dir, "marketing_campaigns", root, CAMPAIGNS, max_files_per_trigger, _campaign_partials, _campaign_merge)
     rollup = read_merged(spark, root, CAMPAIGNS, _campaign_merge).select(
         *CAMPAIGN_KEYS, "total_customers",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("responses", "conversions")],
-        F.col("cost_key.cost").cast("double").alias("campaign_cost"),
+        campaign_cost().cast("double").alias("campaign_cost"),
         F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
     )
     return _published(rollup, root, CAMPAIGN_TABLE)

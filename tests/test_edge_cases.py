@@ -199,6 +199,17 @@ def test_trailing_space_name_forms_its_own_campaign_row(spark):
     assert camp.campaign_rollup(campaigns(spark, rows)).count() == 2
 
 
+def test_campaign_cost_holds_for_extreme_ids_and_costs_without_sorting(spark):
+    rows = [{"campaign_id": 1, "customer_id": i, "campaign_cost": money(c)}
+            for i, c in [(2**63 - 1, 1), (-(2**63), -12.5), (-(2**63), 3), (0, -99)]]
+    rows += [{"campaign_id": 2, "customer_id": i, "campaign_cost": c}
+             for i, c in [(2**63 - 1, money("-9999999999999999.99")), (5, None), (None, money(-1))]]
+    rows += [{"campaign_id": 3, "customer_id": None, "campaign_cost": money(c)} for c in (7, 4)]
+    rollup = camp.campaign_rollup(campaigns(spark, rows))
+    assert {r["campaign_id"]: r["campaign_cost"] for r in rollup.collect()} == {1: -12.5, 2: -9999999999999999.99, 3: 4.0}
+    assert "Sort" not in rollup._jdf.queryExecution().executedPlan().toString()
+
+
 def test_spend_trend_forward_fills_then_compares_three_rows_back(spark):
     spends = [1, 2, 3, 4, 8]
     rows = [{"transaction_id": i, "customer_id": 1, "transaction_date": date(2025, i + 1, 5),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from cardscope.operators.dashboard import approx_utilization_box_stats, utilization_box_stats
-from cardscope.operators.ranking import exact_percentiles, prefix_sum, with_position_bins, with_quantile_bins
+from cardscope.operators.ranking import exact_percentiles, prefix_sum, with_quantile_bins, with_quantile_bins_many
 from cardscope.operators.rfm import approx_rfm_scores, rfm_scores
 
 
@@ -61,14 +61,27 @@ def test_quantile_bins_match_interpolated_edges(spark):
         assert got[i] == 1 + int(sum(v > e for e in edges))
 
 
-def test_position_bins_split_ties_by_key(spark):
+def test_many_bins_split_ties_by_key_only_where_asked(spark):
     values = [1.0] * 10 + [2.0] * 5 + [None]
     df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
-    got = {r["id"]: r["b"] for r in with_position_bins(df, "v", "id", 5, "b").collect()}
-    n = 15
-    for pos, i in enumerate(range(15), start=1):
-        assert got[i] == _bin(pos, n, 5)
-    assert got[15] is None
+    found = with_quantile_bins_many(df, "id", [("v", 5, "split", True), ("v", 5, "together", False)])
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["id"]: r for r in found.collect()}
+    for i in range(15):
+        assert got[i]["split"] == _bin(i + 1, 15, 5)
+        assert got[i]["together"] == _bin(1 if i < 10 else 11, 15, 5)
+    assert (got[15]["split"], got[15]["together"]) == (None, None)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_many_bins_match_brute_force(spark, seed):
+    values = _values(seed, 120, distinct=12)
+    df = spark.createDataFrame(list(enumerate(values)), "id long, v double")
+    ordered = sorted((v, i) for i, v in enumerate(values) if v is not None)
+    got = {r["id"]: r for r in with_quantile_bins_many(df, "id", [("v", 5, "split", True), ("v", 4, "together", False)]).collect()}
+    for at, (v, i) in enumerate(ordered):
+        assert got[i]["split"] == _bin(at + 1, len(ordered), 5)
+        assert got[i]["together"] == _bin([x for x, _ in ordered].index(v) + 1, len(ordered), 4)
 
 
 def test_exact_percentiles_match_numpy(spark):
