@@ -1,8 +1,9 @@
 """Code lengths of words by prediction with partial matching over a byte-context trie.
 
 A word is a sequence of symbols: its bytes, then an end symbol; the end of a text
-is a symbol of its own in place of a word. The context of a symbol is the word up
-to there. If the symbol was never seen in that context, the model escapes to the
+is a symbol of its own in place of a word. The first two symbols of a word, and the end
+of the text, are predicted across the gap, from the last byte of the word before. From
+the third on, the context of a symbol is the word up to there. If the symbol was never seen in that context, the model escapes to the
 last five symbols, then four, and so on down to none and then to equal chances.
 How likely an escape is follows from contexts with similar counts, by leaving out
 each occurrence once and asking whether its symbol was then new. Symbols already
@@ -193,7 +194,7 @@ class PrefixNodes:
 
 
 def word_log_chances(words: pa.Array, counts: np.ndarray, short: ShortContexts, escapes: np.ndarray) -> np.ndarray:
-    """Log10 chance of each word.
+    """Log10 chance of each word's symbols from the third on.
 
     ``words`` must hold every known word that starts with the first two bytes of
     any of them; ``escapes`` is the sum of ``PrefixNodes.escapes`` over all words.
@@ -202,10 +203,51 @@ def word_log_chances(words: pa.Array, counts: np.ndarray, short: ShortContexts,
     symbols, deep, own = nodes.symbols, nodes.deep, nodes.parent[nodes.child]
     escape = _escape(escapes, nodes.total, nodes.different)
     seen = nodes.seen[nodes.child]
-    chance, escaped = np.zeros(len(symbols.symbol)), np.ones(len(symbols.symbol), bool)
+    chance, escaped = np.zeros(len(symbols.symbol)), np.zeros(len(symbols.symbol), bool)
     chance[deep] = np.log10(np.where(seen > 0, (1 - escape[own]) * seen / np.maximum(nodes.total[own], 1), escape[own]))
     escaped[deep] = seen == 0
     gone = np.zeros((len(short.levels), len(chance)))
     gone[:, deep] = nodes.mass[:, own]
     chance[escaped] += short.log_chance(symbols.context[escaped], symbols.symbol[escaped], gone[:, escaped])
     return np.bincount(symbols.word, chance, len(words))
+
+
+def word_edges(first: np.ndarray, second: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A word's first two symbols and last byte as one number."""
+    return ((first.astype(np.uint32) * _WIDTH + second) * _WIDTH + last).astype(np.uint32)
+
+
+def gaps(edges: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each gap of texts of ``sizes`` words as (last byte before, two symbols after): those before words, and those at the ends of texts."""
+    last = np.concatenate([[START], edges % _WIDTH]).astype(np.int64)
+    ends = np.cumsum(sizes)
+    before = last[:-1].copy()
+    before[(ends - sizes)[sizes > 0]] = START
+    of_end = np.where(sizes > 0, last[ends], START)
+    return before * _WIDTH**2 + edges // _WIDTH, of_end * _WIDTH**2 + TEXT_END * _WIDTH
+
+
+class GapModel:
+    """Chances of the symbols after a gap, given the last byte before it; at most 259 ** 3 counts."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        context, symbol, number = self._symbols(keys)
+        self.model = ShortContexts({order: self._counted(context % _WIDTH**order * _WIDTH + symbol, counts[number]) for order in (ALWAYS, ALWAYS + 1)})
+
+    @staticmethod
+    def _counted(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, number = np.unique(keys, return_inverse=True)
+        return known, np.bincount(number, counts, len(known))
+
+    @staticmethod
+    def _symbols(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Context and symbol of the first symbol after each gap, then of the second where there is one; and the gap's number."""
+        before, first, second = keys // _WIDTH**2, keys // _WIDTH % _WIDTH, keys % _WIDTH
+        word = np.flatnonzero(first != TEXT_END)
+        contexts = (START * _WIDTH + before) * _WIDTH + START, ((before * _WIDTH + START) * _WIDTH + first)[word]
+        return np.concatenate(contexts), np.concatenate([first, second[word]]), np.concatenate([np.arange(len(keys)), word])
+
+    def log_chance(self, keys: np.ndarray) -> np.ndarray:
+        """Log10 chance of what follows each gap."""
+        context, symbol, number = self._symbols(keys)
+        return np.bincount(number, self.model.log_chance(context, symbol, np.zeros((len(self.model.levels), len(symbol)))), len(keys))

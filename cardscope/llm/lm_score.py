@@ -1,9 +1,10 @@
 """Log-probabilities of whole texts under a byte model learned from the corpus, beside a word-frequency baseline.
 
-Both models depend on a text only through its words, so each distinct word is
+From its third byte on a word is predicted from its own bytes, so each distinct word is
 scored once. Texts are stored in chunks as word numbers with the chunk's word list;
 the lists are counted and scored across the corpus, and the scores return to the
-chunks by a join. There the byte model adapts to each text: from word to word it is
+chunks by a join. There the symbols after each gap are predicted from the word before,
+and the model adapts to each text: from word to word it is
 mixed with the frequencies of the words met so far. Neither texts nor the vocabulary ever meet in one place.
 """
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.byte_trie import ALWAYS, LONGEST, TEXT_END, TEXT_END_KEY, PrefixNodes, ShortContexts, WordSymbols, left_out, short_counts, word_log_chances
+from cardscope.llm.byte_trie import ALWAYS, END, LONGEST, TEXT_END_KEY, GapModel, PrefixNodes, ShortContexts, WordSymbols, gaps, left_out, short_counts, word_edges, word_log_chances
 from cardscope.llm.bytetext import Words, find_words, slices
 from cardscope.llm.store import Workspace
 
@@ -39,8 +40,15 @@ def _spelled(words: Words, which: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(words.data[at]))
 
 
+def _edges(words: Words, which: np.ndarray) -> np.ndarray:
+    """First two symbols and last byte of the given words."""
+    start, end = words.start[which], words.end[which]
+    second = np.where(end - start > 1, words.data[np.minimum(start + 1, end - 1)], END)
+    return word_edges(words.data[start], second, words.data[end - 1])
+
+
 def _chunk_row(parts: list[tuple]) -> pa.RecordBatch:
-    ids, learn, sizes, tokens, hashes, spelled = zip(*parts, strict=True)
+    ids, learn, sizes, tokens, hashes, spelled, edges = zip(*parts, strict=True)
     tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
     known, first = np.unique(np.concatenate(hashes), return_index=True)
     codes = np.searchsorted(known, tokens)
@@ -49,6 +57,10 @@ def _chunk_row(parts: list[tuple]) -> pa.RecordBatch:
     number = np.empty(len(known), np.uint32)
     number[often] = np.arange(len(known))
     counts = np.bincount(codes, used, len(known)).astype(np.int64)[often]
+    edges = np.concatenate(edges)[first[often]]
+    learned = np.concatenate(learn)
+    before_words, at_ends = gaps(edges[number[codes]], sizes)
+    gap_keys, gap_counts = np.unique(np.concatenate([before_words[used], at_ends[learned]]), return_counts=True)
     planes = number[codes].view(np.uint8).reshape(-1, 4).T.tobytes()  # equal high bytes stand together and pack well
     row = {
         "chunk": uuid.uuid4().int >> 65,
@@ -56,6 +68,9 @@ def _chunk_row(parts: list[tuple]) -> pa.RecordBatch:
         "learn": np.concatenate(learn).tobytes(),
         "sizes": sizes.astype(np.int64).tobytes(),
         "tokens": planes,
+        "edges": edges.tobytes(),
+        "gap_keys": pa.array(gap_keys, pa.int64()),
+        "gap_counts": pa.array(gap_counts, pa.int64()),
         "words": pa.concat_arrays(spelled).take(pa.array(first[often])).cast(pa.string()),
         "counts": pa.array(counts),
     }
@@ -73,7 +88,7 @@ def chunked(docs: DataFrame) -> DataFrame:
             hashed = words.hashes()
             distinct, first = np.unique(hashed, return_index=True)
             ids, learn = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "learn"))
-            parts.append((ids.astype(np.int64), learn.astype(bool), np.diff(words.first), hashed, distinct, _spelled(words, first)))
+            parts.append((ids.astype(np.int64), learn.astype(bool), np.diff(words.first), hashed, distinct, _spelled(words, first), _edges(words, first)))
             size += len(texts.data)
             if size >= CHUNK_BYTES:
                 yield _chunk_row(parts)
@@ -81,7 +96,7 @@ def chunked(docs: DataFrame) -> DataFrame:
         if parts:
             yield _chunk_row(parts)
 
-    schema = "chunk long, doc_ids binary, learn binary, sizes binary, tokens binary, words array<string>, counts array<long>"
+    schema = "chunk long, doc_ids binary, learn binary, sizes binary, tokens binary, edges binary, gap_keys array<long>, gap_counts array<long>, words array<string>, counts array<long>"
     return docs.select("doc_id", "text", "learn").mapInArrow(run, schema)
 
 
@@ -208,9 +223,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     model = context_model(counted)
     scored = work.keep(scored_vocabulary(work, vocabulary, size, counted, model), "scored")
     log_all = math.log10(tokens + 0.1 * (known + 1))
-    # The contexts before the first symbol of a word, one of each order.
-    short = model.holding(counted.filter((F.col("order") > ALWAYS) & F.expr(f"context = {TEXT_END_KEY >> 9} % shiftleft(1L, 9 * order)")).select("order", "key", "count").toPandas())
-    text_end = float(short.log_chance(np.array([TEXT_END_KEY >> 9]), np.array([TEXT_END]), np.zeros((len(short.levels), 1)))[0])
+    # At most one row for each last byte and two symbols, whatever the number of texts.
+    across = chunks.select(F.explode(F.arrays_zip("gap_keys", "gap_counts")).alias("gap")).groupBy("gap.gap_keys").agg(F.sum("gap.gap_counts").alias("count")).toArrow()
+    gap_model = GapModel(across["gap_keys"].to_numpy(), across["count"].to_numpy().astype(float))
 
     def run(texts_of: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         row = texts_of.iloc[0]
@@ -221,7 +236,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
         text = np.repeat(np.arange(len(ids)), sizes)
         before = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         own = OWN_WORDS * before / (before + 20)
-        adapted = np.log10((1 - own) * 10 ** chance[codes] + own * earlier_in_text(text, codes.astype(np.int64)) / np.maximum(before, 1))
+        before_words, at_ends = gaps(np.frombuffer(row["edges"], np.uint32)[codes], sizes)
+        found, number = np.unique(np.concatenate([before_words, at_ends]), return_inverse=True)
+        across_gap = gap_model.log_chance(found)[number]
+        learned = chance[codes] + across_gap[: len(codes)]
+        adapted = np.log10((1 - own) * 10**learned + own * earlier_in_text(text, codes.astype(np.int64)) / np.maximum(before, 1))
 
         def total(values: np.ndarray, end: float | np.ndarray) -> np.ndarray:
             return np.bincount(text, values, len(ids)) + end
@@ -232,9 +251,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "n_known": total(count[codes] > 0, float(texts > 0)).astype(np.int64),
             "train_tokens": tokens,
             "base_score": total(np.log10(count[codes] + 0.1) - log_all, math.log10(texts + 0.1) - log_all),
-            "score": total(adapted, text_end + np.log10(1 - OWN_WORDS * sizes / (sizes + 20))),
+            "score": total(adapted, across_gap[len(codes) :] + np.log10(1 - OWN_WORDS * sizes / (sizes + 20))),
         })
 
     returned = listed.select("chunk", "number", "word").join(scored, "word").select(F.col("chunk").alias("of_chunk"), "number", "count", "chance")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return chunks.select("chunk", "doc_ids", "sizes", "tokens").groupBy("chunk").cogroup(returned.groupBy("of_chunk")).applyInPandas(run, schema)
+    return chunks.select("chunk", "doc_ids", "sizes", "tokens", "edges").groupBy("chunk").cogroup(returned.groupBy("of_chunk")).applyInPandas(run, schema)

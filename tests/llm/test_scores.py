@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cardscope.llm import lm_score, quality, toxicity
-from cardscope.llm.byte_trie import LONGEST, SYMBOLS, TEXT_END_KEY, PrefixNodes, ShortContexts, WordSymbols, short_counts, word_log_chances
+from cardscope.llm.byte_trie import END, LONGEST, START, SYMBOLS, TEXT_END, TEXT_END_KEY, GapModel, PrefixNodes, ShortContexts, WordSymbols, short_counts, word_log_chances
 from cardscope.llm.bytetext import flatten
 from tests.llm.frames import documents, prose
 
@@ -79,9 +79,35 @@ def test_new_words_are_scored_with_all_contexts(spark):
     kept = {n: short_counts(every, counts, n) for n in range(2, LONGEST + 1)}
     short = ShortContexts({n: (np.append(k, TEXT_END_KEY % 512 ** (n + 1)), np.append(c, 1.0)) for n, (k, c) in kept.items()})
     chance = word_log_chances(every, counts, short, PrefixNodes(every, counts).escapes())[len(known) :]
+
+    def gap(before, word):
+        first, second = word[:2].encode() if word else (TEXT_END, 0)
+        return (before * 512 + first) * 512 + second
+
+    learned = Counter(gap(a[-1:].encode()[0] if a else START, b) for a, b in zip([None, *known], [*known, None], strict=True))
+    model = GapModel(np.array(list(learned)), np.array(list(learned.values()), float))
+    chance += model.log_chance(np.array([gap(START, x) for x in new])) + model.log_chance(np.array([gap(ord(x[-1]), None) for x in new]))
     assert np.allclose([found[i + 1] - found[1] for i in range(len(new))], chance - chance[0])
 
 
+def test_what_follows_a_gap_depends_on_the_word_before_and_adds_up_to_one():
+    seen = Counter({(ord("a"), ord("x"), ord("y")): 9, (ord("a"), ord("x"), END): 2, (ord("b"), ord("z"), ord("y")): 5, (ord("b"), TEXT_END, 0): 4})
+    model = GapModel(np.array([(a * 512 + b) * 512 + c for a, b, c in seen]), np.array(list(seen.values()), float))
+    every = [(b, c) for b in range(256) for c in range(SYMBOLS)] + [(TEXT_END, 0), (END, 0)]
+    for before in (ord("a"), ord("b"), ord("c"), START):
+        chance = 10 ** model.log_chance(np.array([(before * 512 + b) * 512 + c for b, c in every]))
+        assert 0.99 < chance[:-1].sum() <= 1 + 1e-9
+    after = [model.log_chance(np.array([(ord(x) * 512 + ord("x")) * 512 + ord("y")]))[0] for x in "ab"]
+    assert after[0] > after[1] + 0.5
+
+
+def test_word_order_changes_the_score(spark):
+    learned = [(i, " ".join(["stone river", "green apple"][(i + k) % 2] for k in range(20))) for i in range(30)]
+    docs = documents(spark, [*learned, (100, "stone river green apple"), (101, "river stone apple green"), (102, "stone river green apple")])
+    found = {r["doc_id"]: r["score"] for r in lm_score.score_texts(docs.withColumn("learn", F.col("doc_id") < 100)).collect()}
+    assert found[100] > found[101] + 0.5 and found[100] == found[102]
+
+
 def test_language_model_counts_equal_brute_force(spark):
     texts = dict([*((i, prose(i)) for i in range(40)), *ODD])
     docs = documents(spark, texts.items()).selectExpr("doc_id", "text", "doc_id % 4 != 0 AS learn", "word", "count")
