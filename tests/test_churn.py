@@ -13,6 +13,7 @@ from cardscope.churn import features as cf
 from cardscope.churn.bundle import ModelNotTrainedError, load_bundle, load_current_bundle, publish_bundle, ChurnBundle
 from cardscope.churn.evaluation import classification_report, roc_auc
 from cardscope.churn.split import per_label_test_counts, stratified_folds, stratified_split
+from cardscope.churn import training
 from cardscope.churn.training import fit
 from cardscope.plans import churn
 from cardscope.plans.processing import customers_enhanced
@@ -150,6 +151,19 @@ def test_feature_importance_ranks_all_features(spark, sf001, trained):
     assert all(rows[i]["importance"] >= rows[i + 1]["importance"] for i in range(len(rows) - 1))
 
 
+def test_small_folds_are_fitted_in_one_task_each(spark, monkeypatch):
+    rows = _labelled(spark, 60, 30).repartition(6).withColumn("x", F.col("customer_id").cast("double"))
+    parts, fit_many = [], training.fit_many
+
+    def counted(tasks, parallelism):
+        parts.extend(train.rdd.getNumPartitions() for _, train, *_ in tasks)
+        return fit_many(tasks, parallelism)
+
+    monkeypatch.setattr(training, "fit_many", counted)
+    ((name, mean, _),) = training.cross_validate(rows, ["x"], ["logistic"], k=3)
+    assert parts == [1, 1, 1] and name == "logistic" and 0 <= mean <= 1
+
+
 def test_scoring_without_a_model_fails(spark, sf0001, out_dir):
     with pytest.raises(ModelNotTrainedError):
         churn.score_churn(spark, sf0001, output_dir=out_dir)
