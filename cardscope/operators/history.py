@@ -66,10 +66,12 @@ def customer_feature_history(customers: DataFrame, transactions: DataFrame, date
     sums = approved.groupBy("customer_id", "merchant_category", "period").agg(
         F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares"), F.count(amount).alias("count"),
         F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
+    # From here on, all rows of a customer are in one task: what grows with the number of dates is not shuffled.
+    sums = sums.repartition("customer_id")
     measures = sums.join(periods, "period").groupBy("snapshot_date", "customer_id").agg(
         F.sum("sum").cast("decimal(32,2)").alias("sum"), F.sum("squares").alias("squares"), F.sum("count").alias("transaction_count"),
         F.min("first").alias("first_transaction"), F.max("last").alias("last_transaction"),
-        F.count_distinct("merchant_category").alias("unique_categories"))
+        F.size(F.collect_set("merchant_category")).cast("long").alias("unique_categories"))
     n = F.col("transaction_count")
     deviations = n.cast("decimal(20,0)") * F.col("squares") - F.col("sum") * F.col("sum")
     measures = measures.withColumns({
@@ -78,9 +80,13 @@ def customer_feature_history(customers: DataFrame, transactions: DataFrame, date
         "spend_volatility": F.when(n > 1, F.sqrt(deviations.cast("double") / (n.cast("double") * (n - 1)))),
     })
     # recency_days follows each row's own date below.
-    rates = with_activity_rates(measures, max(dates)).drop("recency_days")
-    rows = extract_customers(customers).withColumn("snapshot_date", F.explode(F.array(*map(F.lit, dates))))
-    rows = rows.join(rates, ["snapshot_date", "customer_id"], "left").withColumns(dated_measures(F.col("snapshot_date")))
+    rates = with_activity_rates(measures, max(dates)).drop("recency_days", "sum", "squares")
+    own = F.struct(*[x for x in rates.columns if x not in ("snapshot_date", "customer_id")])
+    by_date = rates.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("snapshot_date", own))).alias("by_date"))
+    active = extract_customers(customers)
+    dated = F.transform(F.array(*map(F.lit, dates)), lambda x: F.struct(x.alias("snapshot_date"), F.col("by_date")[x].alias("own")))
+    rows = active.join(by_date, "customer_id", "left").select(*active.columns, F.inline(dated))
+    rows = rows.select(*active.columns, "snapshot_date", "own.*").withColumns(dated_measures(F.col("snapshot_date")))
     utilization = safe_divide(F.col("avg_monthly_spend"), F.col("credit_limit")) * F.lit(100.0)
     types = {f.name: f.dataType for f in schemas.CUSTOMERS_ENHANCED.fields}
     return rows.withColumn("credit_utilization", utilization).select("snapshot_date", "customer_id", *(F.col(x).cast(types[x]).alias(x) for x in MEASURES))
@@ -89,4 +95,4 @@ def customer_feature_history(customers: DataFrame, transactions: DataFrame, date
 def transacted_within(transactions: DataFrame, dates: list[date], days: int) -> DataFrame:
     """``snapshot_date`` and ``customer_id`` of customers with an approved transaction in the ``days`` days after the date."""
     approved, periods = approved_by_period(transactions, [Window(x, x + timedelta(days=1), x + timedelta(days=days)) for x in dates])
-    return approved.select("customer_id", "period").distinct().join(periods, "period").select("snapshot_date", "customer_id").distinct()
+    return approved.select("customer_id", "period").distinct().repartition("customer_id").join(periods, "period").select("snapshot_date", "customer_id").distinct()
