@@ -8,6 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from cardscope import schemas
 from cardscope.operators import history
 from cardscope.operators.history import MEASURES, month_ends
 from cardscope.plans import early_warning, processing
@@ -35,8 +36,8 @@ def test_history_equals_the_customer_table_of_each_date(spark, odd_dir, out_dir)
                 assert a == b or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-6, abs_tol=0.00501)), (as_of, name, a, b)
 
 
-def test_rows_of_each_date_are_not_shuffled(spark, odd_dir):
-    customers, transactions = (spark.read.parquet(f"{odd_dir}/{x}.parquet") for x in ("customer_master", "card_transactions"))
+def test_rows_of_each_date_are_not_shuffled(spark):
+    customers, transactions = (spark.createDataFrame([], schemas.SOURCE_SCHEMAS[x]) for x in ("customer_master", "card_transactions"))
     rows = history.customer_feature_history(customers, transactions, month_ends(date(2025, 6, 30), 3))
     lapsed = history.transacted_within(transactions, month_ends(date(2025, 4, 30), 3), 60)
     for found in (rows, lapsed):
