@@ -66,12 +66,15 @@ def customer_feature_history(customers: DataFrame, transactions: DataFrame, date
     sums = approved.groupBy("customer_id", "merchant_category", "period").agg(
         F.sum(amount).alias("sum"), F.sum(amount * amount).alias("squares"), F.count(amount).alias("count"),
         F.min("transaction_date").alias("first"), F.max("transaction_date").alias("last"))
-    # From here on, all rows of a customer are in one task: what grows with the number of dates is not shuffled.
-    sums = sums.repartition("customer_id")
-    measures = sums.join(periods, "period").groupBy("snapshot_date", "customer_id").agg(
+    # From here on, all rows of a customer are in one task: what grows with the number of dates is not shuffled. It is
+    # several times the shuffled rows, so they stay in as many partitions as the session has, however small they are.
+    sums = sums.repartition(int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+    by_category = sums.join(periods, "period").groupBy("snapshot_date", "customer_id", "merchant_category").agg(
+        F.sum("sum").alias("sum"), F.sum("squares").alias("squares"), F.sum("count").alias("count"), F.min("first").alias("first"), F.max("last").alias("last"))
+    measures = by_category.groupBy("snapshot_date", "customer_id").agg(
         F.sum("sum").cast("decimal(32,2)").alias("sum"), F.sum("squares").alias("squares"), F.sum("count").alias("transaction_count"),
         F.min("first").alias("first_transaction"), F.max("last").alias("last_transaction"),
-        F.size(F.collect_set("merchant_category")).cast("long").alias("unique_categories"))
+        F.count("merchant_category").alias("unique_categories"))
     n = F.col("transaction_count")
     deviations = n.cast("decimal(20,0)") * F.col("squares") - F.col("sum") * F.col("sum")
     measures = measures.withColumns({

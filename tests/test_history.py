@@ -45,6 +45,12 @@ def test_rows_of_each_date_are_not_shuffled(spark):
         assert "hashpartitioning(customer_id" in plan and "hashpartitioning(snapshot_date" not in plan
 
 
+def test_measures_gather_no_sets_of_categories(spark):
+    customers, transactions = (spark.createDataFrame([], schemas.SOURCE_SCHEMAS[x]) for x in ("customer_master", "card_transactions"))
+    rows = history.customer_feature_history(customers, transactions, month_ends(date(2025, 6, 30), 3))
+    assert "collect_set" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def warned(spark, data_root, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("warned"))
