@@ -30,6 +30,11 @@ OPTIONS = {
 #: Form of whole days; some writers add midnight.
 _DAY = r"^\d{4}-\d{2}-\d{2}([ T]00:00:00(\.0+)?)?$"
 
+#: A line of whole fields: each is in quotes that close on the same line, or has none.
+_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
+_WHOLE_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\r?\z"
+_BLANK_LINE = r"^[\x00-\x20]+\z"
+
 
 class MissingColumnError(ValueError):
     """A file lacks a column of its table."""
@@ -56,13 +61,26 @@ def _parsed(text: Column, kind: T.DataType) -> Column:
     return value
 
 
+def _has_single_lines(spark: SparkSession, path: str) -> bool:
+    """Whether every record is one line, so that many tasks can share a file.
+
+    A text with line breaks, a stray quote, a line of blanks or mixed line ends
+    leaves a file to one task, which alone can tell where its records start.
+    """
+    line = F.col("value")
+    returns = line.endswith("\r")
+    found = spark.read.option("lineSep", "\n").text(path).agg(
+        F.bool_and(line.rlike(_WHOLE_LINE) & ~line.rlike(_BLANK_LINE)).alias("whole"), F.bool_and(returns).alias("all"), F.bool_or(returns).alias("any")).first()
+    return bool(found["whole"]) and found["all"] == found["any"]
+
+
 def read_external_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows of the file, or folder of files with the same header, with the columns and types of ``schema``.
 
     A missing column is reported at once, an unreadable value when the rows are
     read. Infinity may be spelled ``inf`` or ``Infinity``.
     """
-    raw = spark.read.options(**OPTIONS).csv(path)
+    raw = spark.read.options(**OPTIONS | {"multiLine": str(not _has_single_lines(spark, path)).lower()}).csv(path)
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise MissingColumnError(f"{path}: column {', '.join(missing)} is missing")

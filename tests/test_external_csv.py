@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -58,3 +59,23 @@ def test_a_faulty_file_leaves_the_stored_tables_alone(spark, out_dir):
         jobs.external_csv_load(spark, out_dir, output_dir=f"{out_dir}/stored")
     with pytest.raises(MissingTableError):
         jobs.read_processed(spark, f"{out_dir}/stored", "transactions_processed")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_file_is_read_in_pieces_unless_a_text_has_line_breaks(spark, out_dir, end):
+    header, plain = "n,text,flag,ratio,day,money", [f'{i},"a, ""{i}""",True,,,' for i in range(2000)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for kind, more, pieces in (("plain", [], True), ("broken", ['2000,"x\n1,""y"",z",,,,'], False), ("stray", ['2000,x"y,"open\nclose",,,'], False)):
+            folder = f"{out_dir}/{kind}"
+            os.mkdir(folder)
+            df = read(spark, folder, end.join([header, *plain, *more, ""]))
+            assert (df.rdd.getNumPartitions() > 1) == pieces
+            if kind != "stray":
+                texts = {r["n"]: r["text"] for r in df.collect()}
+                assert len(texts) == 2000 + len(more) and all(texts[i] == f'a, "{i}"' for i in range(2000))
+                assert texts.get(2000) == ('x\n1,"y",z' if more else None)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
