@@ -138,10 +138,6 @@ class ShortContexts:
             for b, shorter in enumerate(self.levels[a + 1 :], a + 1):
                 self.mass[a, b] = np.bincount(longer.of_key, shorter.seen(longer.keys // _WIDTH, longer.keys % _WIDTH), len(longer.contexts))
 
-    def masses(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """What a symbol counts for at each level."""
-        return np.stack([level.seen(context, symbol) for level in self.levels])
-
     def log_chance(self, context: np.ndarray, symbol: np.ndarray, mass: np.ndarray) -> np.ndarray:
         """Log10 chance of each symbol after others, with symbols of this ``mass`` at each level already excluded."""
         result, every = np.zeros(len(symbol)), np.arange(len(symbol))
@@ -185,8 +181,8 @@ class PrefixNodes:
         self.total = np.bincount(self.parent, self.seen, size)
         self.different = np.bincount(self.parent, known, size)
         if short:  # what the symbols after each prefix count for in the next shorter context
-            masses = short.masses(symbols.context[deep][at], symbols.symbol[deep][at])
-            self.mass = np.stack([np.bincount(self.parent, x * known, size) for x in masses])
+            context, symbol = symbols.context[deep][at], symbols.symbol[deep][at]
+            self.mass = np.stack([np.bincount(self.parent, level.seen(context, symbol) * known, size) for level in short.levels])
 
     def escapes(self) -> np.ndarray:
         """Left-out occurrences by class of contexts, to be summed over all words."""
@@ -206,9 +202,7 @@ def word_log_chances(words: pa.Array, counts: np.ndarray, short: ShortContexts,
     chance, escaped = np.zeros(len(symbols.symbol)), np.zeros(len(symbols.symbol), bool)
     chance[deep] = np.log10(np.where(seen > 0, (1 - escape[own]) * seen / np.maximum(nodes.total[own], 1), escape[own]))
     escaped[deep] = seen == 0
-    gone = np.zeros((len(short.levels), len(chance)))
-    gone[:, deep] = nodes.mass[:, own]
-    chance[escaped] += short.log_chance(symbols.context[escaped], symbols.symbol[escaped], gone[:, escaped])
+    chance[escaped] += short.log_chance(symbols.context[escaped], symbols.symbol[escaped], nodes.mass[:, own[seen == 0]])
     return np.bincount(symbols.word, chance, len(words))
 
 

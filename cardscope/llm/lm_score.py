@@ -18,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from cardscope.llm.store import Workspace
 #: Text bytes that share a word list, and distinct words that one task scores at a time.
 CHUNK_BYTES = 16 << 20
 WORDS_PER_TASK = 200_000
+#: Text bytes, distinct words and word occurrences that a task works on at a time; they bound its memory.
+SLICE, WORD_BLOCK, TOKEN_BLOCK = 1 << 20, 25_000, 250_000
 #: Weight that the words met so far in a text reach against the learned model, as the text grows.
 OWN_WORDS = 0.2
 
@@ -48,25 +51,28 @@ def _edges(words: Words, which: np.ndarray) -> np.ndarray:
 
 
 def _chunk_row(parts: list[tuple]) -> pa.RecordBatch:
-    ids, learn, sizes, tokens, hashes, spelled, edges = zip(*parts, strict=True)
-    tokens, sizes = np.concatenate(tokens), np.concatenate(sizes)
+    ids, learn, sizes, codes, hashes, spelled, edges = zip(*parts, strict=True)
     known, first = np.unique(np.concatenate(hashes), return_index=True)
-    codes = np.searchsorted(known, tokens)
-    used = np.repeat(np.concatenate(learn), sizes)
-    often = np.argsort(-np.bincount(codes, minlength=len(known)), kind="stable")  # frequent words get small numbers
+    codes = [np.searchsorted(known, own).astype(np.uint32)[x] for own, x in zip(hashes, codes, strict=True)]
+    used = [np.repeat(x, n) for x, n in zip(learn, sizes, strict=True)]
+    often = np.argsort(-sum(np.bincount(x, minlength=len(known)) for x in codes), kind="stable")  # frequent words get small numbers
     number = np.empty(len(known), np.uint32)
     number[often] = np.arange(len(known))
-    counts = np.bincount(codes, used, len(known)).astype(np.int64)[often]
+    counts = sum(np.bincount(x[u], minlength=len(known)) for x, u in zip(codes, used, strict=True))[often]
     edges = np.concatenate(edges)[first[often]]
-    learned = np.concatenate(learn)
-    before_words, at_ends = gaps(edges[number[codes]], sizes)
-    gap_keys, gap_counts = np.unique(np.concatenate([before_words[used], at_ends[learned]]), return_counts=True)
-    planes = number[codes].view(np.uint8).reshape(-1, 4).T.tobytes()  # equal high bytes stand together and pack well
+    codes = [number[x] for x in codes]
+    found = []
+    for x, n, u, learned in zip(codes, sizes, used, learn, strict=True):
+        before_words, at_ends = gaps(edges[x], n)
+        found.append(np.unique(np.concatenate([before_words[u], at_ends[learned]]), return_counts=True))
+    gap_keys, at = np.unique(np.concatenate([x for x, _ in found]), return_inverse=True)
+    gap_counts = np.bincount(at, np.concatenate([x for _, x in found]), len(gap_keys)).astype(np.int64)
+    planes = np.concatenate(codes).view(np.uint8).reshape(-1, 4).T.tobytes()  # equal high bytes stand together and pack well
     row = {
         "chunk": uuid.uuid4().int >> 65,
         "doc_ids": np.concatenate(ids).tobytes(),
         "learn": np.concatenate(learn).tobytes(),
-        "sizes": sizes.astype(np.int64).tobytes(),
+        "sizes": np.concatenate(sizes).astype(np.int64).tobytes(),
         "tokens": planes,
         "edges": edges.tobytes(),
         "gap_keys": pa.array(gap_keys, pa.int64()),
@@ -83,12 +89,11 @@ def chunked(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE):
             words = find_words(texts)
-            hashed = words.hashes()
-            distinct, first = np.unique(hashed, return_index=True)
+            distinct, first, codes = np.unique(words.hashes(), return_index=True, return_inverse=True)
             ids, learn = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("doc_id", "learn"))
-            parts.append((ids.astype(np.int64), learn.astype(bool), np.diff(words.first), hashed, distinct, _spelled(words, first), _edges(words, first)))
+            parts.append((ids.astype(np.int64), learn.astype(bool), np.diff(words.first), codes.astype(np.uint32), distinct, _spelled(words, first), _edges(words, first)))
             size += len(texts.data)
             if size >= CHUNK_BYTES:
                 yield _chunk_row(parts)
@@ -180,6 +185,17 @@ def earlier_in_text(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return earlier
 
 
+def _word_blocks(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
+    """Places, words and counts of the rows in blocks of bounded size; words with equal first two bytes stay together."""
+    words, counts = pa.array(rows["word"], pa.string()), rows["count"].to_numpy()
+    start = pc.binary_slice(words.cast(pa.binary()), 0, 2).dictionary_encode().indices.to_numpy()
+    sizes = np.bincount(start)
+    block = ((np.cumsum(sizes) - sizes) // WORD_BLOCK)[start]
+    for one in np.unique(block):
+        at = np.flatnonzero(block == one)
+        yield at, words.take(pa.array(at)), counts[at]
+
+
 def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, counted: DataFrame, model: ContextModel) -> DataFrame:
     """``word``, ``count`` and ``chance`` (log10) of every distinct word; words with equal first two bytes are scored together."""
     shards = max(1, math.ceil(size / WORDS_PER_TASK))
@@ -187,7 +203,7 @@ def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, counted
     sharded = work.keep(vocabulary.withColumn("shard", F.pmod(F.xxhash64(start), F.lit(shards))), "sharded")
 
     def count_escapes(rows: pd.DataFrame) -> pd.DataFrame:
-        new, old = PrefixNodes(pa.array(rows["word"], pa.string()), rows["count"].to_numpy()).escapes()
+        new, old = sum(PrefixNodes(words, counts).escapes() for _, words, counts in _word_blocks(rows))
         return pd.DataFrame({"state": np.arange(len(new)), "new": new, "old": old})
 
     # A fixed number of classes comes back, whatever the vocabulary's size.
@@ -195,8 +211,10 @@ def scored_vocabulary(work: Workspace, vocabulary: DataFrame, size: int, counted
     escapes = np.array([x[1:] for x in classes]).T
 
     def run(rows: pd.DataFrame, longer: pd.DataFrame) -> pd.DataFrame:
-        words = pa.array(rows["word"], pa.string())
-        return pd.DataFrame({"word": rows["word"], "count": rows["count"], "chance": word_log_chances(words, rows["count"].to_numpy(), model.holding(longer), escapes)})
+        short, chance = model.holding(longer), np.zeros(len(rows))
+        for at, words, counts in _word_blocks(rows):
+            chance[at] = word_log_chances(words, counts, short, escapes)
+        return pd.DataFrame({"word": rows["word"], "count": rows["count"], "chance": chance})
 
     longer = contexts_by_shard(sharded, counted).groupBy("of_shard")
     return sharded.groupBy("shard").cogroup(longer).applyInPandas(run, "word string, count long, chance double")
@@ -227,16 +245,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     across = chunks.select(F.explode(F.arrays_zip("gap_keys", "gap_counts")).alias("gap")).groupBy("gap.gap_keys").agg(F.sum("gap.gap_counts").alias("count")).toArrow()
     gap_model = GapModel(across["gap_keys"].to_numpy(), across["count"].to_numpy().astype(float))
 
-    def run(texts_of: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        row = texts_of.iloc[0]
-        ids, sizes = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
-        codes = np.ascontiguousarray(np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-        count, chance = np.zeros(len(words)), np.zeros(len(words))
-        count[words["number"]], chance[words["number"]] = words["count"], words["chance"]
+    def score_block(ids: np.ndarray, sizes: np.ndarray, codes: np.ndarray, edges: np.ndarray, count: np.ndarray, chance: np.ndarray) -> pd.DataFrame:
         text = np.repeat(np.arange(len(ids)), sizes)
         before = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         own = OWN_WORDS * before / (before + 20)
-        before_words, at_ends = gaps(np.frombuffer(row["edges"], np.uint32)[codes], sizes)
+        before_words, at_ends = gaps(edges[codes], sizes)
         found, number = np.unique(np.concatenate([before_words, at_ends]), return_inverse=True)
         across_gap = gap_model.log_chance(found)[number]
         learned = chance[codes] + across_gap[: len(codes)]
@@ -254,6 +267,21 @@ def score_texts(docs: DataFrame) -> DataFrame:
             "score": total(adapted, across_gap[len(codes) :] + np.log10(1 - OWN_WORDS * sizes / (sizes + 20))),
         })
 
+    def run(texts_of: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        row = texts_of.iloc[0]
+        ids, sizes = np.frombuffer(row["doc_ids"], np.int64), np.frombuffer(row["sizes"], np.int64)
+        codes = np.ascontiguousarray(np.frombuffer(row["tokens"], np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+        edges = np.frombuffer(row["edges"], np.uint32)
+        count, chance = np.zeros(len(words)), np.zeros(len(words))
+        count[words["number"]], chance[words["number"]] = words["count"], words["chance"]
+        ends = np.cumsum(sizes)
+        # Whole texts, as many as start within the same TOKEN_BLOCK words.
+        cuts = [*np.unique((ends - sizes) // TOKEN_BLOCK, return_index=True)[1], len(ids)]
+        return pd.concat([
+            score_block(ids[low:high], sizes[low:high], codes[ends[low] - sizes[low] : ends[high - 1]], edges, count, chance)
+            for low, high in zip(cuts[:-1], cuts[1:], strict=True)
+        ])
+
     returned = listed.select("chunk", "number", "word").join(scored, "word").select(F.col("chunk").alias("of_chunk"), "number", "count", "chance")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return chunks.select("chunk", "doc_ids", "sizes", "tokens", "edges").groupBy("chunk").cogroup(returned.groupBy("of_chunk")).applyInPandas(run, schema)

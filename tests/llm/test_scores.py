@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardscope.llm import lm_score, quality, toxicity
 from cardscope.llm.byte_trie import END, LONGEST, START, SYMBOLS, TEXT_END, TEXT_END_KEY, GapModel, PrefixNodes, ShortContexts, WordSymbols, short_counts, word_log_chances
 from cardscope.llm.bytetext import flatten
-from tests.llm.frames import documents, prose
+from tests.llm.frames import TaskFrame, documents, prose, task_memory
 
 ODD = [(1000, None), (1001, ""), (1002, prose(3, 20_000))]
 
@@ -121,3 +121,7 @@ def test_language_model_counts_equal_brute_force(spark):
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert math.isclose(found[i]["base_score"], base, rel_tol=1e-9) and found[i]["score"] < 0
     assert lm_score.score_texts(docs.limit(0)).count() == 0
+
+
+def test_counting_words_holds_little_more_than_a_slice_of_the_texts():
+    assert task_memory(lm_score.chunked(TaskFrame())) < 80e6
