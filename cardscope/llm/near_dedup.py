@@ -32,6 +32,8 @@ BANDS = 8
 ROWS = 2
 #: Members of a table entry that are compared at a time.
 BLOCK = 1000
+#: Text bytes whose shingles are found at a time; it bounds the memory of a task.
+SLICE = 1 << 20
 
 _SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"
 _ROOM = np.random.default_rng(7)
@@ -54,7 +56,7 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document the number of distinct shingles, a 128-bit hash of the set, and two collections of bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE):
             sizes, totals, mixed, bands = [], [], [], []
             for items in shingles(find_words(texts), shingle_words):
                 sizes.append(len(items))
@@ -88,7 +90,7 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document its sorted distinct shingle hashes, packed in one binary value."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, limit=SLICE):
             packed = pa.array([x.tobytes() for x in shingles(find_words(texts), shingle_words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "items"])
 

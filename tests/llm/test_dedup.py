@@ -13,7 +13,7 @@ from cardscope.llm import exact_dedup, near_dedup
 from cardscope.llm.bytetext import mix
 from cardscope.llm.components import connected_components
 from cardscope.llm.store import Workspace
-from tests.llm.frames import documents, prose
+from tests.llm.frames import TaskFrame, documents, prose, task_memory
 
 
 def test_fuse_filter_holds_its_keys_and_few_others():
@@ -95,3 +95,8 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 40).selectExpr("id AS a", "id + 1 AS b")
     found = connected_components(Workspace(spark, "chain"), edges).collect()
     assert {r["component"] for r in found} == {1} and len(found) == 40
+
+
+def test_a_task_holds_little_more_than_a_slice_of_its_texts():
+    assert task_memory(near_dedup.signatures(TaskFrame(), 5)) < 80e6
+    assert task_memory(near_dedup.shingle_sets(TaskFrame(), 5)) < 80e6
