@@ -6,10 +6,13 @@ only ``2 * bands`` bands of minhashes. Documents that share a key are candidates
 
 Candidates are confirmed on their full sets without listing all pairs of a table
 entry. Each entry names its smallest document as hub, and every member is compared
-with its hub; that settles copies and their variants. Only members that are not
-linked with their hub are then compared with all other members, in blocks of bounded
-size that are dealt over the cluster, and each block returns no more links than it
-has documents. No link between candidates is lost.
+with its hub; that settles copies and their variants. Members that are not linked
+with their hub may be linked with each other. Two sets that similar share one of
+their first shingles in any common order, and here those that the hub lacks come
+first, so documents that have only a common passage with the hub drop out. The
+others are compared in blocks of bounded size that are dealt over the cluster, and
+each block returns no more links than it has documents. No link between candidates
+is lost.
 """
 
 from __future__ import annotations
@@ -78,12 +81,18 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, _SIGNATURE)
 
 
-def table_entries(signed: DataFrame) -> DataFrame:
-    """One row per document and table; ``rank`` orders documents by set size, ties by a hash of the id."""
-    rank = (F.col("n_shingles") * F.lit(1 << 36) + F.xxhash64("doc_id").bitwiseAND((1 << 36) - 1)).alias("rank")
-    left = signed.select("doc_id", rank, F.posexplode("left").alias("i", "left_band"), "right")
-    both = left.select("doc_id", "rank", "i", "left_band", F.posexplode("right").alias("j", "right_band"))
-    return both.select("doc_id", "rank", F.xxhash64("i", "left_band", "j", "right_band").alias("entry"))
+def table_entries(work: Workspace, signed: DataFrame) -> DataFrame:
+    """One row per document and table where others may have the same key; ``rank`` puts documents that share most bands first.
+
+    Those are the closest to the text that a group of copies comes from.
+    """
+    bands = signed.select("doc_id", F.posexplode(F.concat("left", "right")).alias("i", "band"))
+    common = work.keep(bands.groupBy("i", "band").agg(F.count("*").alias("size")).filter("size > 1"), "bands")
+    shared = join_checked(bands, common, ["i", "band"]).groupBy("doc_id").agg(F.sum("size").alias("weight"), F.collect_list(F.struct("i", "band")).alias("bands"))
+    rank = (F.xxhash64("doc_id").bitwiseAND((1 << 28) - 1) - F.col("weight") * F.lit(1 << 28)).alias("rank")
+    left, right = F.filter("bands", lambda x: x["i"] < BANDS), F.filter("bands", lambda x: x["i"] >= BANDS)
+    both = shared.select("doc_id", rank, F.explode(left).alias("a"), right.alias("right")).select("doc_id", "rank", "a", F.explode("right").alias("b"))
+    return both.select("doc_id", "rank", F.xxhash64("a", "b").alias("entry"))
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -97,17 +106,30 @@ def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items binary")
 
 
+def leading_items(own: np.ndarray, in_hub: np.ndarray, least: int, percent: int) -> np.ndarray:
+    """The first items of a set, those outside the hub before the others.
+
+    Any two linked sets of at least ``least`` items have one of them in common.
+    """
+    other = max(least, -(-len(own) * percent // 100))
+    both = -(-percent * (len(own) + other) // (100 + percent))
+    return np.concatenate([own[~in_hub], own[in_hub]])[: max(0, len(own) - both + 1)]
+
+
 def _compare(percent: int):
-    """Compare each document with its hub."""
+    """Compare each document with its hub, and find its leading items."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for own, hub in zip(batch.column("items"), batch.column("hub_items"), strict=True):
+            linked, leading = [], []
+            for own, hub, least in zip(batch.column("items"), batch.column("hub_items"), batch.column("least").to_pylist(), strict=True):
                 own, hub = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, hub))
-                both = int((hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own).sum())
+                in_hub = hub[np.minimum(np.searchsorted(hub, own), len(hub) - 1)] == own
+                both = int(in_hub.sum())
                 linked.append(100 * both >= percent * (len(own) + len(hub) - both))
-            yield pa.RecordBatch.from_arrays([batch.column("hub"), batch.column("doc_id"), pa.array(linked)], ["hub", "doc_id", "linked"])
+                leading.append(leading_items(own, in_hub, least, percent))
+            columns = [batch.column("hub"), batch.column("doc_id"), pa.array(linked, pa.bool_()), _long_lists(leading)]
+            yield pa.RecordBatch.from_arrays(columns, ["hub", "doc_id", "linked", "leading"])
 
     return run
 
@@ -152,16 +174,25 @@ def confirm_links(work: Workspace, docs: DataFrame, members: DataFrame, shingle_
     """
     ids = work.keep(members.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct(), "candidates")
     sets = work.keep(shingle_sets(join_checked(docs, ids, "doc_id", "left_semi"), shingle_words).dropDuplicates(["doc_id"]), "sets")
-    hub_sets = sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items"))
-    compared = work.keep(members.join(sets, "doc_id").join(hub_sets, "hub").mapInArrow(_compare(percent), "hub long, doc_id long, linked boolean"), "compared")
+    # Many tasks share the members of a large hub.
+    counted = members.join(sets.select("doc_id", (F.length("items") / 8).cast("long").alias("n")), "doc_id").groupBy("hub")
+    hubs = work.keep(counted.agg(F.min("n").alias("least"), F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")), "sizes")
+    hub_sets = hubs.join(sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items")), "hub").select("hub", "hub_items", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dealt = join_checked(members, hubs, "hub").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
+    compared = dealt.join(sets, "doc_id").join(hub_sets, ["hub", "part"]).mapInArrow(_compare(percent), "hub long, doc_id long, linked boolean, leading array<long>")
+    compared = work.keep(compared, "compared")
     links = compared.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
 
-    # Entries with members left to compare, cut into blocks; block i of the unlinked members meets every block j.
-    left = compared.groupBy("hub").agg(F.count("*").alias("size"), F.min("linked").alias("settled")).filter("size > 1 AND NOT settled")
-    blocks = work.keep(left.select("hub", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "open")
+    # Members that share a leading item with another one, if either is not linked with the hub.
+    leading = compared.select("hub", "doc_id", "linked", F.explode("leading").alias("item"))
+    shared = leading.groupBy("hub", "item").agg(F.count("*").alias("size"), F.min("linked").alias("settled")).filter("size > 1 AND NOT settled")
+    left = work.keep(leading.join(shared.select("hub", "item"), ["hub", "item"], "left_semi").select("hub", "doc_id", "linked").distinct(), "left")
+
+    # They are cut into blocks; block i of the unlinked members meets every block j.
+    blocks = left.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rest = compared.join(blocks, "hub").withColumn("own", own)
+    rest = work.keep(left.join(blocks, "hub").withColumn("own", own), "open")
     asking = rest.filter("NOT linked").select("hub", F.col("own").alias("i"), every.alias("j"), "doc_id", F.lit(True).alias("asked"))
     asked = rest.join(rest.filter("NOT linked").select("hub", F.col("own").alias("i")).distinct(), "hub").select("hub", "i", F.col("own").alias("j"), "doc_id", F.lit(False).alias("asked"))
     cells = work.keep(asking.union(asked).groupBy("hub", "i", "j", "doc_id").agg(F.max("asked").alias("asked")), "cells")
@@ -186,7 +217,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     same = ["set_a", "set_b", "n_shingles"]
     classes = work.keep(signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "classes")
     single = signed.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    entries = table_entries(single)
+    entries = table_entries(work, single)
     hubs = work.keep(entries.groupBy("entry").agg(F.min_by("doc_id", "rank").alias("hub"), F.count("*").alias("size")).filter("size > 1").select("entry", "hub"), "hubs")
     members = work.keep(join_checked(entries, hubs, "entry").filter("doc_id != hub").select("hub", "doc_id").distinct(), "members")
     links = confirm_links(work, docs, members, shingle_words, percent)

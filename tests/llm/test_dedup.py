@@ -100,3 +100,24 @@ def test_components_of_a_long_chain(spark):
 def test_a_task_holds_little_more_than_a_slice_of_its_texts():
     assert task_memory(near_dedup.signatures(TaskFrame(), 5)) < 80e6
     assert task_memory(near_dedup.shingle_sets(TaskFrame(), 5)) < 80e6
+
+
+def test_variants_of_one_text_are_compared_with_few_others(spark, monkeypatch):
+    """The rows to compare follow the number of variants, not its square."""
+    room, base = random.Random(8), prose(3, 150).split()
+    texts = [" ".join(base)]
+    for i in range(400):
+        words = base.copy()
+        for _ in range(4 + i % 4):
+            words[room.randrange(len(words))] = f"new{room.randrange(10**6)}"
+        texts.append(" ".join(words))
+    rows, keep = {}, Workspace.keep
+
+    def counted(work, df, name):
+        kept = keep(work, df, name)
+        rows[name] = kept.count()
+        return kept
+
+    monkeypatch.setattr(Workspace, "keep", counted)
+    assert near_dedup.near_duplicates(spark, documents(spark, enumerate(texts))).count() == len(texts)
+    assert rows["members"] + rows["cells"] < 12 * len(texts)
