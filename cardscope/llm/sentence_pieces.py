@@ -57,7 +57,7 @@ def _search(model: PieceModel, characters: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes and decodes texts; remembers the ids of words it has met."""
+    """Encodes and decodes texts; remembers the ids of words it has met, packed in bytes so that joining them is cheap."""
 
     def __init__(self, model: PieceModel):
         self.model, self.known = model, {}
@@ -79,11 +79,12 @@ class Encoder:
         """Find the ids of new words, all those of one length together.
 
         Words are cut where no piece holds the two characters side by side, so
-        text without spaces does not become one long word.
+        text without spaces does not become one long word. The parts are
+        remembered too, as many words share them.
         """
         if self.model.kind == BPE:  # runs of spaces merge by place, as all have one score
             for word in [x for x in words if x.startswith(SPACE * 2)]:
-                self.known[word] = self._merged(word)
+                self.known[word] = array("i", self._merged(word)).tobytes()
             words = [x for x in words if not x.startswith(SPACE * 2)]
         if not words:
             return
@@ -98,10 +99,9 @@ class Encoder:
         cuts = ends.tolist()
         parts = [text[x:y] for x, y in zip([0, *cuts], cuts, strict=False)]
         lengths = defaultdict(list)
-        ids: dict[str, list[int]] = {}
-        for part in set(parts):
+        for part in set(parts) - self.known.keys():
             if self.model.kind == BPE and len(part) > _LONG:
-                ids[part] = self._merged(part)
+                self.known[part] = array("i", self._merged(part)).tobytes()
             else:
                 lengths[len(part)].append(part)
         for length, same in lengths.items():
@@ -110,13 +110,14 @@ class Encoder:
                 characters = np.frombuffer("".join(block).encode("utf-32-le"), np.uint32).reshape(len(block), length)
                 pieces = _search(self.model, characters)
                 found = pieces >= 0
-                flat, stops = pieces[found].tolist(), np.cumsum(found.sum(axis=1)).tolist()
-                ids.update(zip(block, [flat[x:y] for x, y in zip([0, *stops], stops, strict=False)], strict=True))
+                flat, stops = pieces[found].astype(np.int32).tobytes(), (np.cumsum(found.sum(axis=1)) * 4).tolist()
+                self.known.update(zip(block, [flat[x:y] for x, y in zip([0, *stops], stops, strict=False)], strict=True))
                 for row in np.flatnonzero((pieces == self.model.other).any(axis=1)).tolist():
-                    ids[block[row]] = self._ids(pieces[row], characters[row])
+                    self.known[block[row]] = array("i", self._ids(pieces[row], characters[row])).tobytes()
         first = 0
         for word, end in zip(words, (np.searchsorted(ends, word_ends) + 1).tolist(), strict=True):
-            self.known[word] = ids[parts[first]] if end == first + 1 else [x for part in parts[first:end] for x in ids[part]]
+            if end > first + 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, parts[first:end]))
             first = end
 
     def encode(self, texts: list[str]) -> list[array]:
@@ -126,13 +127,12 @@ class Encoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self.learn_words(list({x for words in split for x in words} - self.known.keys()))
-        known = self.known
-        return [array("i", [i for word in words for i in known[word]]) for words in split]
+        known = self.known.__getitem__
+        return [array("i", b"".join(map(known, words))) for words in split]
 
     def decode(self, ids: array) -> str:
         """Text of the ids; bytes that are not UTF-8 become replacement characters."""
-        texts = self.model.texts
-        text = b"".join([texts[i] for i in ids]).decode(errors="replace")
+        text = b"".join(map(self.model.texts.__getitem__, ids)).decode(errors="replace")
         return text[1:] if self.model.dummy_prefix and text.startswith(" ") else text
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 
-from cardscope.llm import chat, decontamination, main_text, warc
+from cardscope.llm import chat, decontamination, main_text, sentence_pieces, warc
 from cardscope.llm.piece_model import UNIGRAM, PieceModel
 from cardscope.llm.sentence_pieces import Encoder, encode_texts
 from tests.llm.frames import documents, prose
@@ -165,6 +165,14 @@ def test_long_runs_and_words_take_seconds():
     assert time.monotonic() - started < 30
 
 
+def test_parts_of_known_words_are_not_searched_again(monkeypatch):
+    model = PieceModel(["▁a", "bc", "▁", "<unk>"], [-1.0, -1.0, -2.0, 0.0], UNIGRAM, {}, 3, list(range(4)))  # a made-up vocabulary
+    encoder = Encoder(model)
+    assert encoder.encode(["abc"])[0].tolist() == [0, 1]
+    monkeypatch.setattr(sentence_pieces, "_search", None)
+    assert encoder.encode(["abcbc"])[0].tolist() == [0, 1, 1]
+
+
 def test_unigram_search_equals_brute_force():
     pieces = ["▁", "a", "b", "ab", "ba", "aba", "▁a", "bb"]  # a made-up vocabulary
     scores = [-3.0, -2.5, -2.7, -3.1, -3.3, -5.0, -4.1, -4.9]
