@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,13 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
-    sums: np.ndarray
+
+    @cached_property
+    def sums(self) -> np.ndarray:
+        """Sums of the bytes' codes up to each place; only hashes need them."""
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.cumsum(_CODES[self.data] * _powers(_room(len(self.data) + 1))[0][: len(self.data)], out=sums[1:])
+        return sums
 
     def hashes(self, length: int | None = None) -> np.ndarray:
         """64-bit hash of each word, or of its first ``length`` bytes."""
@@ -110,9 +116,7 @@ def find_words(texts: Texts, breaks: np.ndarray = SPACE) -> Words:
     after = np.concatenate([solid[1:], [False]]) if len(solid) else solid
     start = np.flatnonzero(solid & (edge[:-1] | ~before))
     end = np.flatnonzero(solid & (edge[1:] | ~after)) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * _powers(_room(len(data) + 1))[0][: len(data)], out=sums[1:])
-    return Words(data, start, end, np.searchsorted(start, texts.offsets), sums)
+    return Words(data, start, end, np.searchsorted(start, texts.offsets))
 
 
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)

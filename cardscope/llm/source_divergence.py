@@ -27,12 +27,12 @@ _GROUP, _PAIR = ["lang", "source"], ["lang", "source", "other"]
 
 
 def _terms(texts: Texts) -> pa.Table:
-    """Number of the text, and the term, of every term occurrence."""
+    """Number of the text, and the dictionary-encoded term, of every term occurrence."""
     words = find_words(texts, _BREAKS)
     offsets = np.concatenate([[0], np.cumsum(words.end - words.start)])
     letters = words.data[~_BREAKS[words.data]]  # all terms, one after another
     terms = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters))
-    return pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(words.first)), "term": terms})
+    return pa.table({"text": np.repeat(np.arange(len(texts)), np.diff(words.first)), "term": terms.dictionary_encode()})
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -42,11 +42,13 @@ def count_terms(docs: DataFrame) -> DataFrame:
         for batch, texts in slices(batches):
             numbers: dict[tuple[str, str], int] = {}
             group = pa.array([numbers.setdefault(x, len(numbers)) for x in zip(*(batch.column(x).to_pylist() for x in _GROUP), strict=True)])
-            found = _terms(texts).group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
+            found = _terms(texts)
+            terms = found["term"].combine_chunks()
+            found = found.set_column(1, "term", terms.indices).group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
             found = found.append_column("group", group.take(found["text"].combine_chunks())).group_by(["group", "term"], use_threads=False)
             found = found.aggregate([("count_all", "sum"), ("count_all", "count")]).combine_chunks()
             names = [pa.array([x[i] for x in numbers], pa.string()).take(found["group"].combine_chunks()) for i in (0, 1)]
-            columns = [*names, found["term"].cast(pa.string()), found["count_all_sum"], found["count_all_count"]]
+            columns = [*names, terms.dictionary.take(found["term"].combine_chunks()).cast(pa.string()), found["count_all_sum"], found["count_all_count"]]
             yield from pa.table(columns, [*_GROUP, "term", "count", "documents"]).to_batches()
 
     counted = docs.select(*_GROUP, "text").mapInArrow(run, "lang string, source string, term string, count long, documents long")

@@ -10,10 +10,12 @@ from itertools import accumulate
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from cardscope.llm.source_divergence import SOURCE_DIVERGENCE, source_divergence
+from cardscope.llm import bytetext
+from cardscope.llm.source_divergence import SOURCE_DIVERGENCE, _terms, source_divergence
 from cardscope.llm.token_alignment import ByteLevelTokens, PieceTokens, align, compare_tokens
 from cardscope.llm.word_bpe import WordBpe, WordEncoder, digest_encodings, encode_texts
 from tests.llm.frames import documents, prose
@@ -114,6 +116,12 @@ def test_long_white_space_is_encoded_as_by_the_library(sides):
         assert sides[0].encode([text])[0] == sides[0].plain.encode(text, add_special_tokens=False).ids
 
 
+def test_terms_are_found_without_hashing_their_bytes(monkeypatch):
+    monkeypatch.setattr(bytetext, "_CODES", None)
+    found = _terms(bytetext.flatten(pa.array(["Ab, ab c", None, "c"])))
+    assert found.to_pydict() == {"text": [0, 0, 0, 2], "term": ["ab", "ab", "c", "c"]}
+
+
 def test_source_divergence_equals_sql(spark):
     room = random.Random(8)
     common = prose(1, 90).split()
